@@ -1,7 +1,10 @@
-"""Comparing results, and building small tables."""
+"""Comparing results with expected rows, with DuckDB and with brute-force curve areas."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -39,6 +42,44 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query over a data folder."""
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def pairwise_roc_area(scores: Iterable[tuple[float, float | None]]) -> float | None:
+    """The ROC area of ``(probability, label)`` pairs, by comparing every fraud with every genuine row."""
+    scores = list(scores)
+    frauds = [score for score, label in scores if label == 1]
+    genuine = [score for score, label in scores if label == 0]
+    if not (frauds and genuine):
+        return None
+    wins = sum((fraud > other) + (fraud == other) / 2 for fraud in frauds for other in genuine)
+    return wins / (len(frauds) * len(genuine))
+
+
+def pointwise_pr_area(scores: Iterable[tuple[float, float | None]]) -> float | None:
+    """The precision-recall area of ``(probability, label)`` pairs, by trying every threshold afresh."""
+    rated = [(score, label) for score, label in scores if label in (0, 1)]
+    n_fraud = sum(label for _, label in rated)
+    if not n_fraud:
+        return None
+    points = []
+    for threshold in sorted({score for score, _ in rated}, reverse=True):
+        flagged = [label for score, label in rated if score >= threshold]
+        points.append((sum(flagged) / n_fraud, sum(flagged) / len(flagged)))
+    points.insert(0, (0, points[0][1]))
+    return sum((right[0] - left[0]) * (left[1] + right[1]) / 2 for left, right in pairwise(points))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.9e}" if isinstance(value, float) else "" for value in row]

@@ -75,7 +75,8 @@ class TrainingSet:
             no_weight = F.explode(F.array_repeat(F.lit(0.0), MAX_BINS - self.n_rows))
             examples = examples.unionByName(examples.limit(1).withColumn("weight", no_weight)).coalesce(1)
         learner = candidate.learner(weightCol="weight", **candidate.parameters)
-        return FraudModel(self.encoder, learner.fit(examples))
+        # A copy leaves behind the training summary, which holds the session and cannot be sent to executors.
+        return FraudModel(self.encoder, learner.fit(examples).copy())
 
 
 def task_count(n_rows: int, n_cores: int) -> int:

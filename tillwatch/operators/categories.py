@@ -17,7 +17,7 @@ from tillwatch.functions.transactions import (
     transaction_month,
 )
 from tillwatch.operators.ordering import running_totals, top_per_group
-from tillwatch.operators.reshape import one_row_each
+from tillwatch.operators.reshape import combine, one_row_each
 from tillwatch.schema import EVENT_TIME, TEXT_FEATURES
 from tillwatch.session import small_table
 from tillwatch.storage import materialize
@@ -130,6 +130,35 @@ def fraud_rates(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return counts.withColumns({"fraud_rate": rate, "lift": F.try_divide(rate, overall)})
 
 
+def distribution_shift(feed: DataFrame, train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature: how far the feed's mix of values is from training's, and the value that moved most.
+
+    ``distance`` is the total variation distance: the share of feed rows that would have to change their
+    value, null being one, for the two mixes to agree. There are no rows unless both tables have some.
+    """
+    sides = {True: feed, False: train}
+    both = combine(rows.select(*features, F.lit(in_feed).alias("in_feed")) for in_feed, rows in sides.items())
+    counts = (
+        feature_values(both, features, keep=["in_feed"])
+        .groupBy(*_PAIR)
+        .agg(F.count_if(~F.col("in_feed")).alias("n_train"), F.count_if("in_feed").alias("n_feed"))
+    )
+    sizes = counts.agg(F.struct(*((F.sum(n) / len(features)).alias(n) for n in ("n_train", "n_feed")))).scalar()
+    shares = counts.select(
+        *_PAIR,
+        F.try_divide("n_train", sizes["n_train"]).alias("train_share"),
+        F.try_divide("n_feed", sizes["n_feed"]).alias("feed_share"),
+    )
+    gap = F.abs(F.col("feed_share") - F.col("train_share"))
+    widest = F.min(F.struct((-gap).alias("rank"), F.col("value").alias("top_value"), "train_share", "feed_share"))
+    return (
+        shares.groupBy("feature")
+        .agg((F.sum(gap) / 2).alias("distance"), widest.alias("widest"))
+        .where(F.col("distance").isNotNull())
+        .select("feature", "distance", "widest.top_value", "widest.train_share", "widest.feed_share")
+    )
+
+
 def monthly_growth(rows: DataFrame, features: Sequence[str] = TEXT_FEATURES) -> DataFrame:
     """Per feature and month: exact rows, and estimates of the distinct values in and up to that month.
 

@@ -1,4 +1,4 @@
-"""Confusion matrices of scored transactions. Each report is one scan and one small aggregate."""
+"""Scores set against true outcomes. Each report is one scan and one small aggregate."""
 
 from collections.abc import Mapping, Sequence
 
@@ -14,6 +14,7 @@ from tillwatch.functions.scores import (
     ratios,
     total_amount,
 )
+from tillwatch.functions.transactions import is_fraud, label
 from tillwatch.operators.reshape import one_row_each
 
 
@@ -44,3 +45,24 @@ def confusion_by_segment(scores: DataFrame, keys: Sequence[str], dimensions: Map
         .agg(*cell_counts())
         .select("*", *ratios("precision", "recall", "false_positive_rate"))
     )
+
+
+def calibration(scores: DataFrame, keys: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """Per group and equal-width band of probability: the fraud rate that was promised and the one that came.
+
+    Bands are numbered from 0, and scores outside 0 to 1 count in the nearest. ``brier`` is the mean squared
+    error of the band's probabilities.
+    """
+    probability = F.col("probability")
+    band = F.greatest(F.lit(0), F.least(probability * n_bands, F.lit(n_bands - 1))).cast("int")
+    return (
+        scores.where(is_rated())
+        .groupBy(*keys, band.alias("band"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_fraud()).alias("n_fraud"),
+            F.avg(probability).alias("mean_probability"),
+            F.avg(label()).alias("fraud_rate"),
+            F.avg((probability - label()) ** 2).alias("brier"),
+        )
+    )

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.scores import ALERT_THRESHOLD, is_rated, ratio
+from tillwatch.functions.scores import ALERT_THRESHOLD, is_rated, ratio, ratios
 from tillwatch.functions.transactions import is_fraud, is_genuine
 from tillwatch.operators.ordering import running_totals
 from tillwatch.operators.reshape import one_row_each
@@ -49,7 +49,7 @@ def binned_curve(
     With too many groups to broadcast their edges, the exact curve is returned instead.
     """
     steps = n_bins // 4
-    fractions = F.transform(F.sequence(F.lit(0), F.lit(steps)), lambda step: step / steps)
+    fractions = [step / steps for step in range(steps + 1)]
     quantiles = [
         F.percentile_approx(F.when(in_class, F.col("probability")), fractions, QUANTILE_ACCURACY)
         for in_class in (is_fraud(), is_genuine())
@@ -140,6 +140,26 @@ def best_f1(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def operating_points(scores: DataFrame, keys: Sequence[str], budgets_per_mille: Sequence[int]) -> DataFrame:
+    """Per group and budget: the highest threshold that catches the most frauds within that budget.
+
+    A budget is the number of false alerts allowed per 1000 genuine rows. If it cannot pay for a single
+    caught fraud, nothing should be flagged and the threshold is null.
+    """
+    point = F.struct("tp", "threshold", "fp")
+    budgets = {}
+    for budget in budgets_per_mille:
+        is_affordable = (F.col("tp") > 0) & (1000 * F.col("fp") <= budget * F.col("n_genuine_total"))
+        budgets[budget] = {"best": F.max(F.when(is_affordable, point)), "n_fraud": F.sum("n_fraud")}
+    chosen = exact_curve(scores.where(is_rated()), keys).groupBy(*keys).agg(one_row_each("per_mille", budgets))
+    return (
+        chosen.select(*keys, "per_mille", "best.threshold", "best.tp", "best.fp", "n_fraud")
+        .fillna(0, ["tp", "fp"])
+        .withColumn("fn", F.col("n_fraud") - F.col("tp"))
+        .select(*keys, "per_mille", "threshold", "tp", "fp", "fn", *ratios("precision", "recall"))
+    )
+
+
 def score_quantiles(scores: DataFrame, keys: Sequence[str], per_milles: Sequence[int]) -> DataFrame:
     """Estimated quantiles of each group's scores, for frauds and genuine rows apart."""
     fractions = [per_mille / 1000 for per_mille in per_milles]

@@ -12,6 +12,8 @@ from tillwatch.sources.tables import FEED, HISTORY, load_table
 from tillwatch.storage import fresh_path, write_table
 from tillwatch.workflow import store_training_sets
 
+_CATEGORICAL_INPUTS = (*TEXT_FEATURES, "transaction_hour", *BINS)
+
 
 def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the history, split it 70/30 by transaction number, add time features and store both sides."""
@@ -62,8 +64,14 @@ def category_growth_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the train side's fraud rate and lift for each value of each categorical input."""
-    features = [*TEXT_FEATURES, "transaction_hour", *BINS]
-    return categories.fraud_rates(with_bins(train_rows(spark, data_dir), kind="int"), features)
+    return categories.fraud_rates(with_bins(train_rows(spark, data_dir), kind="int"), _CATEGORICAL_INPUTS)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far live traffic has moved from the train side, which warns long before labels arrive."""
+    feed = with_bins(load_table(spark, data_dir, FEED), kind="int")
+    train = with_bins(train_rows(spark, data_dir), kind="int")
+    return categories.distribution_shift(feed, train, _CATEGORICAL_INPUTS)
 
 
 def feature_vector_full(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,6 +114,20 @@ FRAUD_RATE_PER_VALUE = f"""
     GROUP BY feature, value
 """
 
+SHIFT_PER_FEATURE = f"""
+    {WITH_INDEX},
+    both_tables AS (SELECT false AS in_feed, * FROM train UNION ALL BY NAME SELECT true AS in_feed, * FROM txn_feed),
+    shares AS (
+        SELECT feature, value,
+               count(*) FILTER (NOT in_feed) / (SELECT nullif(count(*), 0) FROM train) AS train_share,
+               count(*) FILTER (in_feed) / (SELECT nullif(count(*), 0) FROM txn_feed) AS feed_share
+        FROM ({_by_feature("both_tables", [*TEXT_FEATURES, *_DERIVED], "in_feed")}) GROUP BY feature, value
+    )
+    SELECT feature, sum(gap) OVER (PARTITION BY feature) / 2 AS distance, value AS top_value, train_share, feed_share
+    FROM (SELECT *, abs(feed_share - train_share) AS gap FROM shares) WHERE gap IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY feature ORDER BY gap DESC, value NULLS FIRST) = 1
+"""
+
 _VECTOR_OWNER = "trans_num, side, if(is_fraud IN (0, 1), is_fraud, NULL)::double AS label"
 FULL_VECTORS = f"""
     {WITH_INDEX} SELECT {_VECTOR_OWNER}, {slot_values(FULL)} FROM prepared AS txn WHERE {HAS_FULL_VECTOR}

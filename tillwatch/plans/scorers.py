@@ -10,6 +10,7 @@ from tillwatch.schema import EVENT_TIME
 from tillwatch.sources.tables import SCORE_LOG, load_table
 
 QUANTILE_PER_MILLES = (100, 500, 900, 990, 999)
+FALSE_ALERTS_PER_MILLE = (1, 5, 10, 50)
 
 _BY_MODEL = ["model"]
 
@@ -57,6 +58,16 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.best_f1(_log(spark, data_dir), _BY_MODEL)
 
 
+def alert_budget_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how much fraud each scorer can catch with 1, 5, 10 or 50 false alerts per 1000 genuine payments."""
+    return curves.operating_points(_log(spark, data_dir), _BY_MODEL, FALSE_ALERTS_PER_MILLE)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each scorer's probabilities mean what they say, in ten bands from 0 to 1."""
+    return confusion.calibration(_log(spark, data_dir), _BY_MODEL)
+
+
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each scorer's score quantiles by outcome, to set a threshold for a target error rate."""
     return curves.score_quantiles(_log(spark, data_dir), _BY_MODEL, QUANTILE_PER_MILLES)

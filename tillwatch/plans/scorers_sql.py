@@ -118,6 +118,26 @@ BEST_F1_THRESHOLDS = f"""
     FROM best JOIN usual USING (model)
 """
 
+THRESHOLDS_PER_BUDGET = f"""
+    {_WITH_POINTS},
+    choices AS (
+        SELECT model, threshold, tp, fp, fn, genuine FROM points WHERE tp > 0
+        UNION SELECT model, NULL, 0, 0, frauds, genuine FROM points
+    )
+    SELECT model, per_mille, threshold, tp, fp, fn, tp / nullif(tp + fp, 0) AS "precision",
+           tp / nullif(tp + fn, 0) AS recall
+    FROM (SELECT *, unnest([1, 5, 10, 50]) AS per_mille FROM choices) WHERE 1000 * fp <= per_mille * genuine
+    QUALIFY row_number() OVER (PARTITION BY model, per_mille ORDER BY tp DESC, threshold DESC) = 1
+"""
+
+CALIBRATION_BANDS = f"""
+    {WITH_LOG}
+    SELECT model, least(9, greatest(0, floor(probability * 10)))::int AS band, count(*) AS n_rows,
+           count(*) FILTER (label = 1) AS n_fraud, avg(probability) AS mean_probability,
+           n_fraud / n_rows AS fraud_rate, avg((probability - label) ^ 2) AS brier
+    FROM rated GROUP BY model, band
+"""
+
 QUALITY_PER_MONTH = f"""
     {WITH_LOG}
     SELECT model, date_trunc('month', trans_date_trans_time)::date AS month_start, count(*) AS n_rows,

@@ -16,8 +16,8 @@ Result = TypeVar("Result")
 
 # These only save time and space. No result depends on them.
 RECOMMENDED_SETTINGS = {
-    # Tree learners shuffle node statistics as JVM objects.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Lets the sessions that streams run in share generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Lets Spark discard a checkpointed training set once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down the building of wide plans.
@@ -40,6 +40,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            # Small tasks would each claim and clear a 64 MB page.
+            "spark.buffer.pageSize": "4m",
             **(settings or {}),
         }
     )

@@ -1,5 +1,7 @@
 """Exporting transactions as a run of time-ordered CSV files, and reading such an export back."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ from tillwatch.storage import date_in_name_order
 
 EXPORT_FILES = 500
 
+# A file with fewer rows is not worth a task of its own, so such files are written several to a task.
+MIN_ROWS_FOR_OWN_TASK = 20_000
+SMALL_FILES_PER_TASK = 64
+
 # Spark's default format would cut times to milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -21,22 +27,32 @@ def export_in_time_order(transactions: DataFrame, folder: str, n_files: int = EX
     first. One range shuffle both orders and sizes them. Its key goes on beyond the time, so that a crowded
     instant, or a flood of copies of one transaction, spreads over several files.
     """
+    n_tasks, rows_per_file = plan_files(transactions.count(), n_files)
     columns = [
         spell_double(F.col(name)).alias(name) if kind == "double" else name
         for name, kind in EXPORT_FIELDS.items()
     ]
     (
         transactions.select(*EXPORT_FIELDS, F.spark_partition_id().alias("origin"))
-        .repartitionByRange(n_files, EVENT_TIME, "trans_num", "origin")
+        .repartitionByRange(n_tasks, EVENT_TIME, "trans_num", "origin")
         .sortWithinPartitions(EVENT_TIME)
         .select(*columns)
         .write.mode("overwrite")
-        .options(**DIALECT, header=True, timestampNTZFormat=_TIME_FORMAT)
+        .options(**DIALECT, header=True, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=rows_per_file)
         .csv(folder)
     )
     date_in_name_order(transactions.sparkSession, folder)
 
 
+def plan_files(n_rows: int, n_files: int) -> tuple[int, int]:
+    """The number of writing tasks, and the rows after which a task begins its next file."""
+    if n_rows >= n_files * MIN_ROWS_FOR_OWN_TASK:
+        return n_files, n_rows
+    n_tasks = math.ceil(n_files / SMALL_FILES_PER_TASK)
+    # Every task may end on a short file, and those must fit within ``n_files`` too.
+    return n_tasks, max(1, math.ceil(n_rows / (n_files - n_tasks + 1)))
+
+
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The exported rows, each with ``file_no``: its file's position by name, from 1."""
     reader = spark.read.schema(text_schema(EXPORT_FIELDS))
