@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan
-from tillwatch.operators.ordering import arrange_by_content, running_totals, top_per_group
+from tillwatch.operators.ordering import bundle_copies, running_totals, top_per_group
 from tillwatch.session import session_settings, small_table
 
 FIELDS = {"group": "string", "place": "int", "amount": "bigint"}
 
 
-def layout(rows):
-    return [tuple(row) for row in rows.select(F.spark_partition_id(), "*").collect()]
+def layout(bundles):
+    """Every row that the bundles stand for, in order, after the number of its partition."""
+    return [row[:-1] for row in bundles.select(F.spark_partition_id(), "*").collect() for _ in range(row.copies)]
 
 
 @pytest.mark.parametrize("keys", [["group"], []])
@@ -46,9 +47,9 @@ def test_arrangement_depends_on_content_alone(spark):
     rows = [(None if place % 9 == 0 else "a", place % 50, place % 3) for place in range(400)]
     shuffled = random.Random(5).sample(rows, len(rows))
 
-    first = layout(arrange_by_content(small_table(spark, rows, FIELDS), 4))
+    first = layout(bundle_copies(small_table(spark, rows, FIELDS), 4, 1000))
     with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
-        second = layout(arrange_by_content(small_table(spark, shuffled, FIELDS).repartition(3), 4))
+        second = layout(bundle_copies(small_table(spark, shuffled, FIELDS).repartition(3), 4, 1000))
 
     assert first == second
     assert_same_rows([row[1:] for row in first], rows)
@@ -57,7 +58,7 @@ def test_arrangement_depends_on_content_alone(spark):
 def test_a_flood_of_copies_is_spread_and_kept(spark):
     copies = small_table(spark, [("a", 1, 1)] * 1003, FIELDS)
 
-    sizes = Counter(row[0] for row in layout(arrange_by_content(copies, 4, bundle=10)))
+    sizes = Counter(row[0] for row in layout(bundle_copies(copies, 4, max_copies=10)))
 
     assert sum(sizes.values()) == 1003
     assert len(sizes) == 4 and max(sizes.values()) < 400

@@ -9,8 +9,7 @@ from tillwatch.functions.scores import AREA_DECIMALS, CELLS, RATIO_DECIMALS, RAT
 from tillwatch.functions.transactions import is_labelled
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.operators.alerts import SAMPLE_SIZE, for_inspection
-from tillwatch.operators.curves import score_quality
-from tillwatch.operators.reshape import combine
+from tillwatch.operators.curves import curve_quality, exact_curve, exact_curves
 from tillwatch.schema import Fields
 from tillwatch.session import small_table
 from tillwatch.storage import materialize
@@ -20,22 +19,21 @@ Trial = tuple[FraudModel, DataFrame]
 
 
 def measure_trials(trials: Mapping[tuple, Trial], keys: Fields) -> DataFrame:
-    """The ``score_quality`` of each trial on its labelled rows that have a vector, all in one job.
+    """The ``curve_quality`` of each trial on its labelled rows that have a vector, all in one job.
 
     ``trials`` is keyed by values of the ``keys`` columns. A trial without such rows is reported with zeros.
     """
-    scores = combine(
-        model.score(rows.where(is_labelled()))
-        .select("is_fraud", "probability")
-        .withColumns({name: F.lit(value) for name, value in zip(keys, key)})
+    scores = [
+        model.score(rows.where(is_labelled())).withColumns(dict(zip(keys, map(F.lit, key))))
         for key, (model, rows) in trials.items()
-    )
-    placeholders = small_table(scores.sparkSession, list(trials), keys)
-    return score_quality(scores.unionByName(placeholders, allowMissingColumns=True), list(keys))
+    ]
+    measured = curve_quality(exact_curves(scores, list(keys)), list(keys))
+    every_trial = small_table(measured.sparkSession, list(trials), keys)
+    return every_trial.join(measured, list(keys), "left").fillna(0, ["n_rows", "n_fraud", "n_genuine", *CELLS])
 
 
 def measure_models(models: Mapping[str, FraudModel], rows: DataFrame) -> DataFrame:
-    """The ``score_quality`` of each named model on the same rows."""
+    """The ``curve_quality`` of each named model on the same rows."""
     return measure_trials({(name,): (model, rows) for name, model in models.items()}, {"model": "string"})
 
 
@@ -53,7 +51,7 @@ def score_holdout(model: FraudModel, test: DataFrame) -> DataFrame:
 
 def holdout_report(scored: DataFrame) -> DataFrame:
     """One row of rounded figures, with both curve areas."""
-    return score_quality(scored, keys=[]).select(*_report_columns("roc_auc", "pr_auc"))
+    return curve_quality(exact_curve(scored, keys=[]), keys=[]).select(*_report_columns("roc_auc", "pr_auc"))
 
 
 def show_samples(scored: DataFrame, size: int = SAMPLE_SIZE) -> None:

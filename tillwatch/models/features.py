@@ -114,7 +114,8 @@ class Encoder:
 
     def encode(self, transactions: DataFrame) -> DataFrame:
         """Encode the rows that have a vector."""
-        return self.encode_all(transactions).where("scorable")
+        # Spark moves no filter past the ML stages, so only one placed before them reaches the scan.
+        return self.encode_all(transactions.where(self.features.is_scorable()))
 
     def slot_columns(self) -> list[Column]:
         """The vector ``features`` taken apart into one named double per slot."""

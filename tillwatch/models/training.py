@@ -11,15 +11,17 @@ from tillwatch.functions.transactions import is_fraud, is_genuine, is_labelled,
 from tillwatch.models.candidates import CANDIDATES, Candidate
 from tillwatch.models.features import MAX_BINS, Encoder, FeatureSet
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.operators.ordering import arrange_by_content
-from tillwatch.session import side_by_side
+from tillwatch.operators.ordering import bundle_copies
+from tillwatch.session import side_by_side, together
 from tillwatch.storage import checkpoint
 
 # For each level of a tree, every task ships statistics of a fixed size, up to tens of megabytes for a
 # forest. Tasks need enough rows to be worth that, and few enough to keep their binned rows in memory.
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+MAX_COPIES_PER_EXAMPLE = 1000
+
 # Declaring the two classes saves the learners a pass over the data.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -29,6 +31,7 @@ class TrainingSet:
     """The encoded, labelled rows that any candidate with the same features can learn from."""
 
     encoder: Encoder
+    # ``label``, ``features``, and the number of identical ``copies`` that the example stands for.
     examples: DataFrame
     n_fraud: int
     n_genuine: int
@@ -41,21 +44,29 @@ class TrainingSet:
         partitions, not the encoding. They are arranged by content, which makes the model a function of the
         training rows and not of their order, their files or the rows stored beside them.
         """
-        usable = train.where(is_labelled() & features.is_scorable())
-        n_fraud, n_genuine = usable.agg(F.count_if(is_fraud()), F.count_if(is_genuine())).first()
+        spark = train.sparkSession
+        labelled = train.where(is_labelled())
+        classes = labelled.where(features.is_scorable()).agg(F.count_if(is_fraud()), F.count_if(is_genuine()))
+        (n_fraud, n_genuine), encoder = together(spark, classes.first, lambda: Encoder.fit(train, features))
         if not (n_fraud and n_genuine):
             raise ValueError(f"Training needs both classes but has {n_fraud} frauds and {n_genuine} genuine rows.")
 
-        encoder = Encoder.fit(train, features)
-        slots = encoder.encode(usable).select(*features.slots, "is_fraud")
-        n_tasks = task_count(n_fraud + n_genuine, train.sparkSession.sparkContext.defaultParallelism)
-        vectors = encoder.assembler.transform(arrange_by_content(slots, n_tasks))
-        examples = vectors.select(label().alias("label", metadata=_TWO_CLASSES), "features")
+        n_rows = n_fraud + n_genuine
+        # Learners use no more bins than they have examples, so merging must leave enough of those.
+        max_copies = max(1, min(MAX_COPIES_PER_EXAMPLE, n_rows // MAX_BINS))
+        # Sorted by the card holder's categories first, neighbouring rows take the same paths through the
+        # trees, which keeps those paths in the processor's cache.
+        indexes = [f"{name}_index" for name in reversed(features.text_columns)]
+        slots = encoder.encode(labelled).select(*dict.fromkeys([*indexes, *features.slots]), "is_fraud")
+        bundles = bundle_copies(slots, task_count(n_rows, spark.sparkContext.defaultParallelism), max_copies)
+        examples = encoder.assembler.transform(bundles).select(
+            label().alias("label", metadata=_TWO_CLASSES), "features", "copies"
+        )
         return cls(encoder, checkpoint(examples), n_fraud, n_genuine)
 
     @property
     def n_rows(self) -> int:
-        """The number of examples."""
+        """The number of rows that the examples stand for."""
         return self.n_fraud + self.n_genuine
 
     def class_weights(self, candidate: Candidate) -> tuple[float, float]:
@@ -65,18 +76,26 @@ class TrainingSet:
         return self.n_rows / (2 * self.n_fraud), self.n_rows / (2 * self.n_genuine)
 
     def fit(self, candidate: Candidate) -> FraudModel:
-        """Grow the candidate's trees on all examples."""
-        fraud_weight, genuine_weight = self.class_weights(candidate)
-        weight = F.when(F.col("label") == 1, fraud_weight).otherwise(genuine_weight)
-        examples = self.examples.withColumn("weight", weight)
-        if self.n_rows < MAX_BINS:
-            # Spark's learners refuse a feature with more categories than there are rows. Weightless copies
-            # of one row lift that limit and teach nothing.
-            no_weight = F.explode(F.array_repeat(F.lit(0.0), MAX_BINS - self.n_rows))
-            examples = examples.unionByName(examples.limit(1).withColumn("weight", no_weight)).coalesce(1)
+        """Grow the candidate's trees on all rows."""
         learner = candidate.learner(weightCol="weight", **candidate.parameters)
         # A copy leaves behind the training summary, which holds the session and cannot be sent to executors.
-        return FraudModel(self.encoder, learner.fit(examples).copy())
+        return FraudModel(self.encoder, learner.fit(self._weighted_for(candidate)).copy())
+
+    def _weighted_for(self, candidate: Candidate) -> DataFrame:
+        fraud_weight, genuine_weight = self.class_weights(candidate)
+        weight = F.when(F.col("label") == 1, fraud_weight).otherwise(genuine_weight)
+        # Spark refuses a feature with more categories than rows, so a set that tiny is given several times.
+        repeats = F.lit(math.ceil(self._most_categories() / self.n_rows))
+        # A bootstrap draws each copy on its own. Any other learner is as well served by one heavier row.
+        if candidate.parameters.get("bootstrap"):
+            repeats *= F.col("copies")
+        else:
+            weight *= F.col("copies")
+        return self.examples.withColumn("weight", F.explode(F.array_repeat(weight, repeats)))
+
+    def _most_categories(self) -> int:
+        categorical = self.examples.schema["features"].metadata["ml_attr"]["attrs"].get("nominal", [])
+        return max((len(slot["vals"]) for slot in categorical), default=1)
 
 
 def task_count(n_rows: int, n_cores: int) -> int:

@@ -1,36 +1,49 @@
 """How far the scorers of a score log agree with each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.scores import ALERT_THRESHOLD, is_scored
-from tillwatch.operators.reshape import one_row_each
-
+from tillwatch.operators.reshape import combine, one_row_each
 
-def final_scores(log: DataFrame) -> DataFrame:
-    """The last successful score of each model for each identified transaction."""
-    usable = log.where(is_scored() & F.col("trans_num").isNotNull())
-    return usable.groupBy("trans_num", "model").agg(F.max_by("probability", "score_id").alias("probability"))
+# How many models may have columns of their own in one aggregate.
+MODELS_PER_AGGREGATE = 16
 
 
-def compare_scorers(log: DataFrame) -> DataFrame:
+def compare_scorers(log: DataFrame, width: int = MODELS_PER_AGGREGATE) -> DataFrame:
     """For every two models: how their alerts and probabilities differ on the transactions both scored.
 
     Scores are never paired up as rows. Retries are merged first, which leaves a transaction at most one
-    score per model. Each score then meets its rivals' as columns of one aggregate, as in a pivot, and only
-    the totals are unfolded into pairs of models.
+    score per model. Each score then meets its rivals' as columns of an aggregate, ``width`` rivals at a
+    time, and only the totals are unfolded into pairs of models.
     """
-    models = sorted(row.model for row in log.select("model").distinct().collect())
-    by_model = F.map_from_entries(F.collect_list(F.struct("model", "probability")))
-    transactions = final_scores(log).groupBy("trans_num").agg(by_model.alias("scores"))
+    # The empty name only gives the report on an empty log its columns.
+    models = sorted(row.model for row in log.select("model").distinct().collect()) or [""]
+    scores = _final_scores(log, models, width).select("scores", F.explode("scores").alias("model_a", "score"))
+    by_model = scores.where(F.col("score").isNotNull()).groupBy("model_a")
+
+    def against(rivals: Sequence[str]) -> DataFrame:
+        measures = {name: _agreement(F.col("score"), F.col("scores")[name]) for name in rivals}
+        return by_model.agg(one_row_each("model_b", measures))
 
-    # The first model is nobody's second; its entry only gives an empty log its columns.
-    rivals = {name: _agreement(F.col("score"), F.col("scores")[name]) for name in models[1:] or [""]}
+    pairs = combine(against(models[start : start + width]) for start in range(0, len(models), width))
+    return pairs.where((F.col("model_a") < F.col("model_b")) & (F.col("n_shared") > 0))
+
+
+def _final_scores(log: DataFrame, models: Sequence[str], width: int) -> DataFrame:
+    """Per identified transaction, the map ``scores`` from each model to its last successful score."""
+    usable = log.where(is_scored() & F.col("trans_num").isNotNull())
+    if len(models) <= width:
+        # With a column for each model, one shuffle is enough.
+        last = [F.max_by("probability", F.when(F.col("model") == name, F.col("score_id"))) for name in models]
+        return usable.groupBy("trans_num").agg(F.map_from_arrays(F.lit(models), F.array(*last)).alias("scores"))
     return (
-        transactions.select("scores", F.explode("scores").alias("model_a", "score"))
-        .groupBy("model_a")
-        .agg(one_row_each("model_b", rivals))
-        .where((F.col("model_a") < F.col("model_b")) & (F.col("n_shared") > 0))
+        usable.groupBy("trans_num", "model")
+        .agg(F.max_by("probability", "score_id").alias("probability"))
+        .groupBy("trans_num")
+        .agg(F.map_from_entries(F.collect_list(F.struct("model", "probability"))).alias("scores"))
     )
 
 

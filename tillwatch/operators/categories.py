@@ -124,7 +124,8 @@ def fraud_rates(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("n_rows"), F.count_if(is_fraud()).alias("n_fraud"))
     )
-    # Every feature covers every row once, so the counts already hold the overall rate.
+    # Every feature covers every row once, so the stored counts give the overall rate without a second scan.
+    counts = materialize(counts, "value-counts")
     overall = counts.agg(F.try_divide(F.sum("n_fraud"), F.sum("n_rows"))).scalar()
     rate = F.col("n_fraud") / F.col("n_rows")
     return counts.withColumns({"fraud_rate": rate, "lift": F.try_divide(rate, overall)})
@@ -143,6 +144,7 @@ def distribution_shift(feed: DataFrame, train: DataFrame, features: Sequence[str
         .groupBy(*_PAIR)
         .agg(F.count_if(~F.col("in_feed")).alias("n_train"), F.count_if("in_feed").alias("n_feed"))
     )
+    counts = materialize(counts, "value-counts")
     sizes = counts.agg(F.struct(*((F.sum(n) / len(features)).alias(n) for n in ("n_train", "n_feed")))).scalar()
     shares = counts.select(
         *_PAIR,

@@ -10,7 +10,7 @@ Unrated rows collapse into one empty point with a null threshold, which keeps a
 none of its rows can be rated. Each point carries all it needs, so every summary is a plain aggregate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.scores import ALERT_THRESHOLD, is_rated, ratio, ratios
 from tillwatch.functions.transactions import is_fraud, is_genuine
 from tillwatch.operators.ordering import running_totals
-from tillwatch.operators.reshape import one_row_each
+from tillwatch.operators.reshape import combine, one_row_each
 from tillwatch.storage import materialize
 
 CURVE_BINS = 1000
@@ -32,7 +32,15 @@ QUANTILE_ACCURACY = 10_000
 
 def exact_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The curve with a point for every distinct score. Tied rows are merged before the first shuffle."""
-    points = _count_classes(scores, keys, F.col("probability"))
+    return exact_curves([scores], keys)
+
+
+def exact_curves(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The ``exact_curve`` of several tables that have no group in common.
+
+    Each is counted in a stage of its own, so a task that scores with one model need not load the others.
+    """
+    points = combine(_count_classes(scores, keys, F.col("probability")) for scores in tables)
     summed = running_totals(points, keys, [F.desc("threshold")], ["n_fraud", "n_genuine"])
     return summed.withColumnsRenamed({"n_fraud_so_far": "tp", "n_genuine_so_far": "fp"})
 
@@ -100,24 +108,20 @@ def curve_areas(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
     return curve.groupBy(*keys).agg(*_classes_and_areas())
 
 
-def score_quality(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, over its ``n_rows`` rated rows: the exact ``curve_areas`` and the alert rule's matrix.
+def curve_quality(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of an exact curve: its ``n_rows`` rated rows, the ``curve_areas`` and the alert rule's matrix.
 
-    ``scores`` is read once, which matters when it is the output of a model.
+    Reading the matrix off the curve saves scoring the rows a second time.
     """
     alerts = F.col("threshold") > ALERT_THRESHOLD
     n_fraud, n_genuine = F.col("n_fraud"), F.col("n_genuine")
-    return (
-        exact_curve(scores, keys)
-        .groupBy(*keys)
-        .agg(
-            _count(n_fraud + n_genuine).alias("n_rows"),
-            *_classes_and_areas(),
-            _count(F.when(alerts, n_fraud)).alias("tp"),
-            _count(F.when(alerts, n_genuine)).alias("fp"),
-            _count(F.when(~alerts, n_genuine)).alias("tn"),
-            _count(F.when(~alerts, n_fraud)).alias("fn"),
-        )
+    return curve.groupBy(*keys).agg(
+        _count(n_fraud + n_genuine).alias("n_rows"),
+        *_classes_and_areas(),
+        _count(F.when(alerts, n_fraud)).alias("tp"),
+        _count(F.when(alerts, n_genuine)).alias("fp"),
+        _count(F.when(~alerts, n_genuine)).alias("tn"),
+        _count(F.when(~alerts, n_fraud)).alias("fn"),
     )
 
 

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.storage import materialize
 
-COPIES_PER_BUNDLE = 1000
-
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str]
@@ -46,8 +44,14 @@ def running_totals(
     )
     sums = {f"{name}_so_far": F.sum(name).over(so_far) for name in columns}
     totals = {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in columns}
-    summed = sliced.unionByName(carried, allowMissingColumns=True).withColumns(sums | totals)
-    return summed.where(F.col("_carried").isNull()).drop("_slice", "_carried")
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        # Each slice was stored as one file. Hashing would give some tasks several slices and others none.
+        .repartitionById(len(sliced.inputFiles()), "_slice")
+        .withColumns(sums | totals)
+        .where(F.col("_carried").isNull())
+        .drop("_slice", "_carried")
+    )
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
@@ -60,19 +64,19 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def arrange_by_content(rows: DataFrame, n_partitions: int, bundle: int = COPIES_PER_BUNDLE) -> DataFrame:
-    """The same rows in even partitions, placed and ordered by their values alone.
+def bundle_copies(rows: DataFrame, n_partitions: int, max_copies: int) -> DataFrame:
+    """Equal rows merged into bundles of up to ``max_copies`` ``copies``, placed and ordered by value alone.
 
     Seeded samplers draw by position, so this makes their draws independent of how the input was stored,
-    and the same again after a task is retried. Copies of one row travel in bundles, which spreads even a
-    flood of them over all partitions.
+    and the same again after a task is retried. A flood of copies of one row becomes many bundles, which
+    spread over all partitions.
     """
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    bundles = copies.withColumn("_skipped", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(bundle))))
-    in_bundle = F.least(F.col("_copies") - F.col("_skipped"), F.lit(bundle)).cast("int")
+    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("_count"))
+    starts = F.sequence(F.lit(0), F.col("_count") - 1, F.lit(max_copies))
+    copies = F.least(F.col("_count") - F.col("_start"), F.lit(max_copies)).cast("int")
     return (
-        bundles.repartition(n_partitions, *rows.columns, "_skipped")
-        .sortWithinPartitions(*rows.columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_bundle)))
-        .select(*rows.columns)
+        counts.withColumn("_start", F.explode(starts))
+        .repartition(n_partitions, *rows.columns, "_start")
+        .select(*rows.columns, copies.alias("copies"))
+        .sortWithinPartitions(*rows.columns, "copies")
     )

@@ -33,13 +33,12 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scorer's exact area under the ROC curve."""
-    quality = curves.score_quality(_log(spark, data_dir), _BY_MODEL)
-    return quality.select("model", "n_fraud", "n_genuine", "roc_auc")
+    return _quality(_log(spark, data_dir), _BY_MODEL).select("model", "n_fraud", "n_genuine", "roc_auc")
 
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scorer's exact area under the precision-recall curve."""
-    quality = curves.score_quality(_log(spark, data_dir), _BY_MODEL)
+    quality = _quality(_log(spark, data_dir), _BY_MODEL)
     return quality.select("model", F.col("n_rows").alias("n_rated"), "n_fraud", "pr_auc")
 
 
@@ -77,7 +76,7 @@ def monthly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each scorer's exact ROC area, precision and recall by month of purchase, to spot decay."""
     dated = _log(spark, data_dir).where(is_rated() & F.col(EVENT_TIME).isNotNull())
     keys = ["model", "month_start"]
-    quality = curves.score_quality(dated.withColumn("month_start", transaction_month()), keys)
+    quality = _quality(dated.withColumn("month_start", transaction_month()), keys)
     n_flagged = (F.col("tp") + F.col("fp")).alias("n_flagged")
     return quality.select(*keys, "n_rows", "n_fraud", n_flagged, *ratios("precision", "recall"), "roc_auc")
 
@@ -110,3 +109,7 @@ def top_alert_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, SCORE_LOG)
+
+
+def _quality(scores: DataFrame, keys: list[str]) -> DataFrame:
+    return curves.curve_quality(curves.exact_curve(scores, keys), keys)

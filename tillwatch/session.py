@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -76,6 +76,11 @@ def side_by_side(
         return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps ``side_by_side``, and return their results in order."""
+    return side_by_side(spark, lambda step: step(), steps)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], fields: Fields) -> DataFrame:
     """A few Python rows as a DataFrame. Going through Arrow means that no Python worker has to start."""
     columns = {name: [row[position] for row in rows] for position, name in enumerate(fields)}
