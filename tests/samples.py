@@ -10,18 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.schema import ALERT_FIELDS, CLEAN_FIELDS, EVENT_TIME, FEED_FIELDS, SOURCE_FIELDS, Fields
+from tillwatch.schema import CLEAN_FIELDS, EVENT_TIME, FEED_FIELDS, SOURCE_FIELDS, Fields
 from tillwatch.session import small_table
-
-LINE_FIELDS = {"file_id": "bigint", "line_no": "bigint", "line": "string"}
-TABLE_FIELDS = {
-    "card_txns": SOURCE_FIELDS,
-    "history_csv": LINE_FIELDS,
-    "recent_csv": LINE_FIELDS,
-    "feed_csv": LINE_FIELDS,
-    "txn_feed": {"arrival_no": "bigint", "batch_no": "int", **CLEAN_FIELDS},
-    "score_log": {"score_id": "bigint", "model": "string", "category": "string", "is_fraud": "int", **ALERT_FIELDS},
-}
+from tillwatch.sources.tables import TABLE_FIELDS
 
 SOURCE_HEADER = ",".join(SOURCE_FIELDS)
 FEED_HEADER = ",".join(CLEAN_FIELDS)

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("card_txns", "history_csv", "recent_csv", "txn_feed", "feed_csv", "score_log")
+from tillwatch.sources.tables import TABLE_FIELDS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -18,7 +18,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in TABLE_FIELDS:
         path = Path(data_dir) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

@@ -1,13 +1,14 @@
 """Reading real CSV files, and moving between files and line archives. All damaged lines are made up."""
 
+import os
 from datetime import datetime
 
 import pytest
 
-from tests.samples import FEED_HEADER, LINE_FIELDS, SOURCE_HEADER, archive, csv_line, frame, odd_lines, write_lines
+from tests.samples import FEED_HEADER, SOURCE_HEADER, archive, csv_line, frame, odd_lines, write_lines
 from tests.support import assert_same_rows
 from tillwatch.operators.line_audit import malformed_lines, reconcile_files
-from tillwatch.schema import CLEAN_FIELDS, EVENT_TIME, SOURCE_FIELDS
+from tillwatch.schema import CLEAN_FIELDS, EVENT_TIME, LINE_FIELDS, SOURCE_FIELDS
 from tillwatch.session import session_settings
 from tillwatch.sources.csv_files import FILE_PATH, read_feed_files, read_source_files, stream_feed_files
 from tillwatch.sources.line_archive import archive_files, restore_files
@@ -86,6 +87,18 @@ def test_files_per_step(spark, tmp_path, options, steps):
     assert all(row[FILE_PATH].endswith(f"/{row.trans_num}.csv") for row in job.read_output().collect())
 
 
+def test_a_late_file_with_an_old_date_is_still_taken(spark, tmp_path):
+    write_lines(tmp_path / "inbox" / "new.csv", [FEED_HEADER, csv_line(CLEAN_FIELDS, trans_num="new")])
+    job = append_rows(stream_feed_files(spark, str(tmp_path / "inbox")), str(tmp_path / "table"))
+    job.run_to_end()
+
+    write_lines(tmp_path / "inbox" / "old.csv", [FEED_HEADER, csv_line(CLEAN_FIELDS, trans_num="old")])
+    os.utime(tmp_path / "inbox" / "old.csv", (86_400, 86_400))
+    job.run_to_end()
+
+    assert_same_rows(job.read_output().select("trans_num").collect(), [("new",), ("old",)])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"long.csv": [f"line {number}" if number % 7 else "" for number in range(3000)], "short.csv": ["only"]}
     for name, lines in files.items():

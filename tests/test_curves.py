@@ -9,11 +9,12 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tests.samples import TABLE_FIELDS, frame, odd_scores
+from tests.samples import frame, odd_scores
 from tests.support import assert_same_rows, fetch, pairwise_roc_area, physical_plan, pointwise_pr_area
 from tillwatch.functions.scores import RATIO_DECIMALS, ratios
 from tillwatch.operators.curves import binned_curve, curve_areas, exact_curve
 from tillwatch.plans import scorers, scorers_sql
+from tillwatch.schema import SCORE_FIELDS
 from tillwatch.session import small_table
 
 KEYS = ["model"]
@@ -30,7 +31,7 @@ def assert_close_areas(estimates, exact):
 def test_exact_areas_equal_brute_force_across_many_slices(spark, many_partitions):
     log = odd_scores()
 
-    areas = curve_areas(exact_curve(frame(spark, log, TABLE_FIELDS["score_log"]), KEYS), KEYS)
+    areas = curve_areas(exact_curve(frame(spark, log, SCORE_FIELDS), KEYS), KEYS)
 
     scores = {row["model"]: [] for row in log}
     for row in log:

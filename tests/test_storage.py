@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tillwatch.session import session_settings, side_by_side
-from tillwatch.storage import SHARED_FOLDER_SETTING, exists, materialize, shared_folder, temporary_folder
+from tillwatch.storage import SHARED_FOLDER_SETTING, exists, materialize, shared_folder, temporary_folder, tidy_run
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -43,6 +43,17 @@ def test_a_temporary_folder_goes_even_after_a_failure(spark):
     assert not exists(spark, folder) and exists(spark, shared_folder(spark))
 
 
+def test_a_tidy_run_removes_its_own_working_tables_only(spark):
+    before = materialize(spark.range(3), "numbers")
+
+    with tidy_run(spark):
+        (own,) = side_by_side(spark, lambda size: materialize(spark.range(size), "numbers").inputFiles(), [3])
+    after = materialize(spark.range(3), "numbers")
+
+    assert own and not any(exists(spark, path) for path in own)
+    assert before.count() == after.count() == 3
+
+
 def test_settings_are_put_back(spark):
     keys = ["spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"]
     before = [spark.conf.get(key) for key in keys]

@@ -7,15 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.samples import TABLE_FIELDS, frame, transaction, write_parquet
+from tests.samples import frame, transaction, write_parquet
 from tests.support import assert_same_rows
 from tillwatch.operators.alerts import to_alerts
-from tillwatch.schema import ddl
+from tillwatch.schema import RECEIVED_FIELDS, SCORE_FIELDS, ddl
 from tillwatch.streaming import sinks
 from tillwatch.streaming.deliveries import even_deliveries, queue_deliveries
 from tillwatch.streaming.monitors import daily_alert_totals, delivery_monitor, running_metrics
 
-LOG_FIELDS = TABLE_FIELDS["score_log"]
 JANUARY, MAY = datetime(2024, 1, 31, 23, 59), datetime(2024, 5, 1)
 
 
@@ -25,12 +24,12 @@ class ScoreInbox:
     def __init__(self, spark, folder: Path):
         folder.mkdir()
         self.folder = folder
-        self.stream = spark.readStream.schema(ddl(LOG_FIELDS)).option("maxFilesPerTrigger", 1).parquet(str(folder))
+        self.stream = spark.readStream.schema(ddl(SCORE_FIELDS)).option("maxFilesPerTrigger", 1).parquet(str(folder))
 
     def deliver(self, *times: datetime) -> None:
         """Add a file with a confirmed alert for each of the times."""
         rows = [transaction(time=time, model="m", probability=0.9, amt=10.0, is_fraud=1) for time in times]
-        write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", rows, LOG_FIELDS)
+        write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", rows, SCORE_FIELDS)
 
 
 @pytest.fixture
@@ -117,7 +116,7 @@ def test_totals_survive_a_crash_while_staging(inbox, table, monkeypatch):
 
 def test_each_step_takes_one_whole_delivery_in_ascending_order(spark, table):
     rows = [transaction(batch_no=number) for number in (10, 2, -1, 9) for _ in range(6)]
-    feed = frame(spark, rows, TABLE_FIELDS["txn_feed"]).repartition(3)
+    feed = frame(spark, rows, RECEIVED_FIELDS).repartition(3)
 
     with queue_deliveries(feed, F.col("batch_no")) as queue:
         job = delivery_monitor(queue.stream, feed.select("merchant").distinct(), str(table))

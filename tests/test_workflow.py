@@ -1,13 +1,17 @@
 """The whole run, and the command line."""
 
+import re
+
 import pytest
 
 from tests.samples import SOURCE_HEADER, csv_line, write_lines
 from tests.support import assert_same_rows, fetch
 from tillwatch.cli import main
+from tillwatch.operators.preparation import only_side, split_by_number
 from tillwatch.plans import files, inputs
 from tillwatch.plans.features_sql import HAS_FULL_VECTOR
 from tillwatch.plans.files_sql import CLEANED_TRANSACTIONS
+from tillwatch.sources.csv_files import read_feed_files
 from tillwatch.workflow import run_workflow
 
 
@@ -60,7 +64,7 @@ def test_a_rerun_with_other_file_counts_doubles_nothing(spark, sample_dir, model
     assert first[3][0].trans_num in capsys.readouterr().out
 
 
-def test_ingest_train_and_score_as_separate_commands(spark, source, tmp_path):
+def test_ingest_train_and_score_as_separate_commands(spark, source, tmp_path, capsys):
     table, model, scores = (str(tmp_path / name) for name in ("table", "model", "scores"))
 
     main(["ingest", "--sources", source, "--output", table])
@@ -70,6 +74,21 @@ def test_ingest_train_and_score_as_separate_commands(spark, source, tmp_path):
     verdicts = spark.read.parquet(scores).groupBy("is_fraud", "prediction").count()
     assert_same_rows(verdicts.collect(), [(0, 0, 80), (1, 1, 20)])
 
+    capsys.readouterr()
+    main(["evaluate", "--table", table, "--model", model])
+    assert re.search(r"tp +\| 20 ", capsys.readouterr().out)
+
+
+def test_export_command_writes_the_test_side(spark, source, tmp_path):
+    table, folder = str(tmp_path / "table"), str(tmp_path / "files")
+    main(["ingest", "--sources", source, "--output", table])
+
+    main(["export", "--table", table, "--output", folder, "--files", "3"])
+
+    test_side = only_side(split_by_number(spark.read.parquet(table)), "test").drop("side")
+    assert_same_rows(read_feed_files(spark, folder).collect(), test_side.collect())
+    assert len(list((tmp_path / "files").glob("*.csv"))) == 3
+
 
 def test_audit_command_locates_malformed_lines(spark, source, tmp_path):
     main(["audit", "--source", source, "--output", str(tmp_path / "audit")])

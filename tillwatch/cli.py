@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.scores import prediction
 from tillwatch.functions.transactions import TEST, TRAIN
 from tillwatch.models.candidates import BOOSTED_SMALL, CANDIDATES
-from tillwatch.models.evaluation import holdout_report, score_holdout
+from tillwatch.models.evaluation import holdout_report, score_holdout, show_samples
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.selection import select_on_validation
 from tillwatch.models.training import train_model
 from tillwatch.operators.line_audit import malformed_lines, reconcile_files
-from tillwatch.operators.preparation import only_side, split_by_number
+from tillwatch.operators.preparation import only_side, prepare, split_by_number
 from tillwatch.plans import features, files, live, scorers, training
 from tillwatch.schema import ALERT_FIELDS, ddl
 from tillwatch.session import build_session
 from tillwatch.sources.line_archive import archive_files
-from tillwatch.storage import write_table
+from tillwatch.sources.ordered_export import EXPORT_FILES, export_in_time_order
+from tillwatch.sources.tables import spread
+from tillwatch.storage import tidy_run, write_table
 from tillwatch.streaming.alerts import newest_alerts, register_alerts
 from tillwatch.streaming.service import AlertService, request_stop
 from tillwatch.workflow import ingest, run_workflow
@@ -47,7 +49,8 @@ def named_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _run(spark: SparkSession, arguments: Namespace) -> None:
     """Go from raw CSV files to trained models, their reports and a rehearsed alert stream."""
-    summary = run_workflow(spark, arguments.sources, arguments.output, arguments.files, arguments.files_per_step)
+    with tidy_run(spark):
+        summary = run_workflow(spark, arguments.sources, arguments.output, arguments.files, arguments.files_per_step)
     newest_alerts(spark).show(truncate=False)
     summary.show(vertical=True)
 
@@ -59,9 +62,10 @@ def _ingest(spark: SparkSession, arguments: Namespace) -> None:
 
 def _audit(spark: SparkSession, arguments: Namespace) -> None:
     """Account for every line of a folder of raw CSV files, and keep those that a load would drop."""
-    archive = archive_files(spark, arguments.source)
-    write_table(malformed_lines(archive), f"{arguments.output}/malformed_lines")
-    write_table(reconcile_files(archive), f"{arguments.output}/files").show(truncate=False)
+    with tidy_run(spark):
+        archive = archive_files(spark, arguments.source)
+        write_table(malformed_lines(archive), f"{arguments.output}/malformed_lines")
+        write_table(reconcile_files(archive), f"{arguments.output}/files").show(truncate=False)
 
 
 def _train(spark: SparkSession, arguments: Namespace) -> None:
@@ -70,22 +74,34 @@ def _train(spark: SparkSession, arguments: Namespace) -> None:
     candidate = replace(_CANDIDATES[arguments.candidate], balanced=arguments.balanced)
     model = train_model(only_side(split, TRAIN), candidate)
     model.save(arguments.model)
-    holdout_report(score_holdout(model, only_side(split, TEST))).show(vertical=True)
+    _show_quality(model, only_side(split, TEST))
 
 
 def _select(spark: SparkSession, arguments: Namespace) -> None:
     """Train all candidates on a cleaned table, and save the one that does best on validation rows."""
-    winner, report = select_on_validation(spark.read.parquet(arguments.table))
+    with tidy_run(spark):
+        winner, report = select_on_validation(spark.read.parquet(arguments.table))
     winner.save(arguments.model)
     report.show()
 
 
+def _evaluate(spark: SparkSession, arguments: Namespace) -> None:
+    """Measure a saved model on the labelled rows of a table of cleaned transactions."""
+    _show_quality(FraudModel.load(arguments.model), spread(spark.read.parquet(arguments.table)))
+
+
 def _score(spark: SparkSession, arguments: Namespace) -> None:
     """Score a table of cleaned transactions with a saved model."""
-    scored = FraudModel.load(arguments.model).score_all(spark.read.parquet(arguments.table))
+    scored = FraudModel.load(arguments.model).score_all(spread(spark.read.parquet(arguments.table)))
     write_table(scored.withColumn("prediction", prediction()), arguments.output)
 
 
+def _export(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the test side of a cleaned table as time-ordered CSV files, ready to be an inbox."""
+    test = only_side(prepare(spark.read.parquet(arguments.table)), TEST)
+    export_in_time_order(test, arguments.output, arguments.files)
+
+
 def _serve(spark: SparkSession, arguments: Namespace) -> None:
     """Raise alerts from the feed files that arrive in a folder, until asked to stop."""
     service = AlertService(
@@ -114,6 +130,13 @@ def _job(spark: SparkSession, arguments: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _show_quality(model: FraudModel, rows: DataFrame) -> None:
+    with tidy_run(rows.sparkSession):
+        scored = score_holdout(model, rows)
+        show_samples(scored)
+        holdout_report(scored).show(vertical=True)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -134,7 +157,10 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--candidate", choices=_CANDIDATES, default=BOOSTED_SMALL.name)
     train.add_argument("--balanced", action="store_true", help="weight rows to offset the rarity of fraud")
     add("select", _select, "--table", "--model")
+    add("evaluate", _evaluate, "--model", "--table")
     add("score", _score, "--model", "--table", "--output")
+    export = add("export", _export, "--table", "--output")
+    export.add_argument("--files", type=int, default=EXPORT_FILES, help="at most this many (default: %(default)s)")
     serve = add("serve", _serve, "--model", "--inbox", "--table")
     serve.add_argument("--files-per-step", type=int, default=1, help="default: %(default)s")
     serve.add_argument("--interval", default="5 seconds", help="time between looks for files (default: %(default)s)")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillwatch.functions.transactions import is_labelled, label
 from tillwatch.models.features import SMALL
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.operators.reshape import spread
 from tillwatch.session import side_by_side, small_table
 
 _LOSS_FIELDS = {
@@ -38,7 +37,7 @@ def loss_curve(model: FraudModel, train: DataFrame, test: DataFrame) -> DataFram
         n_rows = usable.count()
         if not n_rows:
             return 0, [None] * n_trees
-        encoded = model.encoder.encode_all(spread(usable))
+        encoded = model.encoder.encode_all(usable)
         examples = encoded.select(label().alias("label"), F.lit(1.0).alias("weight"), "features")
         # Spark reports the deviance, which is twice the log loss.
         return n_rows, [deviance / 2 for deviance in model.classifier.evaluateEachIteration(examples)]

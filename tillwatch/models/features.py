@@ -11,15 +11,17 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.categories import most_frequent, value_counts
+from tillwatch.operators.categories import Frequencies, leading_values
 from tillwatch.operators.preparation import TIME_FEATURES, with_time_features
 from tillwatch.schema import CLEAN_FIELDS, EVENT_TIME, TEXT_FEATURES
+from tillwatch.session import small_table
 
 # The most categories that a learner accepts in one feature. The last is kept for null, rare and new values.
 MAX_BINS = 1000
+MAX_INDEXED_VALUES = MAX_BINS - 1
 
 # Each binned feature's input and bin edges. A value on an edge belongs to the higher bin.
 BINS = {
@@ -88,12 +90,18 @@ class Encoder:
     @classmethod
     def fit(cls, train: DataFrame, features: FeatureSet) -> "Encoder":
         """Learn the category indexes from all ``train`` rows, whatever their label or other gaps."""
+        frequencies = leading_values(train, features.text_columns, MAX_INDEXED_VALUES)
+        return cls.from_frequencies(train.sparkSession, frequencies, features)
+
+    @classmethod
+    def from_frequencies(cls, spark: SparkSession, frequencies: Frequencies, features: FeatureSet) -> "Encoder":
+        """An encoder that indexes the counted values. All other values, and null, share the next index."""
         derived = {**TIME_FEATURES, "scorable": features.scorable_sql}
         columns = ", ".join(f"{sql} AS {name}" for name, sql in derived.items())
         return cls(
             SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
             _bucketizer([name for name in BINS if name in features.slots]),
-            _fit_indexer(train, features.text_columns),
+            _indexer(spark, frequencies, features.text_columns),
             # Gaps become NaN instead of an error, so that no row can stop a stream. ``scorable`` marks them.
             VectorAssembler(inputCols=list(features.slots), outputCol="features", handleInvalid="keep"),
         )
@@ -148,18 +156,19 @@ def _bucketizer(outputs: Sequence[str]) -> Bucketizer:
     return Bucketizer(inputCols=list(inputs), splitsArray=list(edges), outputCols=list(outputs))
 
 
-def _fit_indexer(train: DataFrame, columns: Sequence[str]) -> StringIndexerModel:
-    """Index each column's most frequent values; all other values, and null, share the next index.
+def _indexer(spark: SparkSession, frequencies: Frequencies, columns: Sequence[str]) -> StringIndexerModel:
+    """Fit ``StringIndexer`` on a miniature of the table, whose size depends on ``MAX_BINS`` alone.
 
-    ``StringIndexer`` has no limit and would gather every distinct merchant in one process. It is fitted on
-    a miniature of the table instead: only the values that get a bin of their own, each repeated just often
-    enough to keep their order and their ties. The miniature's size depends on ``MAX_BINS`` alone.
+    On the table itself it would gather every distinct merchant in one process. The miniature has only the
+    values that get a bin of their own, each repeated just often enough to keep their order and their ties.
     """
-    leaders = most_frequent(value_counts(train, columns), MAX_BINS - 1)
-    repeats = F.dense_rank().over(Window.partitionBy("feature").orderBy("n_rows"))
+    values = []
+    for name in columns:
+        ranks = {n_rows: rank for rank, n_rows in enumerate(sorted(set(frequencies[name].values())), start=1)}
+        values += [(name, value, ranks[n_rows]) for value, n_rows in frequencies[name].items()]
     miniature = (
-        leaders.withColumn("repeats", repeats)
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+        small_table(spark, values, {"feature": "string", "value": "string", "repeats": "int"})
+        .withColumn("value", F.explode(F.array_repeat("value", "repeats")))
         .select(*(F.when(F.col("feature") == name, F.col("value")).alias(name) for name in columns))
     )
     outputs = [f"{name}_index" for name in columns]

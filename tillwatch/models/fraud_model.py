@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.features import Encoder
-from tillwatch.operators.reshape import computed_once, spread
+from tillwatch.operators.reshape import computed_once
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class FraudModel:
 
     def score_all(self, transactions: DataFrame) -> DataFrame:
         """Add the fraud ``probability`` to every row of a table or stream; null where there is no vector."""
-        classified = self.classifier.transform(self.encoder.encode_all(spread(transactions)))
+        classified = self.classifier.transform(self.encoder.encode_all(transactions))
         probability = F.when(F.col("scorable"), vector_to_array(F.col("probability"))[1])
         return classified.select(*transactions.columns, computed_once(probability).alias("probability"))
 

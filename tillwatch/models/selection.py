@@ -11,7 +11,7 @@ from tillwatch.functions.transactions import TRAIN_PERCENT, is_labelled, split_n
 from tillwatch.models.candidates import CANDIDATES, Candidate
 from tillwatch.models.evaluation import measure_models, measure_trials
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.models.training import TrainingSet, train_models
+from tillwatch.models.training import TrainingSet, take_census, train_models
 from tillwatch.session import side_by_side, small_table
 
 # Split numbers below this are for fitting; the remaining fifth of the train side is for validation.
@@ -110,10 +110,10 @@ def compare_weighting(train: DataFrame, test: DataFrame, candidate: Candidate) -
     """The candidate's results on ``test`` when it learns without and with class weights."""
     spark = train.sparkSession
     variants = {"plain": replace(candidate, balanced=False), "weighted": replace(candidate, balanced=True)}
-    training_set = TrainingSet.build(train, candidate.features)
-    models = side_by_side(spark, training_set.fit, variants.values())
+    (census,) = take_census(train, [candidate.features])
+    models = side_by_side(spark, TrainingSet.build(train, census).fit, variants.values())
     trials = {
-        (name, *training_set.class_weights(variant)): (model, test)
+        (name, *census.class_weights(variant)): (model, test)
         for (name, variant), model in zip(variants.items(), models)
     }
     keys = {"variant": "string", "fraud_weight": "double", "genuine_weight": "double"}

@@ -7,18 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.transactions import is_fraud, is_genuine, is_labelled, label
+from tillwatch.functions.transactions import is_labelled, label
 from tillwatch.models.candidates import CANDIDATES, Candidate
-from tillwatch.models.features import MAX_BINS, Encoder, FeatureSet
+from tillwatch.models.features import MAX_BINS, MAX_INDEXED_VALUES, Encoder, FeatureSet
 from tillwatch.models.fraud_model import FraudModel
+from tillwatch.operators.categories import Frequencies, leading_values
 from tillwatch.operators.ordering import bundle_copies
-from tillwatch.session import side_by_side, together
+from tillwatch.session import side_by_side
 from tillwatch.storage import checkpoint
 
 # For each level of a tree, every task ships statistics of a fixed size, up to tens of megabytes for a
 # forest. Tasks need enough rows to be worth that, and few enough to keep their binned rows in memory.
 MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 1_000_000
+# Boosting grows one tree at a time, so a row is far less work than in a forest.
+MIN_ROWS_PER_BOOSTING_TASK = 20_000
 
 MAX_COPIES_PER_EXAMPLE = 1000
 
@@ -26,86 +29,118 @@ MAX_COPIES_PER_EXAMPLE = 1000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+@dataclass(frozen=True)
+class Census:
+    """What must be known of the training rows before they can be encoded for one feature set."""
+
+    features: FeatureSet
+    # The leading text values among all rows, whatever their label or other gaps.
+    frequencies: Frequencies
+    # The rows that have a label and a vector.
+    n_fraud: int
+    n_genuine: int
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows to learn from."""
+        return self.n_fraud + self.n_genuine
+
+    def class_weights(self, candidate: Candidate) -> tuple[float, float]:
+        """What a fraud and what a genuine row weigh when ``candidate`` learns."""
+        if not candidate.balanced:
+            return 1.0, 1.0
+        return self.n_rows / (2 * self.n_fraud), self.n_rows / (2 * self.n_genuine)
+
+
+def take_census(train: DataFrame, feature_sets: Sequence[FeatureSet]) -> list[Census]:
+    """A census for each feature set, all from one scan: the classes are counted like one more text column."""
+    texts = dict.fromkeys(name for features in feature_sets for name in features.text_columns)
+    classes = {
+        f"class_{number}": F.when(is_labelled() & features.is_scorable(), F.col("is_fraud"))
+        for number, features in enumerate(feature_sets)
+    }
+    counts = leading_values(train.withColumns(classes), [*texts, *classes], MAX_INDEXED_VALUES)
+    return [
+        Census(features, counts, n_fraud=counts[name].get("1", 0), n_genuine=counts[name].get("0", 0))
+        for features, name in zip(feature_sets, classes)
+    ]
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """The encoded, labelled rows that any candidate with the same features can learn from."""
 
+    census: Census
     encoder: Encoder
     # ``label``, ``features``, and the number of identical ``copies`` that the example stands for.
     examples: DataFrame
-    n_fraud: int
-    n_genuine: int
 
     @classmethod
-    def build(cls, train: DataFrame, features: FeatureSet) -> "TrainingSet":
-        """Fit the encoder on ``train`` and encode every row that has a label and a vector.
+    def build(cls, train: DataFrame, census: Census) -> "TrainingSet":
+        """Encode every row of ``train`` that has a label and a vector.
 
         Learners make many passes, so the examples are checkpointed: a lost executor costs a reread of its
         partitions, not the encoding. They are arranged by content, which makes the model a function of the
         training rows and not of their order, their files or the rows stored beside them.
         """
-        spark = train.sparkSession
-        labelled = train.where(is_labelled())
-        classes = labelled.where(features.is_scorable()).agg(F.count_if(is_fraud()), F.count_if(is_genuine()))
-        (n_fraud, n_genuine), encoder = together(spark, classes.first, lambda: Encoder.fit(train, features))
-        if not (n_fraud and n_genuine):
-            raise ValueError(f"Training needs both classes but has {n_fraud} frauds and {n_genuine} genuine rows.")
-
-        n_rows = n_fraud + n_genuine
+        if not (census.n_fraud and census.n_genuine):
+            raise ValueError(
+                f"Training needs both classes but has {census.n_fraud} frauds and {census.n_genuine} genuine rows."
+            )
+        spark, features = train.sparkSession, census.features
+        encoder = Encoder.from_frequencies(spark, census.frequencies, features)
+
         # Learners use no more bins than they have examples, so merging must leave enough of those.
-        max_copies = max(1, min(MAX_COPIES_PER_EXAMPLE, n_rows // MAX_BINS))
+        max_copies = max(1, min(MAX_COPIES_PER_EXAMPLE, census.n_rows // MAX_BINS))
+        n_tasks = task_count(census.n_rows, spark.sparkContext.defaultParallelism, MIN_ROWS_PER_TASK)
         # Sorted by the card holder's categories first, neighbouring rows take the same paths through the
         # trees, which keeps those paths in the processor's cache.
         indexes = [f"{name}_index" for name in reversed(features.text_columns)]
-        slots = encoder.encode(labelled).select(*dict.fromkeys([*indexes, *features.slots]), "is_fraud")
-        bundles = bundle_copies(slots, task_count(n_rows, spark.sparkContext.defaultParallelism), max_copies)
-        examples = encoder.assembler.transform(bundles).select(
-            label().alias("label", metadata=_TWO_CLASSES), "features", "copies"
+        encoded = encoder.encode(train.where(is_labelled()))
+        slots = encoded.select(*dict.fromkeys([*indexes, *features.slots]), "is_fraud")
+        vectors = encoder.assembler.transform(bundle_copies(slots, n_tasks, max_copies))
+        examples = vectors.select(
+            label().alias("label", metadata=_TWO_CLASSES),
+            F.col("features").alias("features", metadata=_without_value_names(vectors.schema["features"].metadata)),
+            "copies",
         )
-        return cls(encoder, checkpoint(examples), n_fraud, n_genuine)
-
-    @property
-    def n_rows(self) -> int:
-        """The number of rows that the examples stand for."""
-        return self.n_fraud + self.n_genuine
-
-    def class_weights(self, candidate: Candidate) -> tuple[float, float]:
-        """What a fraud and what a genuine row weigh when ``candidate`` learns."""
-        if not candidate.balanced:
-            return 1.0, 1.0
-        return self.n_rows / (2 * self.n_fraud), self.n_rows / (2 * self.n_genuine)
+        return cls(census, encoder, checkpoint(examples))
 
     def fit(self, candidate: Candidate) -> FraudModel:
         """Grow the candidate's trees on all rows."""
         learner = candidate.learner(weightCol="weight", **candidate.parameters)
         # A copy leaves behind the training summary, which holds the session and cannot be sent to executors.
-        return FraudModel(self.encoder, learner.fit(self._weighted_for(candidate)).copy())
+        return FraudModel(self.encoder, learner.fit(self._input_for(candidate)).copy())
 
-    def _weighted_for(self, candidate: Candidate) -> DataFrame:
-        fraud_weight, genuine_weight = self.class_weights(candidate)
+    def _input_for(self, candidate: Candidate) -> DataFrame:
+        examples, n_rows = self.examples, self.census.n_rows
+        fraud_weight, genuine_weight = self.census.class_weights(candidate)
         weight = F.when(F.col("label") == 1, fraud_weight).otherwise(genuine_weight)
         # Spark refuses a feature with more categories than rows, so a set that tiny is given several times.
-        repeats = F.lit(math.ceil(self._most_categories() / self.n_rows))
-        # A bootstrap draws each copy on its own. Any other learner is as well served by one heavier row.
+        repeats = F.lit(math.ceil(self._most_categories() / n_rows))
+        # A bootstrap draws each copy on its own, whereas boosting is as well served by one heavier row.
         if candidate.parameters.get("bootstrap"):
             repeats *= F.col("copies")
         else:
             weight *= F.col("copies")
-        return self.examples.withColumn("weight", F.explode(F.array_repeat(weight, repeats)))
+            n_cores = examples.sparkSession.sparkContext.defaultParallelism
+            examples = examples.coalesce(task_count(n_rows, n_cores, MIN_ROWS_PER_BOOSTING_TASK))
+        return examples.withColumn("weight", F.explode(F.array_repeat(weight, repeats)))
 
     def _most_categories(self) -> int:
-        categorical = self.examples.schema["features"].metadata["ml_attr"]["attrs"].get("nominal", [])
-        return max((len(slot["vals"]) for slot in categorical), default=1)
+        categorical = self.examples.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
+        return max((slot["num_vals"] for slot in categorical), default=1)
 
 
-def task_count(n_rows: int, n_cores: int) -> int:
+def task_count(n_rows: int, n_cores: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
     """How many tasks should share ``n_rows`` examples: one per core, within the bounds on their size."""
-    return max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+    return max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(n_cores, math.ceil(n_rows / min_rows)))
 
 
 def train_model(train: DataFrame, candidate: Candidate) -> FraudModel:
     """Fit one candidate, indexes included, on ``train``."""
-    return TrainingSet.build(train, candidate.features).fit(candidate)
+    (census,) = take_census(train, [candidate.features])
+    return TrainingSet.build(train, census).fit(candidate)
 
 
 def train_models(train: DataFrame, candidates: Sequence[Candidate] = CANDIDATES) -> dict[str, FraudModel]:
@@ -115,8 +150,19 @@ def train_models(train: DataFrame, candidates: Sequence[Candidate] = CANDIDATES)
     learner leaves the cluster idle each time it picks the splits of a level.
     """
     spark = train.sparkSession
-    feature_sets = list(dict.fromkeys(candidate.features for candidate in candidates))
-    built = side_by_side(spark, lambda features: TrainingSet.build(train, features), feature_sets)
-    training_sets = dict(zip(feature_sets, built))
-    models = side_by_side(spark, lambda candidate: training_sets[candidate.features].fit(candidate), candidates)
-    return {candidate.name: model for candidate, model in zip(candidates, models)}
+
+    def fit_all(census: Census) -> dict[str, FraudModel]:
+        sharing = [candidate for candidate in candidates if candidate.features == census.features]
+        models = side_by_side(spark, TrainingSet.build(train, census).fit, sharing)
+        return {candidate.name: model for candidate, model in zip(sharing, models)}
+
+    censuses = take_census(train, list(dict.fromkeys(candidate.features for candidate in candidates)))
+    models = {name: model for group in side_by_side(spark, fit_all, censuses) for name, model in group.items()}
+    return {candidate.name: models[candidate.name] for candidate in candidates}
+
+
+def _without_value_names(metadata: dict) -> dict:
+    """A vector's metadata with just the number of each slot's categories. Their names would ride with every task."""
+    slots = metadata["ml_attr"]["attrs"]
+    counted = [{"idx": slot["idx"], "num_vals": len(slot["vals"])} for slot in slots.get("nominal", [])]
+    return {"ml_attr": {**metadata["ml_attr"], "attrs": {**slots, "nominal": counted}}}

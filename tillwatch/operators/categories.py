@@ -4,7 +4,7 @@ A feature may have any number of values, and one value may fill much of the tabl
 start from partial aggregates, and none gathers a feature's values in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +17,14 @@ from tillwatch.functions.transactions import (
     transaction_month,
 )
 from tillwatch.operators.ordering import running_totals, top_per_group
-from tillwatch.operators.reshape import combine, one_row_each
+from tillwatch.operators.reshape import combine
+from tillwatch.operators.sketches import distinct_sketches
 from tillwatch.schema import EVENT_TIME, TEXT_FEATURES
 from tillwatch.session import small_table
 from tillwatch.storage import materialize
 
-# 2**14 registers per distinct-count sketch: a standard error of 0.8%.
-SKETCH_LOG_SIZE = 14
+# Per feature, some of its values with their numbers of rows.
+Frequencies = Mapping[str, Mapping[str, int]]
 
 _PAIR = ["feature", "value"]
 
@@ -40,9 +41,12 @@ def value_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return present.groupBy(*_PAIR).agg(F.count("*").alias("n_rows"))
 
 
-def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` leading values of each feature of ``value_counts``."""
-    return top_per_group(counts, ["feature"], _by_frequency(), limit)
+def leading_values(rows: DataFrame, features: Sequence[str], limit: int) -> Frequencies:
+    """The ``limit`` most frequent values of each feature. Only these leave the executors."""
+    frequencies = {name: {} for name in features}
+    for leader in top_per_group(value_counts(rows, features), ["feature"], _by_frequency(), limit).collect():
+        frequencies[leader.feature][leader.value] = leader.n_rows
+    return frequencies
 
 
 def frequency_index(rows: DataFrame, features: Sequence[str] = TEXT_FEATURES) -> DataFrame:
@@ -166,21 +170,15 @@ def monthly_growth(rows: DataFrame, features: Sequence[str] = TEXT_FEATURES) ->
 
     Only fixed-size HyperLogLog sketches are shuffled, and the running union sees one of them per month.
     """
-    summaries = {}
-    for name in features:
-        # Sketches skip empty text, which is a value here, so they are given hashes.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        summaries[name] = {"n_rows": F.count(name), "sketch": F.hll_sketch_agg(hashed, SKETCH_LOG_SIZE)}
-    dated = rows.where(F.col(EVENT_TIME).isNotNull())
-    months = dated.groupBy(transaction_month().alias("month_start")).agg(one_row_each("feature", summaries))
-
+    dated = rows.where(F.col(EVENT_TIME).isNotNull()).withColumn("month_start", transaction_month())
+    months = distinct_sketches(dated, ["month_start"], features)
     so_far = Window.partitionBy("feature").orderBy("month_start")
-    return months.select(
+    return months.unpivot("month_start", list(features), "feature", "month").select(
         "feature",
         "month_start",
-        "n_rows",
-        F.hll_sketch_estimate("sketch").alias("n_values"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("n_values_so_far"),
+        "month.n_rows",
+        F.hll_sketch_estimate("month.sketch").alias("n_values"),
+        F.hll_sketch_estimate(F.hll_union_agg("month.sketch").over(so_far)).alias("n_values_so_far"),
     )
 
 

@@ -19,6 +19,7 @@ from tillwatch.functions.scores import ALERT_THRESHOLD, is_rated, ratio, ratios
 from tillwatch.functions.transactions import is_fraud, is_genuine
 from tillwatch.operators.ordering import running_totals
 from tillwatch.operators.reshape import combine, one_row_each
+from tillwatch.operators.sketches import quantile_sketches, quantiles
 from tillwatch.storage import materialize
 
 CURVE_BINS = 1000
@@ -26,8 +27,8 @@ CURVE_BINS = 1000
 # Bin edges are broadcast only up to this many in all, which is 32 MB.
 MAX_BROADCAST_EDGES = 4_000_000
 
-# Quantile sketches misplace a value by about one part in this many.
-QUANTILE_ACCURACY = 10_000
+# The standard errors on either side of a 95% confidence interval.
+Z_95 = 1.96
 
 
 def exact_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,13 +59,13 @@ def binned_curve(
     """
     steps = n_bins // 4
     fractions = [step / steps for step in range(steps + 1)]
-    quantiles = [
-        F.percentile_approx(F.when(in_class, F.col("probability")), fractions, QUANTILE_ACCURACY)
-        for in_class in (is_fraud(), is_genuine())
-    ]
-    all_edges = F.sort_array(F.array_distinct(F.flatten(F.array_compact(F.array(*quantiles)))))
+    classes = {"fraud": is_fraud(), "genuine": is_genuine()}
+    class_scores = {name: F.when(in_class, F.col("probability")) for name, in_class in classes.items()}
+    class_edges = F.array_compact(F.array(*(quantiles(name, fractions) for name in classes)))
+    all_edges = F.sort_array(F.array_distinct(F.flatten(class_edges)))
     grouped = scores.withColumn("group", F.struct(*keys))
-    edges = materialize(grouped.where(is_rated()).groupBy("group").agg(all_edges.alias("edges")), "bin-edges")
+    sketches = quantile_sketches(grouped.where(is_rated()), ["group"], class_scores)
+    edges = materialize(sketches.select("group", all_edges.alias("edges")), "bin-edges")
     edges_per_group = 2 * (steps + 1)
     if edges.count() * edges_per_group > max_edges:
         return exact_curve(scores, keys)
@@ -125,6 +126,30 @@ def curve_quality(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def roc_intervals(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of an exact curve: the ROC area, its ``standard_error`` and its 95% confidence interval.
+
+    The method is that of DeLong, DeLong and Clarke-Pearson (1988). Each row is ranked rightly against some
+    share of the other class. The area is the mean of these shares, and its error follows from their spread.
+    It takes two rows of each class to tell.
+    """
+    tp, fp, n_fraud, n_genuine = map(F.col, ("tp", "fp", "n_fraud", "n_genuine"))
+    shares = {
+        "n_fraud": 1 - F.try_divide(fp - n_genuine / 2, "n_genuine_total"),
+        "n_genuine": F.try_divide(tp - n_fraud / 2, "n_fraud_total"),
+    }
+    squares = [F.try_divide(F.sum(F.col(n) * share**2), F.sum(n)).alias(f"{n}_square") for n, share in shares.items()]
+    area, error = F.col("roc_auc"), F.col("standard_error")
+    variance = sum(F.try_divide(F.abs(F.col(f"{n}_square") - area**2), F.col(n) - 1) for n in shares)
+    bounds = {"low": F.greatest(area - Z_95 * error, F.lit(0)), "high": F.least(area + Z_95 * error, F.lit(1))}
+    return (
+        curve.groupBy(*keys)
+        .agg(*_classes_and_areas(), *squares)
+        .select(*keys, *shares, "roc_auc", F.sqrt(variance).alias("standard_error"))
+        .withColumns({name: F.when(error.isNotNull(), bound) for name, bound in bounds.items()})
+    )
+
+
 def best_f1(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group with a fraud: the highest threshold that maximises F1, beside the alert rule's F1."""
     candidates = (
@@ -166,20 +191,18 @@ def operating_points(scores: DataFrame, keys: Sequence[str], budgets_per_mille:
 
 def score_quantiles(scores: DataFrame, keys: Sequence[str], per_milles: Sequence[int]) -> DataFrame:
     """Estimated quantiles of each group's scores, for frauds and genuine rows apart."""
-    fractions = [per_mille / 1000 for per_mille in per_milles]
-    classes = (
-        scores.where(is_rated())
-        .groupBy(*keys, "is_fraud")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.percentile_approx("probability", fractions, QUANTILE_ACCURACY).alias("scores"),
-        )
+    sketches = quantile_sketches(scores.where(is_rated()), [*keys, "is_fraud"], {"sketch": F.col("probability")})
+    classes = sketches.withColumns(
+        {
+            "n_rows": F.kll_sketch_get_n_double("sketch"),
+            "scores": quantiles("sketch", [per_mille / 1000 for per_mille in per_milles]),
+        }
     )
-    quantiles = {
+    estimates = {
         per_mille: {"n_rows": F.col("n_rows"), "score": F.col("scores")[place]}
         for place, per_mille in enumerate(per_milles)
     }
-    return classes.select(*keys, "is_fraud", one_row_each("per_mille", quantiles))
+    return classes.select(*keys, "is_fraud", one_row_each("per_mille", estimates))
 
 
 def _count_classes(scores: DataFrame, keys: Sequence[str], threshold: Column) -> DataFrame:

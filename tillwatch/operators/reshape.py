@@ -6,10 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Less stored input than this is not worth a task, and with more than this per core a table fills all cores.
-MIN_BYTES_PER_TASK = 256 << 10
-AMPLE_BYTES_PER_CORE = 32 << 20
-
 
 def combine(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. Repeats stay."""
@@ -35,17 +31,3 @@ def computed_once(value: Column) -> Column:
     column. It never does that to the output of a generator, even one that gives a single row.
     """
     return F.explode(F.array(value))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """``rows`` dealt out to all cores, ahead of work that costs far more per row than a shuffle does.
-
-    One task reads a whole Parquet row group, so a table of only a few would leave most cores idle. Large
-    tables and streams are returned as they are.
-    """
-    if rows.isStreaming:
-        return rows
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    n_tasks = min(n_cores, n_bytes // MIN_BYTES_PER_TASK)
-    return rows.repartition(n_tasks) if n_tasks > 1 and n_bytes < n_cores * AMPLE_BYTES_PER_CORE else rows

@@ -1,7 +1,7 @@
 """The inputs that several jobs start from."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,9 @@ from tillwatch.models.candidates import Candidate
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.training import train_model
 from tillwatch.operators.preparation import clean, only_side, prepare
+from tillwatch.operators.reshape import combine
 from tillwatch.sources.line_archive import restore_files
-from tillwatch.sources.tables import FEED, FEED_ARCHIVE, HISTORY, SOURCE_ARCHIVES, load_table
+from tillwatch.sources.tables import FEED, FEED_ARCHIVE, HISTORY, SOURCE_ARCHIVES, load_table, spread
 from tillwatch.storage import fresh_path, temporary_folder
 from tillwatch.streaming.deliveries import DeliveryQueue, queue_deliveries
 
@@ -31,6 +32,11 @@ def prepared_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(cleaned_history(spark, data_dir))
 
 
+def history_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared history, laid out for work that is costly per row."""
+    return prepare(clean(spread(load_table(spark, data_dir, HISTORY))))
+
+
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train side of the prepared history."""
     return only_side(prepared_history(spark, data_dir), TRAIN)
@@ -53,18 +59,21 @@ def save_model(spark: SparkSession, model: FraudModel) -> str:
     return path
 
 
-def restore_source(spark: SparkSession, data_dir: str, source: str, landing: str) -> str:
-    """Put the archived files of a batch source into ``<landing>/source=<source>``, and return that folder."""
-    folder = f"{landing}/source={source}"
-    restore_files(load_table(spark, data_dir, SOURCE_ARCHIVES[source]), folder)
-    return folder
+def source_lines(spark: SparkSession, data_dir: str, sources: Iterable[str] = SOURCE_ARCHIVES) -> DataFrame:
+    """The archived lines of the batch sources, each with the name of its ``source``."""
+    return combine(
+        load_table(spark, data_dir, SOURCE_ARCHIVES[source]).select(F.lit(source).alias("source"), "*")
+        for source in sources
+    )
 
 
 @contextmanager
 def source_folders(spark: SparkSession, data_dir: str) -> Iterator[list[str]]:
-    """A folder of CSV files for each batch source, for the length of a block."""
-    with temporary_folder(spark, "source-files") as landing:
-        yield [restore_source(spark, data_dir, source, landing) for source in SOURCE_ARCHIVES]
+    """Where to find the CSV files of both batch sources, for the length of a block."""
+    with temporary_folder(spark, "source-files") as folder:
+        landing = f"{folder}/landing"
+        restore_files(source_lines(spark, data_dir), landing)
+        yield [landing]
 
 
 @contextmanager
@@ -73,7 +82,12 @@ def feed_backlog(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, int]
     with temporary_folder(spark, "feed-files") as folder:
         inbox = f"{folder}/inbox"
         n_files = restore_files(load_table(spark, data_dir, FEED_ARCHIVE), inbox)
-        yield inbox, max(1, math.ceil(n_files / MAX_BACKLOG_STEPS))
+        yield inbox, backlog_step_size(n_files)
+
+
+def backlog_step_size(n_files: int) -> int:
+    """How many files each step should take when ``n_files`` are waiting."""
+    return max(1, math.ceil(n_files / MAX_BACKLOG_STEPS))
 
 
 def feed_deliveries(spark: SparkSession, data_dir: str) -> AbstractContextManager[DeliveryQueue]:

@@ -1,7 +1,6 @@
 """Jobs that play recorded traffic through the streams, and return the tables that the streams leave."""
 
 from contextlib import AbstractContextManager
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,18 @@ from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_FULL
 from tillwatch.models.features import FULL, Encoder
 from tillwatch.models.training import train_models
 from tillwatch.operators.alerts import to_alerts
-from tillwatch.plans.inputs import feed_backlog, feed_deliveries, save_model, train_rows, trained_model
+from tillwatch.plans.inputs import (
+    backlog_step_size,
+    feed_backlog,
+    feed_deliveries,
+    save_model,
+    train_rows,
+    trained_model,
+)
 from tillwatch.schema import EVENT_TIME
 from tillwatch.session import side_by_side, small_table
-from tillwatch.sources.tables import FEED, SCORE_LOG, load_table
+from tillwatch.sources.line_archive import restore_files
+from tillwatch.sources.tables import FEED, FEED_ARCHIVE, SCORE_LOG, load_table, spread
 from tillwatch.storage import fresh_path, materialize, move, partition_numbers, temporary_folder
 from tillwatch.streaming import monitors
 from tillwatch.streaming.alerts import ALERT_VIEW, alert_job, newest_alerts, register_alerts
@@ -33,7 +40,6 @@ _ALERTS_SO_FAR = f"SELECT count(*), coalesce(sum(amt), 0), max({EVENT_TIME}) FRO
 _POLL_FIELDS = {
     "poll_no": "int",
     "running": "boolean",
-    "n_files": "bigint",
     "n_alerts": "bigint",
     "alert_amt": "double",
     "newest_alert": "timestamp_ntz",
@@ -63,27 +69,24 @@ def live_alert_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model_path = save_model(spark, trained_model(spark, data_dir, FOREST_FULL))
     table = fresh_path(spark, "alerts")
+    archive = load_table(spark, data_dir, FEED_ARCHIVE)
+    instalment = even_deliveries(archive.select("file_id").distinct(), "file_id", INSTALMENTS)
     polls = []
-    with (
-        feed_backlog(spark, data_dir) as (backlog, files_per_step),
-        temporary_folder(spark, "inbox") as inbox,
-        AlertService(spark, model_path, inbox, table, files_per_step) as service,
-    ):
-
-        def poll(n_files: int) -> None:
-            polls.append((len(polls) + 1, service.is_running, n_files, *service.sql(_ALERTS_SO_FAR).first()))
-
-        file_ids = partition_numbers(spark, backlog, "file_id")
-        ends = [len(file_ids) * number // INSTALMENTS for number in range(INSTALMENTS + 1)]
-        for start, end in pairwise(ends):
-            for file_id in file_ids[start:end]:
-                move(spark, f"{backlog}/file_id={file_id}", f"{inbox}/{file_id}")
-            service.catch_up()
-            poll(end)
-
-        request_stop(spark, table)
-        service.serve_until_asked_to_stop()
-        poll(len(file_ids))
+
+    def poll(service: AlertService) -> None:
+        polls.append((len(polls) + 1, service.is_running, *service.sql(_ALERTS_SO_FAR).first()))
+
+    with temporary_folder(spark, "feed-files") as folder:
+        waiting_room, inbox = f"{folder}/waiting", f"{folder}/inbox"
+        n_files = restore_files(archive.select(instalment.alias("instalment"), "*"), waiting_room)
+        with AlertService(spark, model_path, inbox, table, backlog_step_size(n_files)) as service:
+            for number in partition_numbers(spark, waiting_room, "instalment"):
+                move(spark, f"{waiting_room}/instalment={number}", f"{inbox}/{number}")
+                service.catch_up()
+                poll(service)
+            request_stop(spark, table)
+            service.serve_until_asked_to_stop()
+            poll(service)
     return small_table(spark, polls, _POLL_FIELDS)
 
 
@@ -113,7 +116,7 @@ def stream_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     with feed_deliveries(spark, data_dir) as queue:
         scores = model.score(queue.stream).select("arrival_no", "trans_num", "is_fraud", "probability")
         streamed = queue.play(append_rows(scores, fresh_path(spark, "scores")))
-    batch = model.score(load_table(spark, data_dir, FEED))
+    batch = model.score(spread(load_table(spark, data_dir, FEED)))
     batch_scores = batch.select("arrival_no", F.col("probability").alias("batch_probability"))
     return streamed.join(batch_scores, "arrival_no", "left").withColumn("prediction", prediction())
 

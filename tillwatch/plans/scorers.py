@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.scores import is_flagged, is_rated, ratios
 from tillwatch.functions.transactions import transaction_month
-from tillwatch.operators import agreement, alerts, confusion, curves
+from tillwatch.operators import agreement, alerts, confusion, curves, losses
 from tillwatch.schema import EVENT_TIME
 from tillwatch.sources.tables import SCORE_LOG, load_table
 
 QUANTILE_PER_MILLES = (100, 500, 900, 990, 999)
 FALSE_ALERTS_PER_MILLE = (1, 5, 10, 50)
+ALERT_COSTS = (5, 25, 100)
 
 _BY_MODEL = ["model"]
 
@@ -36,6 +37,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quality(_log(spark, data_dir), _BY_MODEL).select("model", "n_fraud", "n_genuine", "roc_auc")
 
 
+def roc_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a 95% confidence interval around each scorer's ROC area, to tell a real lead from a lucky sample."""
+    return curves.roc_intervals(curves.exact_curve(_log(spark, data_dir), _BY_MODEL), _BY_MODEL)
+
+
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scorer's exact area under the precision-recall curve."""
     quality = _quality(_log(spark, data_dir), _BY_MODEL)
@@ -62,6 +68,11 @@ def alert_budget_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.operating_points(_log(spark, data_dir), _BY_MODEL, FALSE_ALERTS_PER_MILLE)
 
 
+def most_saving_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the threshold at which each scorer saves the most money, if handling an alert costs 5, 25 or 100."""
+    return losses.most_saving_thresholds(_log(spark, data_dir), _BY_MODEL, ALERT_COSTS)
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each scorer's probabilities mean what they say, in ten bands from 0 to 1."""
     return confusion.calibration(_log(spark, data_dir), _BY_MODEL)

@@ -91,6 +91,27 @@ ROC_AREAS = f"""
     FROM (SELECT DISTINCT model FROM log) LEFT JOIN {_with_mid_ranks("model")} USING (model) GROUP BY model
 """
 
+ROC_AREA_INTERVALS = f"""
+    {WITH_LOG},
+    placed AS (
+        SELECT model, label,
+               mid_rank - rank() OVER (PARTITION BY model, label ORDER BY probability)
+                   - (count(*) OVER (PARTITION BY model, label, probability) - 1) / 2 AS others_below,
+               count(*) OVER (PARTITION BY model) - count(*) OVER (PARTITION BY model, label) AS others
+        FROM {_with_mid_ranks("model")}
+    ),
+    areas AS (
+        SELECT model, count(*) FILTER (label = 1) AS n_fraud, count(*) FILTER (label = 0) AS n_genuine,
+               avg(others_below / nullif(others, 0)) FILTER (label = 1) AS roc_auc,
+               sqrt(var_samp(others_below / nullif(others, 0)) FILTER (label = 1) / n_fraud
+                    + var_samp(others_below / nullif(others, 0)) FILTER (label = 0) / n_genuine) AS standard_error
+        FROM (SELECT DISTINCT model FROM log) LEFT JOIN placed USING (model) GROUP BY model
+    )
+    SELECT *, if(standard_error IS NULL, NULL, greatest(0, roc_auc - 1.96 * standard_error)) AS low,
+           if(standard_error IS NULL, NULL, least(1, roc_auc + 1.96 * standard_error)) AS high
+    FROM areas
+"""
+
 PRECISION_RECALL_AREAS = f"""
     {_WITH_POINTS},
     strips AS (
@@ -130,6 +151,24 @@ THRESHOLDS_PER_BUDGET = f"""
     QUALIFY row_number() OVER (PARTITION BY model, per_mille ORDER BY tp DESC, threshold DESC) = 1
 """
 
+THRESHOLDS_PER_ALERT_COST = f"""
+    {WITH_LOG},
+    choices AS (
+        SELECT model, probability AS threshold, count(*) OVER above AS n_alerts,
+               coalesce(sum(try_cast(money AS decimal(18, 2))) FILTER (label = 1 AND money > 0) OVER above, 0) AS caught
+        FROM rated WINDOW above AS (PARTITION BY model ORDER BY probability DESC)
+        UNION SELECT model, NULL, 0, 0 FROM rated
+    ),
+    priced AS (
+        SELECT *, caught - alert_cost * n_alerts AS gain
+        FROM (SELECT *, unnest([5, 25, 100]) AS alert_cost FROM choices)
+    )
+    SELECT model, alert_cost, threshold, n_alerts, caught::double AS caught_amt, gain::double AS saving,
+           coalesce(arg_min(gain, threshold) FILTER (threshold > 0.5) OVER rivals, 0)::double AS default_saving
+    FROM priced WINDOW rivals AS (PARTITION BY model, alert_cost)
+    QUALIFY row_number() OVER (rivals ORDER BY gain DESC, threshold DESC NULLS FIRST) = 1
+"""
+
 CALIBRATION_BANDS = f"""
     {WITH_LOG}
     SELECT model, least(9, greatest(0, floor(probability * 10)))::int AS band, count(*) AS n_rows,

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.scores import CELLS, RATIO_DECIMALS, is_scored, prediction, ratios
-from tillwatch.functions.transactions import label
+from tillwatch.functions.transactions import TEST, TRAIN, is_fraud, label
 from tillwatch.models import diagnostics, evaluation, selection
 from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_FULL, FOREST_SMALL, Candidate
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.training import train_models
+from tillwatch.operators.losses import losses_before_first_alert
+from tillwatch.operators.preparation import only_side
 from tillwatch.plans.inputs import (
     cleaned_history,
     held_out_rows,
-    prepared_history,
+    history_to_score,
     save_model,
     train_rows,
     trained_model,
 )
-from tillwatch.sources.tables import FEED, load_table
+from tillwatch.sources.tables import FEED, load_table, spread
 from tillwatch.storage import fresh_path, write_table
 
 
@@ -37,8 +39,8 @@ def train_boosted_small(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three candidates, measure each on its own training rows and mark the best."""
-    train = train_rows(spark, data_dir)
-    return evaluation.comparison_report(train_models(train), train)
+    models = train_models(train_rows(spark, data_dir))
+    return evaluation.comparison_report(models, only_side(history_to_score(spark, data_dir), TRAIN))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,12 @@ def evaluate_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.select("model", "n_rows", "n_fraud", *CELLS, *rates, "roc_auc")
 
 
+def fraud_before_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each card defrauded in live traffic how much is lost before the full forest first notices."""
+    model = trained_model(spark, data_dir, FOREST_FULL)
+    return losses_before_first_alert(model.score_all(load_table(spark, data_dir, FEED).where(is_fraud())))
+
+
 def select_model_on_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the candidate that does best on validation rows, test it alone and save it for the stream."""
     winner, report = selection.select_on_validation(cleaned_history(spark, data_dir))
@@ -77,7 +85,8 @@ def train_weighted_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow train and test loss as the boosted model gains trees, to see how many it needs."""
     model = trained_model(spark, data_dir, BOOSTED_SMALL)
-    return diagnostics.loss_curve(model, train_rows(spark, data_dir), held_out_rows(spark, data_dir))
+    history = history_to_score(spark, data_dir)
+    return diagnostics.loss_curve(model, only_side(history, TRAIN), only_side(history, TEST))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +97,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed without its labels, from nothing but a saved boosted model, and store the scores."""
     model = FraudModel.load(save_model(spark, trained_model(spark, data_dir, BOOSTED_SMALL)))
-    scored = model.score_all(load_table(spark, data_dir, FEED).drop("is_fraud")).select(
+    scored = model.score_all(spread(load_table(spark, data_dir, FEED)).drop("is_fraud")).select(
         "arrival_no",
         "trans_num",
         is_scored().alias("scored"),
@@ -101,6 +110,6 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train_save_and_score(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
     model = trained_model(spark, data_dir, candidate)
     save_model(spark, model)
-    return model.score(prepared_history(spark, data_dir)).select(
+    return model.score(history_to_score(spark, data_dir)).select(
         "trans_num", "side", "amt", label().alias("label"), "probability", prediction().alias("prediction")
     )

@@ -43,12 +43,27 @@ EXPORT_FIELDS: Fields = {**CLEAN_FIELDS, "transaction_hour": "int", "age": "int"
 # Senders disagree about the last three fields, so readers derive them again instead of trusting them.
 FEED_FIELDS: Fields = {**CLEAN_FIELDS, "transaction_hour": "int", "transaction_minute": "int", "age": "int"}
 
+# A typed live row, with the number it got on receipt and that of the delivery which brought it.
+RECEIVED_FIELDS: Fields = {"arrival_no": "bigint", "batch_no": "int", **CLEAN_FIELDS}
+
+# One line of a raw file. Line 1 is the header.
+LINE_FIELDS: Fields = {"file_id": "bigint", "line_no": "bigint", "line": "string"}
+
 # What an analyst sees of a flagged transaction.
 ALERT_FIELDS: Fields = {
     **{name: CLEAN_FIELDS[name] for name in ("trans_num", EVENT_TIME, "first", "last", "merchant", "amt")},
     "probability": "double",
 }
 
+# An entry in a score log. A later score of the same transaction has a higher ``score_id``.
+SCORE_FIELDS: Fields = {
+    "score_id": "bigint",
+    "model": "string",
+    **ALERT_FIELDS,
+    "category": "string",
+    "is_fraud": "int",
+}
+
 # The text columns that models treat as categories.
 TEXT_FEATURES = ("merchant", "category", "gender", "city", "state", "zip", "occupation")
 

@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, on whatever cluster ``spark-submit`` names."""
@@ -42,6 +44,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.log.level": "ERROR",
             # Small tasks would each claim and clear a 64 MB page.
             "spark.buffer.pageSize": "4m",
+            # On a local disk, the default way to store a stream's progress starts several processes per file.
+            "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
             **(settings or {}),
         }
     )

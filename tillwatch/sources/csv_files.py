@@ -12,18 +12,21 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.csv_text import DIALECT, is_bad_value, parse_field, text_schema
+from tillwatch.functions.csv_text import ANY_WIDTH, DIALECT, is_bad_value, parse_field, text_schema
 from tillwatch.schema import CLEAN_FIELDS, FEED_FIELDS, SOURCE_FIELDS, Fields
 
 # The column in which streamed rows name the file that brought them.
 FILE_PATH = "file_path"
 
-_FILES = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
+_FILES = {**DIALECT, **ANY_WIDTH, "header": "true", "recursiveFileLookup": "true"}
 
 # With column pruning on, Spark overlooks a wrong number of fields unless a query selects every column.
 _DROP_MISFITS = {**_FILES, "mode": "DROPMALFORMED", "columnPruning": "false"}
 _KEEP_MISFITS = {**_FILES, "mode": "PERMISSIVE"}
 
+# By default a stream silently skips a file that is dated a week before the newest, as a late copy may be.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_source_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The well-formed lines of all files under ``paths`` as the 23 source columns. Repeats stay."""
@@ -53,7 +56,7 @@ def stream_feed_files(spark: SparkSession, folder: str, files_per_step: int | No
 def _stream_text(
     spark: SparkSession, folder: str, fields: Fields, options: dict[str, str], files_per_step: int | None
 ) -> DataFrame:
-    reader = spark.readStream.schema(text_schema(fields)).options(**options)
+    reader = spark.readStream.schema(text_schema(fields)).options(**options, **_ANY_FILE_AGE)
     if files_per_step is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_step)
     return reader.csv(folder).withColumn(FILE_PATH, F.col("_metadata.file_path"))

@@ -30,30 +30,31 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
 def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> int:
     """Write the archived files, line for line, under a new ``folder``, and return how many were written.
 
-    Each lands in a subfolder ``file_id=<id>``. A long file comes back in several parts that each repeat
-    its header, so that no task has to write a whole file however much of the archive it makes up.
+    Each column but ``line_no`` and ``line`` becomes a level of subfolders, such as ``file_id=<id>``. A long
+    file comes back in several parts that each repeat its header, so that no task has to write a whole file
+    however much of the archive it makes up.
     """
+    file_keys = [name for name in archive.columns if name not in ("line_no", "line")]
     is_header = F.col("line_no") == 1
-    part = F.floor((F.col("line_no") - 1) / lines_per_part)
-    lines = archive.select("file_id", part.alias("part"), "line_no", "line")
+    lines = archive.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
 
     # Readers take the first line that isn't blank for the header, so a lost header needs a stand-in.
-    headers = archive.where(is_header & ~is_blank(F.col("line"))).select("file_id", "line")
+    headers = archive.where(is_header & ~is_blank(F.col("line"))).select(*file_keys, "line")
     part_headers = (
-        lines.select("file_id", "part")
+        lines.select(*file_keys, "part")
         .distinct()
-        .join(headers, "file_id", "left")
+        .join(headers, file_keys, "left")
         .withColumns({"line_no": F.lit(1), "line": F.coalesce("line", F.lit("header missing"))})
     )
 
     written = Observation()
     (
         part_headers.unionByName(lines.where(~is_header))
-        .repartition("file_id", "part")
+        .repartition(*file_keys, "part")
         .observe(written, F.count_if(is_header).alias("n_files"))
-        .sortWithinPartitions("file_id", "part", is_header.desc(), "line_no")
+        .sortWithinPartitions(*file_keys, "part", is_header.desc(), "line_no")
         .drop("line_no")
-        .write.partitionBy("file_id", "part")
+        .write.partitionBy(*file_keys, "part")
         .text(folder)
     )
     return written.get["n_files"]

@@ -1,16 +1,45 @@
 """The Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.schema import LINE_FIELDS, RECEIVED_FIELDS, SCORE_FIELDS, SOURCE_FIELDS, ddl
 
 HISTORY = "card_txns"
 FEED = "txn_feed"
 SCORE_LOG = "score_log"
 
-# Line archives: raw CSV files kept as rows of (file_id, line_no, line).
+# Line archives: raw CSV files kept as one row per line.
 SOURCE_ARCHIVES = {"history": "history_csv", "recent": "recent_csv"}
 FEED_ARCHIVE = "feed_csv"
 
+TABLE_FIELDS = {
+    HISTORY: SOURCE_FIELDS,
+    FEED: RECEIVED_FIELDS,
+    SCORE_LOG: SCORE_FIELDS,
+    **dict.fromkeys([*SOURCE_ARCHIVES.values(), FEED_ARCHIVE], LINE_FIELDS),
+}
+
+# Fewer rows than this are not worth sending to a task of their own.
+MIN_ROWS_TO_SPREAD = 5_000
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, one file or a folder of them, under its declared schema."""
+    return spark.read.schema(ddl(TABLE_FIELDS[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """A stored table, dealt out to the cores if its scan would leave most of them idle.
+
+    One task reads a whole Parquet row group, so a table of only a few is read by only a few tasks. The
+    shuffle pays off ahead of work that is costly per row, such as scoring. Other tables stay as they are.
+    """
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    if len(table.inputFiles()) >= n_cores:
+        return table
+    # No column is read for this.
+    rows_per_reader = table.groupBy(F.spark_partition_id()).count()
+    n_readers, n_rows = rows_per_reader.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    n_tasks = min(n_cores, n_rows // MIN_ROWS_TO_SPREAD)
+    return table.repartition(n_tasks) if n_tasks > 2 * n_readers else table

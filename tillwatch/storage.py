@@ -13,8 +13,12 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER_SETTING = "spark.tillwatch.runFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for working data. Only a single-machine session may leave it unset."""
@@ -31,7 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other job or run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = spark.conf.get(_RUN_FOLDER_SETTING, None) or shared_folder(spark)
+    return f"{folder.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -46,6 +51,16 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def tidy_run(spark: SparkSession) -> Iterator[None]:
+    """Keep the working tables that a block makes in one new folder, and remove that when the block ends.
+
+    Results are lazy and may read those tables, so show or store them inside the block.
+    """
+    with temporary_folder(spark, "run") as folder, session_settings(spark, {_RUN_FOLDER_SETTING: folder}):
+        yield
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the Parquet table at ``path``, in place of any earlier one, and read it back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwatch.functions.transactions import TEST, TRAIN
 from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_FULL
@@ -12,7 +12,7 @@ from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.training import train_models
 from tillwatch.operators.alerts import to_alerts
 from tillwatch.operators.preparation import class_balance, clean, only_side, prepare
-from tillwatch.session import session_settings, side_by_side, small_table
+from tillwatch.session import session_settings, side_by_side, small_table, together
 from tillwatch.sources.csv_files import read_feed_files, read_source_files
 from tillwatch.sources.ordered_export import export_in_time_order
 from tillwatch.storage import temporary_folder, write_table
@@ -65,29 +65,24 @@ def run_workflow(
     * ``alerts``: what the full forest flags when those files are streamed, also known as ``fraud_alerts``;
     * ``reports/<name>``: ``class_balance``, ``model_comparison``, ``holdout``, ``newest_alerts``, ``summary``.
     """
-
-    def report(name: str, rows: DataFrame) -> DataFrame:
-        return write_table(rows, f"{output}/reports/{name}")
-
     prepared = store_training_sets(ingest(spark, sources, f"{output}/cleaned"), f"{output}/prepared")
     train, test = only_side(prepared, TRAIN), only_side(prepared, TEST)
-    sides = {row.side: row for row in report("class_balance", class_balance(prepared)).collect()}
-
-    models = train_models(train)
-    side_by_side(spark, lambda name: models[name].save(f"{output}/models/{name}"), models)
-    best = report("model_comparison", comparison_report(models, train)).where("is_best").first()
-    scored_holdout = score_holdout(models[BOOSTED_SMALL.name], test)
-    show_samples(scored_holdout)
-    holdout = report("holdout", holdout_report(scored_holdout)).first()
+    sides = {row.side: row for row in _report(output, "class_balance", class_balance(prepared)).collect()}
 
     n_files = n_files or max(REHEARSAL_STEPS, math.ceil(sides[TEST].n_rows / ROWS_PER_FILE))
     files_per_step = files_per_step or math.ceil(n_files / REHEARSAL_STEPS)
-    test_files = f"{output}/test_files"
-    export_in_time_order(test, test_files, n_files)
-    # Traffic is counted from the progress reports, so none of them may be forgotten.
-    with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": str(2 * n_files + 1)}):
-        counts = _rehearse_stream(spark, models[FOREST_FULL.name], test_files, f"{output}/alerts", files_per_step)
-    report("newest_alerts", newest_alerts(spark))
+    models, _ = together(
+        spark,
+        lambda: train_models(train),
+        lambda: export_in_time_order(test, f"{output}/test_files", n_files),
+    )
+    best, holdout, counts, _ = together(
+        spark,
+        lambda: _report(output, "model_comparison", comparison_report(models, train)).where("is_best").first(),
+        lambda: _test_model(models[BOOSTED_SMALL.name], test, output),
+        lambda: _rehearse_stream(spark, models[FOREST_FULL.name], output, n_files, files_per_step),
+        lambda: side_by_side(spark, lambda name: models[name].save(f"{output}/models/{name}"), models),
+    )
 
     summary = {
         "n_kept": sides[TRAIN].n_rows + sides[TEST].n_rows,
@@ -100,19 +95,34 @@ def run_workflow(
         "pr_auc": holdout.pr_auc,
         **counts,
     }
-    return report("summary", small_table(spark, [[summary[name] for name in _SUMMARY_FIELDS]], _SUMMARY_FIELDS))
+    row = [summary[name] for name in _SUMMARY_FIELDS]
+    return _report(output, "summary", small_table(spark, [row], _SUMMARY_FIELDS))
+
+
+def _report(output: str, name: str, rows: DataFrame) -> DataFrame:
+    return write_table(rows, f"{output}/reports/{name}")
+
+
+def _test_model(model: FraudModel, test: DataFrame, output: str) -> Row:
+    scored = score_holdout(model, test)
+    show_samples(scored)
+    return _report(output, "holdout", holdout_report(scored)).first()
 
 
 def _rehearse_stream(
-    spark: SparkSession, model: FraudModel, files: str, table: str, files_per_step: int
+    spark: SparkSession, model: FraudModel, output: str, n_files: int, files_per_step: int
 ) -> dict[str, int]:
-    """Stream ``files`` through ``model`` into ``table``, and count its alerts beside those of one batch.
+    """Stream the test files through ``model``, and count its alerts beside those of one batch.
 
-    The stream appends to a working table of this run alone, which replaces ``table`` when it is complete.
+    The stream appends to a working table of this run alone, which replaces ``alerts`` when it is complete.
     """
-    with temporary_folder(spark, "rehearsal") as working_table:
+    files = f"{output}/test_files"
+    # Traffic is counted from the progress reports, so none of them may be forgotten.
+    all_reports = {"spark.sql.streaming.numRecentProgressUpdates": str(2 * n_files + 1)}
+    with temporary_folder(spark, "rehearsal") as working_table, session_settings(spark, all_reports):
         job = alert_job(spark, model, files, working_table, files_per_step)
         traffic = recent_traffic(job.run_to_end())
-        alerts = register_alerts(write_table(job.read_output(), table))
+        alerts = register_alerts(write_table(job.read_output(), f"{output}/alerts"))
+    _report(output, "newest_alerts", newest_alerts(spark))
     batch_alerts = to_alerts(model.score(read_feed_files(spark, files)))
     return {**traffic, "n_alerts": alerts.count(), "n_batch_alerts": batch_alerts.count()}
