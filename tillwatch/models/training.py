@@ -22,6 +22,8 @@ MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 1_000_000
 # Boosting grows one tree at a time, so a row is far less work than in a forest.
 MIN_ROWS_PER_BOOSTING_TASK = 20_000
+# Picking the splits is shared among as many tasks as hold rows, and takes as long for few rows as for many.
+MIN_TASKS = 4
 
 MAX_COPIES_PER_EXAMPLE = 1000
 
@@ -134,7 +136,8 @@ class TrainingSet:
 
 def task_count(n_rows: int, n_cores: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
     """How many tasks should share ``n_rows`` examples: one per core, within the bounds on their size."""
-    return max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(n_cores, math.ceil(n_rows / min_rows)))
+    worthwhile = max(MIN_TASKS, math.ceil(n_rows / min_rows))
+    return max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(n_cores, worthwhile))
 
 
 def train_model(train: DataFrame, candidate: Candidate) -> FraudModel:
