@@ -174,7 +174,8 @@ def odd_tables() -> dict[str, list[dict[str, object]]]:
     """All six tables, made of the odd rows above."""
     source, feed = csv_line(), csv_line(CLEAN_FIELDS)
     declared = ",".join(FEED_FIELDS)
-    feed_headers = [declared, f"{declared},", f"{declared},extra", FEED_HEADER.replace("lat,long", "long,lat"), " ", None]
+    swapped = FEED_HEADER.replace("lat,long", "long,lat")
+    feed_headers = [declared, f"{declared},", f"{declared},extra", swapped, " ", None]
     feed_rows = [*odd_transactions(), *(transaction(merchant=name) for name in ("Busy", "Corner Shop", EMOJI))]
     return {
         "card_txns": odd_transactions(),
@@ -182,7 +183,8 @@ def odd_tables() -> dict[str, list[dict[str, object]]]:
         "recent_csv": archive([[source, source], ["", source], [f"{SOURCE_HEADER},", ""], [SOURCE_HEADER[2:], "x"]]),
         "feed_csv": archive([[FEED_HEADER, *odd_lines(CLEAN_FIELDS)], *([header, feed] for header in feed_headers)]),
         "txn_feed": [
-            {**row, "arrival_no": number, "batch_no": (-1, 6, 7, 10)[number % 4]} for number, row in enumerate(feed_rows)
+            {**row, "arrival_no": number, "batch_no": (-1, 6, 7, 10)[number % 4]}
+            for number, row in enumerate(feed_rows)
         ],
         "score_log": odd_scores(),
     }

@@ -12,7 +12,7 @@ from tests.samples import frame, odd_transactions, transaction
 from tests.support import assert_same_rows
 from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_SMALL
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.models.training import MAX_ROWS_PER_TASK, MIN_TASKS, task_count, train_model
+from tillwatch.models.training import MAX_ROWS_PER_TASK, MAX_TASKS, MIN_TASKS, task_count, train_model
 from tillwatch.plans.inputs import train_rows
 from tillwatch.sources.tables import FEED, load_table
 
@@ -114,3 +114,5 @@ def test_tasks_grow_with_the_data():
     assert task_count(10, n_cores=4000) == MIN_TASKS
     assert task_count(2_000_000, n_cores=8) == 8
     assert task_count(10**11, n_cores=4000) == 10**11 // MAX_ROWS_PER_TASK
+    assert task_count(9 * MAX_ROWS_PER_TASK, n_cores=8) == 16
+    assert task_count(10**13, n_cores=4000) == MAX_TASKS

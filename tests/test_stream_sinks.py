@@ -82,6 +82,16 @@ def test_running_metrics_are_current_after_each_step_without_rereading(spark, in
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+def test_a_snapshot_that_is_still_being_written_is_passed_over(inbox, table):
+    job = running_metrics(inbox.stream, str(table))
+    inbox.deliver(JANUARY)
+    job.run_to_end()
+
+    (table / "step=1" / "_temporary").mkdir(parents=True)
+
+    assert [row.n_rows for row in job.read_output().collect()] == [1]
+
+
 def test_a_late_row_rewrites_only_its_own_month(inbox, table):
     job = daily_alert_totals(inbox.stream, str(table))
     inbox.deliver(JANUARY, datetime(2024, 1, 2), MAY)

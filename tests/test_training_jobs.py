@@ -46,7 +46,8 @@ def count_examples(data_dir, model, condition):
 def test_models_score_every_vector_and_find_held_out_fraud(spark, sample_dir, pretrained, job, vectors):
     rows = job(spark, sample_dir).collect()
 
-    assert_same_rows([row[:4] for row in rows], fetch(f"SELECT trans_num, side, amt, label FROM ({vectors})", sample_dir))
+    with_vectors = fetch(f"SELECT trans_num, side, amt, label FROM ({vectors})", sample_dir)
+    assert_same_rows([row[:4] for row in rows], with_vectors)
     assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in rows)
     held_out = [row for row in rows if row.side == "test"]
     caught = [row.prediction for row in held_out if row.label == 1]
@@ -97,7 +98,8 @@ def test_only_the_validation_winner_is_tested_and_saved(spark, sample_dir, monke
     rows = sorted(training.select_model_on_validation(spark, sample_dir).collect())
 
     parts = ["number < 56", "number BETWEEN 56 AND 69", "number >= 70"]
-    assert [row[:4] for row in rows] == [(name, *(count_examples(sample_dir, name, p) for p in parts)) for name in NAMES]
+    sizes = [(name, *(count_examples(sample_dir, name, part) for part in parts)) for name in NAMES]
+    assert [row[:4] for row in rows] == sizes
     winner = max(rows, key=lambda row: row.validation_auc)
     assert all(row.is_best == (row is winner) == (row.test_auc is not None) for row in rows)
     assert all(row.fit_auc > 0.9 and row.validation_auc > 0.8 for row in rows)
@@ -168,6 +170,6 @@ def test_saved_model_scores_every_feed_row_that_it_can(spark, request, pretraine
 
     scorable = fetch(f"SELECT arrival_no, trans_num, {HAS_SMALL_VECTOR} FROM txn_feed", data_dir)
     assert_same_rows([row[:3] for row in rows], scorable)
-    direct = pretrained["boosted_small"].score_all(load_table(spark, data_dir, FEED)).select("arrival_no", "probability")
-    assert {row.arrival_no: row.probability for row in rows} == dict(direct.collect())
+    direct = pretrained["boosted_small"].score_all(load_table(spark, data_dir, FEED)).collect()
+    assert {row.arrival_no: row.probability for row in rows} == {row.arrival_no: row.probability for row in direct}
     assert all(row.prediction == (row.probability > 0.5 if row.scored else None) for row in rows)

@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.scores import prediction
+from tillwatch.functions.scores import ALERT_THRESHOLD, prediction
 from tillwatch.functions.transactions import TEST, TRAIN
 from tillwatch.models.candidates import BOOSTED_SMALL, CANDIDATES
 from tillwatch.models.evaluation import holdout_report, score_holdout, show_samples
@@ -16,7 +16,7 @@ from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.selection import select_on_validation
 from tillwatch.models.training import train_model
 from tillwatch.operators.line_audit import malformed_lines, reconcile_files
-from tillwatch.operators.preparation import only_side, prepare, split_by_number
+from tillwatch.operators.preparation import class_balance, only_side, prepare, split_by_number
 from tillwatch.plans import features, files, live, scorers, training
 from tillwatch.schema import ALERT_FIELDS, ddl
 from tillwatch.session import build_session
@@ -26,7 +26,7 @@ from tillwatch.sources.tables import spread
 from tillwatch.storage import tidy_run, write_table
 from tillwatch.streaming.alerts import newest_alerts, register_alerts
 from tillwatch.streaming.service import AlertService, request_stop
-from tillwatch.workflow import ingest, run_workflow
+from tillwatch.workflow import ingest, run_workflow, store_training_sets
 
 _CANDIDATES = {candidate.name: candidate for candidate in CANDIDATES}
 
@@ -68,6 +68,11 @@ def _audit(spark: SparkSession, arguments: Namespace) -> None:
         write_table(reconcile_files(archive), f"{arguments.output}/files").show(truncate=False)
 
 
+def _prepare(spark: SparkSession, arguments: Namespace) -> None:
+    """Store the train and test sides of a cleaned table, and show their shares of fraud."""
+    class_balance(store_training_sets(spark.read.parquet(arguments.table), arguments.output)).show()
+
+
 def _train(spark: SparkSession, arguments: Namespace) -> None:
     """Train one candidate on the train side of a cleaned table, save it and measure it on the test side."""
     split = split_by_number(spark.read.parquet(arguments.table))
@@ -105,7 +110,13 @@ def _export(spark: SparkSession, arguments: Namespace) -> None:
 def _serve(spark: SparkSession, arguments: Namespace) -> None:
     """Raise alerts from the feed files that arrive in a folder, until asked to stop."""
     service = AlertService(
-        spark, arguments.model, arguments.inbox, arguments.table, arguments.files_per_step, arguments.interval
+        spark,
+        arguments.model,
+        arguments.inbox,
+        arguments.table,
+        files_per_step=arguments.files_per_step,
+        interval=arguments.interval,
+        threshold=arguments.threshold,
     )
     service.serve_until_asked_to_stop()
 
@@ -153,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--files-per-step", type=int, help="files in each step of the stream (default: by size)")
     add("ingest", _ingest, "--sources", "--output")
     add("audit", _audit, "--source", "--output")
+    add("prepare", _prepare, "--table", "--output")
     train = add("train", _train, "--table", "--model")
     train.add_argument("--candidate", choices=_CANDIDATES, default=BOOSTED_SMALL.name)
     train.add_argument("--balanced", action="store_true", help="weight rows to offset the rarity of fraud")
@@ -164,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     serve = add("serve", _serve, "--model", "--inbox", "--table")
     serve.add_argument("--files-per-step", type=int, default=1, help="default: %(default)s")
     serve.add_argument("--interval", default="5 seconds", help="time between looks for files (default: %(default)s)")
+    serve.add_argument("--threshold", type=float, default=ALERT_THRESHOLD, help="alert above it (default: %(default)s)")
     add("stop", _stop, "--table")
     add("alerts", _alerts, "--table")
     job = add("job", _job, "--data")

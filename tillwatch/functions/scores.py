@@ -40,9 +40,9 @@ def is_scored() -> Column:
     return is_finite("probability")
 
 
-def is_flagged() -> Column:
+def is_flagged(threshold: float = ALERT_THRESHOLD) -> Column:
     """The alert rule: a probability strictly above the threshold."""
-    return is_scored() & (F.col("probability") > ALERT_THRESHOLD)
+    return is_scored() & (F.col("probability") > threshold)
 
 
 def is_rated() -> Column:

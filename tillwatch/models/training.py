@@ -24,6 +24,8 @@ MAX_ROWS_PER_TASK = 1_000_000
 MIN_ROWS_PER_BOOSTING_TASK = 20_000
 # Picking the splits is shared among as many tasks as hold rows, and takes as long for few rows as for many.
 MIN_TASKS = 4
+# Each level also shuffles from every task to every task, so beyond this number it is the tasks that grow.
+MAX_TASKS = 100_000
 
 MAX_COPIES_PER_EXAMPLE = 1000
 
@@ -135,9 +137,10 @@ class TrainingSet:
 
 
 def task_count(n_rows: int, n_cores: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
-    """How many tasks should share ``n_rows`` examples: one per core, within the bounds on their size."""
-    worthwhile = max(MIN_TASKS, math.ceil(n_rows / min_rows))
-    return max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(n_cores, worthwhile))
+    """How many tasks should share ``n_rows`` examples: the same number for every core, if the rows are enough."""
+    if n_rows <= n_cores * min_rows:
+        return min(n_cores, max(MIN_TASKS, math.ceil(n_rows / min_rows)))
+    return min(MAX_TASKS, n_cores * math.ceil(n_rows / (n_cores * MAX_ROWS_PER_TASK)))
 
 
 def train_model(train: DataFrame, candidate: Candidate) -> FraudModel:

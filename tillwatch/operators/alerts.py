@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.scores import is_flagged, is_scored, prediction, total_amount
+from tillwatch.functions.scores import ALERT_THRESHOLD, is_flagged, is_scored, prediction, total_amount
 from tillwatch.functions.transactions import is_fraud, label
 from tillwatch.operators.ordering import top_per_group
 from tillwatch.operators.reshape import combine
@@ -16,9 +16,9 @@ SAMPLE_SIZE = 10
 PAGE_SIZE = 20
 
 
-def to_alerts(scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def to_alerts(scores: DataFrame, keep: Sequence[str] = (), threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """The flagged rows of a table or stream, with the columns in ``keep`` before the alert's own."""
-    return scores.where(is_flagged()).select(*keep, *ALERT_FIELDS)
+    return scores.where(is_flagged(threshold)).select(*keep, *ALERT_FIELDS)
 
 
 def for_inspection(scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -20,12 +20,12 @@ CELL_COUNTS = ", ".join(f"count(*) FILTER (cell = '{cell}') AS {cell}" for cell
 _WITH_POINTS = f"""
     {WITH_LOG},
     counted AS (
-        SELECT DISTINCT model, probability AS threshold,
-               count(*) FILTER (label = 1) OVER above AS tp,
-               count(*) FILTER (label = 0) OVER above AS fp,
-               count(*) FILTER (label = 1) OVER (PARTITION BY model) AS frauds,
-               count(*) FILTER (label = 0) OVER (PARTITION BY model) AS genuine
-        FROM rated WINDOW above AS (PARTITION BY model ORDER BY probability DESC)
+        SELECT model, probability AS threshold,
+               (sum(sum(label)) OVER above)::bigint AS tp,
+               (sum(sum(1 - label)) OVER above)::bigint AS fp,
+               (sum(sum(label)) OVER (PARTITION BY model))::bigint AS frauds,
+               (sum(sum(1 - label)) OVER (PARTITION BY model))::bigint AS genuine
+        FROM rated GROUP BY model, probability WINDOW above AS (PARTITION BY model ORDER BY probability DESC)
     ),
     points AS (
         SELECT *, frauds - tp AS fn, tp / (tp + fp) AS "precision", tp / nullif(frauds, 0) AS recall,

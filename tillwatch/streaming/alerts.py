@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.scores import ALERT_THRESHOLD
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.operators.alerts import PAGE_SIZE, to_alerts
 from tillwatch.schema import ALERT_FIELDS, EVENT_TIME
@@ -26,15 +27,20 @@ _NEWEST_ALERTS = f"""
 
 
 def alert_job(
-    spark: SparkSession, model: FraudModel, inbox: str, table: str, files_per_step: int | None = 1
+    spark: SparkSession,
+    model: FraudModel,
+    inbox: str,
+    table: str,
+    files_per_step: int | None = 1,
+    threshold: float = ALERT_THRESHOLD,
 ) -> StreamJob:
     """The job that scores the feed files arriving in ``inbox`` and appends their alerts to ``table``.
 
-    It keeps no state and never shuffles. Rows without a vector raise no alert.
+    It keeps no state and never shuffles. A row alerts if it has a vector and scores above ``threshold``.
     """
     scored = model.score_all(stream_feed_files(spark, inbox, files_per_step)).select(*ALERT_FIELDS)
     counts = [F.count("*").alias("n_streamed"), F.count("probability").alias("n_scored")]
-    return append_rows(to_alerts(scored.observe(TRAFFIC_METRICS, *counts)), table)
+    return append_rows(to_alerts(scored.observe(TRAFFIC_METRICS, *counts), threshold=threshold), table)
 
 
 def recent_traffic(query: StreamingQuery) -> dict[str, int]:

@@ -10,7 +10,7 @@ from tillwatch.functions.transactions import is_labelled, transaction_date, tran
 from tillwatch.models.features import FULL
 from tillwatch.schema import EVENT_TIME
 from tillwatch.streaming.job import StreamJob
-from tillwatch.streaming.sinks import add_to_totals, record_steps
+from tillwatch.streaming.sinks import add_to_totals, keep_snapshots, record_steps
 
 # Every state partition costs a commit in every step, and running metrics hold one row per scorer.
 METRIC_STATE_PARTITIONS = 2
@@ -44,19 +44,12 @@ def delivery_monitor(feed: DataFrame, known_merchants: DataFrame, table: str) ->
 def running_metrics(scores: DataFrame, table: str) -> StreamJob:
     """Keep each model's alerts, confusion matrix, precision and recall over all scores so far.
 
-    The counts live in Spark's state store. Every step stores a snapshot, and the output is the latest one.
+    The counts live in Spark's state store, and each step's rows are summed up before they are shuffled there.
     """
     counts = [F.count("*").alias("n_rows"), F.count_if(is_flagged()).alias("n_alerts"), *cell_counts()]
     totals = scores.groupBy("model").agg(*counts).select("*", *ratios("precision", "recall"))
-    # As a single file, a snapshot appears to readers all at once.
-    job = record_steps(totals, table, lambda snapshot: snapshot.repartition(1), output_mode="complete")
-
-    def latest_snapshot() -> DataFrame:
-        snapshots = job.read_output()
-        return snapshots.where(F.col("step") == snapshots.agg(F.max("step")).scalar()).drop("step")
-
     settings = {"spark.sql.shuffle.partitions": str(METRIC_STATE_PARTITIONS)}
-    return replace(job, read_output=latest_snapshot, settings=settings)
+    return replace(keep_snapshots(totals, table), settings=settings)
 
 
 def daily_alert_totals(scores: DataFrame, table: str) -> StreamJob:

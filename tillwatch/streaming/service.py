@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.scores import ALERT_THRESHOLD
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.storage import list_names, make_folder, make_marker
 from tillwatch.streaming.alerts import alert_job, register_alerts
@@ -29,6 +30,7 @@ class AlertService:
         table: str,
         files_per_step: int | None = 1,
         interval: str = "0 seconds",
+        threshold: float = ALERT_THRESHOLD,
     ) -> None:
         self._spark = spark
         self._requests = f"{table}/{_STOP_REQUESTS}"
@@ -36,7 +38,7 @@ class AlertService:
         self._earlier_requests = set(list_names(spark, self._requests))
 
         make_folder(spark, inbox)
-        self._job = alert_job(spark, FraudModel.load(model_path), inbox, table, files_per_step)
+        self._job = alert_job(spark, FraudModel.load(model_path), inbox, table, files_per_step, threshold)
         self._query = self._job.start(interval)
 
     def __enter__(self) -> "AlertService":

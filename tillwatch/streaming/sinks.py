@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillwatch.storage import exists, make_marker, write_table
+from tillwatch.storage import exists, make_marker, partition_numbers, write_table
 from tillwatch.streaming.job import StreamJob
 
 Summary = Callable[[DataFrame], DataFrame]
@@ -23,19 +23,29 @@ def append_rows(stream: DataFrame, table: str) -> StreamJob:
     return StreamJob(stream.sparkSession, writer, _reader(stream.sparkSession, table, stream.schema))
 
 
-def record_steps(
-    stream: DataFrame, table: str, summarize: Summary = lambda rows: rows, output_mode: str = "append"
-) -> StreamJob:
+def record_steps(stream: DataFrame, table: str, summarize: Summary) -> StreamJob:
     """Store a small summary of each step in a partition ``step=<n>``, which a repeat of the step replaces."""
-
-    def record(rows: DataFrame, step: int) -> None:
-        summarize(rows).write.mode("overwrite").parquet(f"{table}/step={step}")
-
     schema = summarize(stream).withColumn("step", F.lit(0).cast("bigint")).schema
-    writer = _writer(stream, table).outputMode(output_mode).foreachBatch(record)
+    writer = _step_writer(stream, table, summarize)
     return StreamJob(stream.sparkSession, writer, _reader(stream.sparkSession, table, schema))
 
 
+def keep_snapshots(totals: DataFrame, table: str) -> StreamJob:
+    """Store a streaming aggregate of few rows whole after every step. The output is the newest snapshot."""
+    spark = totals.sparkSession
+
+    def newest() -> DataFrame:
+        for step in reversed(partition_numbers(spark, table, "step")):
+            snapshot = spark.read.schema(totals.schema).parquet(f"{table}/step={step}")
+            if snapshot.inputFiles():
+                return snapshot
+        return spark.createDataFrame([], totals.schema)
+
+    # As a single file, a snapshot appears to readers all at once.
+    writer = _step_writer(totals, table, lambda snapshot: snapshot.repartition(1)).outputMode("complete")
+    return StreamJob(spark, writer, newest)
+
+
 def add_to_totals(
     stream: DataFrame, table: str, summarize: Summary, keys: Sequence[str], partition: str
 ) -> StreamJob:
@@ -73,5 +83,12 @@ def _writer(stream: DataFrame, table: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{table}/_progress")
 
 
+def _step_writer(stream: DataFrame, table: str, summarize: Summary) -> DataStreamWriter:
+    def record(rows: DataFrame, step: int) -> None:
+        summarize(rows).write.mode("overwrite").parquet(f"{table}/step={step}")
+
+    return _writer(stream, table).foreachBatch(record)
+
+
 def _reader(spark: SparkSession, table: str, schema: StructType) -> Callable[[], DataFrame]:
     return lambda: spark.read.schema(schema).parquet(table)
