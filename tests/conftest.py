@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.samples import odd_tables, write_tables
+from tillwatch import workflow
+from tillwatch.models.candidates import CANDIDATES
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.training import train_models
 from tillwatch.plans import inputs, live, training
@@ -47,12 +49,12 @@ def models(spark: SparkSession, sample_dir: str) -> dict[str, FraudModel]:
 def pretrained(models: dict[str, FraudModel], monkeypatch: pytest.MonkeyPatch) -> dict[str, FraudModel]:
     """Hand jobs the shared ``models`` in place of training their own, which would take most of a test's time."""
 
-    def several(_train, candidates=None):
-        return models if candidates is None else {candidate.name: models[candidate.name] for candidate in candidates}
+    def use_each(_train, then, candidates=CANDIDATES):
+        return {candidate.name: then(candidate.name, models[candidate.name]) for candidate in candidates}
 
     monkeypatch.setattr(inputs, "train_model", lambda _train, candidate: models[candidate.name])
-    monkeypatch.setattr(training, "train_models", several)
-    monkeypatch.setattr(live, "train_models", several)
+    for module in (training, live, workflow):
+        monkeypatch.setattr(module, "train_each", use_each)
     return models
 
 

@@ -41,8 +41,7 @@ def test_summary_accounts_for_every_row(spark, sample_dir):
     assert summary.best_model in ("forest_full", "forest_small", "boosted_small") and summary.roc_auc > 0.7
 
 
-def test_a_rerun_with_other_file_counts_doubles_nothing(spark, sample_dir, models, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr("tillwatch.workflow.train_models", lambda _train: models)
+def test_a_rerun_with_other_file_counts_doubles_nothing(spark, sample_dir, pretrained, tmp_path, capsys):
     tables = ["cleaned", "prepared", "alerts", "reports/newest_alerts", "reports/model_comparison", "reports/summary"]
 
     def stored():
@@ -57,7 +56,7 @@ def test_a_rerun_with_other_file_counts_doubles_nothing(spark, sample_dir, model
         assert before
         assert_same_rows(again, before)
     assert len(list((tmp_path / "test_files").glob("*.csv"))) == 2
-    assert {path.name for path in (tmp_path / "models").iterdir()} == set(models)
+    assert {path.name for path in (tmp_path / "models").iterdir()} == set(pretrained)
 
     capsys.readouterr()
     main(["alerts", "--table", str(tmp_path / "alerts")])
@@ -90,6 +89,15 @@ def test_export_command_writes_the_test_side(spark, source, tmp_path):
     assert len(list((tmp_path / "files").glob("*.csv"))) == 3
 
 
+def test_no_command_replaces_a_folder_that_holds_its_input(spark, source, tmp_path):
+    with pytest.raises(SystemExit, match="would be replaced"):
+        main(["ingest", "--sources", source, "--output", f"file://{tmp_path}/other/.."])
+
+    main(["ingest", "--sources", source, "--output", source[:-1]])
+
+    assert spark.read.parquet(source[:-1]).count() == 100
+
+
 def test_audit_command_locates_malformed_lines(spark, source, tmp_path):
     main(["audit", "--source", source, "--output", str(tmp_path / "audit")])
 

@@ -23,18 +23,22 @@ from tillwatch.session import build_session
 from tillwatch.sources.line_archive import archive_files
 from tillwatch.sources.ordered_export import EXPORT_FILES, export_in_time_order
 from tillwatch.sources.tables import spread
-from tillwatch.storage import tidy_run, write_table
+from tillwatch.storage import lies_within, tidy_run, write_table
 from tillwatch.streaming.alerts import newest_alerts, register_alerts
 from tillwatch.streaming.service import AlertService, request_stop
 from tillwatch.workflow import ingest, run_workflow, store_training_sets
 
+Command = Callable[[SparkSession, Namespace], None]
+
 _CANDIDATES = {candidate.name: candidate for candidate in CANDIDATES}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     arguments = _parser().parse_args(argv)
-    arguments.command(build_session(), arguments)
+    spark = build_session()
+    _protect_inputs(spark, arguments)
+    arguments.command(spark, arguments)
 
 
 def named_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -133,7 +137,7 @@ def _alerts(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _job(spark: SparkSession, arguments: Namespace) -> None:
-    """Run a ready-made job on a data folder, and show or store its result."""
+    """Run a ready-made job on a data folder, and show its first rows or, given an output, store them all."""
     result = named_jobs()[arguments.name](spark, arguments.data)
     if arguments.output:
         write_table(result, arguments.output)
@@ -148,38 +152,48 @@ def _show_quality(model: FraudModel, rows: DataFrame) -> None:
         holdout_report(scored).show(vertical=True)
 
 
+def _protect_inputs(spark: SparkSession, arguments: Namespace) -> None:
+    """Exit if replacing the command's output would destroy something that it reads."""
+    output = vars(arguments).get(arguments.replaces)
+    for option in arguments.reads if output else ():
+        for path in arguments.sources if option == "sources" else [vars(arguments)[option]]:
+            if lies_within(spark, path, output):
+                raise SystemExit(f"--{arguments.replaces} {output} would be replaced, but holds --{option} {path}.")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable[[SparkSession, Namespace], None], *paths: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command)
-        for path in paths:
-            options.add_argument(path, required=True, metavar="PATH", nargs="+" if path == "--sources" else None)
+    def add(command: Command, *reads: str, replaces: str | None = None) -> argparse.ArgumentParser:
+        options = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command, reads=reads, replaces=replaces)
+        for name in reads:
+            options.add_argument(f"--{name}", required=True, metavar="PATH", nargs="+" if name == "sources" else None)
+        if replaces:
+            options.add_argument(f"--{replaces}", required=command is not _job, metavar="PATH", help="will be replaced")
         return options
 
-    run = add("run", _run, "--sources", "--output")
+    run = add(_run, "sources", replaces="output")
     run.add_argument("--files", type=int, help="number of exported test files (default: by size)")
     run.add_argument("--files-per-step", type=int, help="files in each step of the stream (default: by size)")
-    add("ingest", _ingest, "--sources", "--output")
-    add("audit", _audit, "--source", "--output")
-    add("prepare", _prepare, "--table", "--output")
-    train = add("train", _train, "--table", "--model")
+    add(_ingest, "sources", replaces="output")
+    add(_audit, "source", replaces="output")
+    add(_prepare, "table", replaces="output")
+    train = add(_train, "table", replaces="model")
     train.add_argument("--candidate", choices=_CANDIDATES, default=BOOSTED_SMALL.name)
     train.add_argument("--balanced", action="store_true", help="weight rows to offset the rarity of fraud")
-    add("select", _select, "--table", "--model")
-    add("evaluate", _evaluate, "--model", "--table")
-    add("score", _score, "--model", "--table", "--output")
-    export = add("export", _export, "--table", "--output")
+    add(_select, "table", replaces="model")
+    add(_evaluate, "model", "table")
+    add(_score, "model", "table", replaces="output")
+    export = add(_export, "table", replaces="output")
     export.add_argument("--files", type=int, default=EXPORT_FILES, help="at most this many (default: %(default)s)")
-    serve = add("serve", _serve, "--model", "--inbox", "--table")
+    serve = add(_serve, "model", "inbox", "table")
     serve.add_argument("--files-per-step", type=int, default=1, help="default: %(default)s")
     serve.add_argument("--interval", default="5 seconds", help="time between looks for files (default: %(default)s)")
     serve.add_argument("--threshold", type=float, default=ALERT_THRESHOLD, help="alert above it (default: %(default)s)")
-    add("stop", _stop, "--table")
-    add("alerts", _alerts, "--table")
-    job = add("job", _job, "--data")
+    add(_stop, "table")
+    add(_alerts, "table")
+    job = add(_job, "data", replaces="output")
     job.add_argument("name", choices=named_jobs(), metavar="NAME", help="one of: %(choices)s")
-    job.add_argument("--output", metavar="PATH", help="store the result here instead of showing its first rows")
     return parser

@@ -2,44 +2,39 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.scores import AREA_DECIMALS, CELLS, RATIO_DECIMALS, RATIOS, is_flagged, ratios
 from tillwatch.functions.transactions import is_labelled
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.operators.alerts import SAMPLE_SIZE, for_inspection
-from tillwatch.operators.curves import curve_quality, exact_curve, exact_curves
+from tillwatch.operators.curves import curve_quality, exact_curve
 from tillwatch.schema import Fields
 from tillwatch.session import small_table
 from tillwatch.storage import materialize
 
-# A model, and the rows to try it on.
-Trial = tuple[FraudModel, DataFrame]
+_QUALITY_FIELDS = {**dict.fromkeys(["n_rows", "n_fraud", *CELLS], "bigint"), "roc_auc": "double", "pr_auc": "double"}
 
 
-def measure_trials(trials: Mapping[tuple, Trial], keys: Fields) -> DataFrame:
-    """The ``curve_quality`` of each trial on its labelled rows that have a vector, all in one job.
+def measure(model: FraudModel, rows: DataFrame) -> Row:
+    """The model's confusion matrix and curve areas on the labelled ``rows`` that have a vector."""
+    return _quality(model.score(rows.where(is_labelled()))).select(*_QUALITY_FIELDS).first()
 
-    ``trials`` is keyed by values of the ``keys`` columns. A trial without such rows is reported with zeros.
-    """
-    scores = [
-        model.score(rows.where(is_labelled())).withColumns(dict(zip(keys, map(F.lit, key))))
-        for key, (model, rows) in trials.items()
-    ]
-    measured = curve_quality(exact_curves(scores, list(keys)), list(keys))
-    every_trial = small_table(measured.sparkSession, list(trials), keys)
-    return every_trial.join(measured, list(keys), "left").fillna(0, ["n_rows", "n_fraud", "n_genuine", *CELLS])
 
+def quality_table(spark: SparkSession, measured: Mapping[tuple, Row], keys: Fields) -> DataFrame:
+    """Results of ``measure`` as a table. They are keyed by values of the ``keys`` columns."""
+    return small_table(spark, [(*key, *quality) for key, quality in measured.items()], {**keys, **_QUALITY_FIELDS})
 
-def measure_models(models: Mapping[str, FraudModel], rows: DataFrame) -> DataFrame:
-    """The ``curve_quality`` of each named model on the same rows."""
-    return measure_trials({(name,): (model, rows) for name, model in models.items()}, {"model": "string"})
 
+def quality_by_model(spark: SparkSession, measured: Mapping[str, Row]) -> DataFrame:
+    """The ``quality_table`` of named models."""
+    return quality_table(spark, {(name,): quality for name, quality in measured.items()}, {"model": "string"})
 
-def comparison_report(models: Mapping[str, FraudModel], rows: DataFrame) -> DataFrame:
+
+def comparison_report(spark: SparkSession, measured: Mapping[str, Row]) -> DataFrame:
     """One row of rounded figures per model. The best has the highest ROC area, then the first name."""
-    report = measure_models(models, rows).select("model", *_report_columns("roc_auc"))
+    report = quality_by_model(spark, measured).select("model", *_report_columns("roc_auc"))
     return report.withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("roc_auc"), "model")) == 1)
 
 
@@ -51,7 +46,7 @@ def score_holdout(model: FraudModel, test: DataFrame) -> DataFrame:
 
 def holdout_report(scored: DataFrame) -> DataFrame:
     """One row of rounded figures, with both curve areas."""
-    return curve_quality(exact_curve(scored, keys=[]), keys=[]).select(*_report_columns("roc_auc", "pr_auc"))
+    return _quality(scored).select(*_report_columns("roc_auc", "pr_auc"))
 
 
 def show_samples(scored: DataFrame, size: int = SAMPLE_SIZE) -> None:
@@ -60,6 +55,10 @@ def show_samples(scored: DataFrame, size: int = SAMPLE_SIZE) -> None:
         for_inspection(rows).orderBy(F.asc_nulls_last("trans_num")).limit(size).show(size, truncate=False)
 
 
+def _quality(scored: DataFrame) -> DataFrame:
+    return curve_quality(exact_curve(scored, keys=[]), keys=[])
+
+
 def _report_columns(*areas: str) -> list[Column | str]:
     rounded_areas = [F.bround(area, AREA_DECIMALS).alias(area) for area in areas]
     return ["n_rows", "n_fraud", *CELLS, *rounded_areas, *ratios(*RATIOS, decimals=RATIO_DECIMALS)]

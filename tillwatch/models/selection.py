@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.scores import CELLS
 from tillwatch.functions.transactions import TRAIN_PERCENT, is_labelled, split_number
 from tillwatch.models.candidates import CANDIDATES, Candidate
-from tillwatch.models.evaluation import measure_models, measure_trials
+from tillwatch.models.evaluation import measure, quality_table
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.models.training import TrainingSet, take_census, train_models
-from tillwatch.session import side_by_side, small_table
+from tillwatch.models.training import TrainingSet, take_census, train_each
+from tillwatch.session import side_by_side, small_table, together
 
 # Split numbers below this are for fitting; the remaining fifth of the train side is for validation.
 FIT_PERCENT = 56
@@ -37,39 +37,38 @@ def select_on_validation(
 
     Only the winner is scored on the test side, so that its test area is free of the choice.
     """
-    number = split_number()
+    spark, number = cleaned.sparkSession, split_number()
     fit = cleaned.where(number < FIT_PERCENT)
     validation = cleaned.where(number.between(FIT_PERCENT, TRAIN_PERCENT - 1))
     test = cleaned.where(number >= TRAIN_PERCENT)
 
-    models = train_models(fit, candidates)
-    trials = {
-        (name, part): (model, rows)
-        for name, model in models.items()
-        for part, rows in {"fit": fit, "validation": validation}.items()
-    }
-    measured = measure_trials(trials, {"model": "string", "part": "string"})
-    quality = {(row.model, row.part): row for row in measured.collect()}
-    areas = {name: quality[name, "validation"].roc_auc for name in models}
+    on_fit, on_validation = {}, {}
+
+    def assess(name: str, model: FraudModel) -> FraudModel:
+        on_fit[name], on_validation[name] = side_by_side(spark, lambda rows: measure(model, rows), [fit, validation])
+        return model
+
+    models = train_each(fit, assess, candidates)
+    areas = {name: on_validation[name].roc_auc for name in models}
     winner = min(models, key=lambda name: (areas[name] is None, -(areas[name] or 0), name))
 
-    test_auc = measure_models({winner: models[winner]}, test).first().roc_auc
     scorable = [F.count_if(candidate.features.is_scorable()).alias(candidate.name) for candidate in candidates]
-    n_test = test.where(is_labelled()).agg(*scorable).first()
+    test_sizes = test.where(is_labelled()).agg(*scorable)
+    n_test, on_test = together(spark, test_sizes.first, lambda: measure(models[winner], test))
     report = [
         (
             name,
-            quality[name, "fit"].n_rows,
-            quality[name, "validation"].n_rows,
+            on_fit[name].n_rows,
+            on_validation[name].n_rows,
             n_test[name],
-            quality[name, "fit"].roc_auc,
+            on_fit[name].roc_auc,
             areas[name],
             name == winner,
-            test_auc if name == winner else None,
+            on_test.roc_auc if name == winner else None,
         )
         for name in models
     ]
-    return models[winner], small_table(cleaned.sparkSession, report, _SELECTION_FIELDS)
+    return models[winner], small_table(spark, report, _SELECTION_FIELDS)
 
 
 def cross_validate(
@@ -83,19 +82,16 @@ def cross_validate(
     Folds follow the split number, so copies of a transaction never straddle them. Lower ``folds_at_once``
     if the cluster cannot cache the training sets of all folds together.
     """
-    fold_number = split_number() % n_folds
+    spark, fold_number = train.sparkSession, split_number() % n_folds
 
-    def train_without(fold: int) -> dict[str, FraudModel]:
-        return train_models(train.where(fold_number != fold), candidates)
+    def hold_out(fold: int) -> dict[str, Row]:
+        held = train.where(fold_number == fold)
+        return train_each(train.where(fold_number != fold), lambda _, model: measure(model, held), candidates)
 
-    trained = side_by_side(train.sparkSession, train_without, range(n_folds), folds_at_once)
-    trials = {
-        (name, fold): (model, train.where(fold_number == fold))
-        for fold, models in enumerate(trained)
-        for name, model in models.items()
-    }
+    by_fold = side_by_side(spark, hold_out, range(n_folds), folds_at_once)
+    measured = {(name, fold): by_fold[fold][name] for fold in range(n_folds) for name in by_fold[fold]}
     folds = Window.partitionBy("model")
-    return measure_trials(trials, {"model": "string", "fold": "int"}).select(
+    return quality_table(spark, measured, {"model": "string", "fold": "int"}).select(
         "model",
         "fold",
         (F.sum("n_rows").over(folds) - F.col("n_rows")).alias("n_fit"),
@@ -111,10 +107,9 @@ def compare_weighting(train: DataFrame, test: DataFrame, candidate: Candidate) -
     spark = train.sparkSession
     variants = {"plain": replace(candidate, balanced=False), "weighted": replace(candidate, balanced=True)}
     (census,) = take_census(train, [candidate.features])
-    models = side_by_side(spark, TrainingSet.build(train, census).fit, variants.values())
-    trials = {
-        (name, *census.class_weights(variant)): (model, test)
-        for (name, variant), model in zip(variants.items(), models)
-    }
+    training_set = TrainingSet.build(train, census)
+    qualities = side_by_side(spark, lambda variant: measure(training_set.fit(variant), test), variants.values())
+    labels = [(name, *census.class_weights(variant)) for name, variant in variants.items()]
     keys = {"variant": "string", "fraud_weight": "double", "genuine_weight": "double"}
-    return measure_trials(trials, keys).select(*keys, "n_rows", "n_fraud", *CELLS, "roc_auc")
+    report = quality_table(spark, dict(zip(labels, qualities)), keys)
+    return report.select(*keys, "n_rows", "n_fraud", *CELLS, "roc_auc")

@@ -1,7 +1,7 @@
 """Training candidate models on cleaned transactions."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from tillwatch.models.features import MAX_BINS, MAX_INDEXED_VALUES, Encoder, Fea
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.operators.categories import Frequencies, leading_values
 from tillwatch.operators.ordering import bundle_copies
-from tillwatch.session import side_by_side
+from tillwatch.session import Result, side_by_side
 from tillwatch.storage import checkpoint
 
 # For each level of a tree, every task ships statistics of a fixed size, up to tens of megabytes for a
@@ -150,21 +150,30 @@ def train_model(train: DataFrame, candidate: Candidate) -> FraudModel:
 
 
 def train_models(train: DataFrame, candidates: Sequence[Candidate] = CANDIDATES) -> dict[str, FraudModel]:
-    """Fit several candidates, by name.
+    """Fit several candidates, by name."""
+    return train_each(train, lambda _, model: model, candidates)
 
-    Candidates with the same features share one training set. They learn side by side, because a single
-    learner leaves the cluster idle each time it picks the splits of a level.
+
+def train_each(
+    train: DataFrame, then: Callable[[str, FraudModel], Result], candidates: Sequence[Candidate] = CANDIDATES
+) -> dict[str, Result]:
+    """Fit several candidates, and return by name what ``then`` makes of each name and model.
+
+    Candidates with the same features share one training set. A learner leaves the cluster idle each time it
+    picks the splits of a level, so they learn side by side, and each model is used as soon as it is ready.
     """
     spark = train.sparkSession
+    results = dict.fromkeys(candidate.name for candidate in candidates)
 
-    def fit_all(census: Census) -> dict[str, FraudModel]:
-        sharing = [candidate for candidate in candidates if candidate.features == census.features]
-        models = side_by_side(spark, TrainingSet.build(train, census).fit, sharing)
-        return {candidate.name: model for candidate, model in zip(sharing, models)}
+    def fit_all(census: Census) -> None:
+        training_set = TrainingSet.build(train, census)
+        sharing = {candidate.name: candidate for candidate in candidates if candidate.features == census.features}
+        outcomes = side_by_side(spark, lambda name: then(name, training_set.fit(sharing[name])), sharing)
+        results.update(zip(sharing, outcomes))
 
-    censuses = take_census(train, list(dict.fromkeys(candidate.features for candidate in candidates)))
-    models = {name: model for group in side_by_side(spark, fit_all, censuses) for name, model in group.items()}
-    return {candidate.name: models[candidate.name] for candidate in candidates}
+    feature_sets = list(dict.fromkeys(candidate.features for candidate in candidates))
+    side_by_side(spark, fit_all, take_census(train, feature_sets))
+    return results
 
 
 def _without_value_names(metadata: dict) -> dict:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.scores import prediction
 from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_FULL
 from tillwatch.models.features import FULL, Encoder
-from tillwatch.models.training import train_models
+from tillwatch.models.training import train_each
 from tillwatch.operators.alerts import to_alerts
 from tillwatch.plans.inputs import (
     backlog_step_size,
@@ -19,7 +19,7 @@ from tillwatch.plans.inputs import (
     trained_model,
 )
 from tillwatch.schema import EVENT_TIME
-from tillwatch.session import side_by_side, small_table
+from tillwatch.session import small_table
 from tillwatch.sources.line_archive import restore_files
 from tillwatch.sources.tables import FEED, FEED_ARCHIVE, SCORE_LOG, load_table, spread
 from tillwatch.storage import fresh_path, materialize, move, partition_numbers, temporary_folder
@@ -101,8 +101,8 @@ def stream_alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed with the saved forest, then resume with the saved boosted model into the same table."""
-    models = train_models(train_rows(spark, data_dir), [FOREST_FULL, BOOSTED_SMALL])
-    forest_path, boosted_path = side_by_side(spark, lambda model: save_model(spark, model), models.values())
+    train, candidates = train_rows(spark, data_dir), [FOREST_FULL, BOOSTED_SMALL]
+    forest_path, boosted_path = train_each(train, lambda _, model: save_model(spark, model), candidates).values()
     table = fresh_path(spark, "scores")
     with feed_deliveries(spark, data_dir) as queue:
         before = feed_score_job(queue.stream, forest_path, FOREST_FULL.name, table)

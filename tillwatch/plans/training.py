@@ -1,13 +1,13 @@
 """Jobs that train the candidate models on the labelled history and judge them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwatch.functions.scores import CELLS, RATIO_DECIMALS, is_scored, prediction, ratios
 from tillwatch.functions.transactions import TEST, TRAIN, is_fraud, label
 from tillwatch.models import diagnostics, evaluation, selection
 from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_FULL, FOREST_SMALL, Candidate
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.models.training import train_models
+from tillwatch.models.training import train_each
 from tillwatch.operators.losses import losses_before_first_alert
 from tillwatch.operators.preparation import only_side
 from tillwatch.plans.inputs import (
@@ -39,8 +39,8 @@ def train_boosted_small(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three candidates, measure each on its own training rows and mark the best."""
-    models = train_models(train_rows(spark, data_dir))
-    return evaluation.comparison_report(models, only_side(history_to_score(spark, data_dir), TRAIN))
+    rows = only_side(history_to_score(spark, data_dir), TRAIN)
+    return evaluation.comparison_report(spark, _measure_candidates(spark, data_dir, rows))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,8 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the three candidates on the labelled part of live traffic that came after their training."""
-    models = train_models(train_rows(spark, data_dir))
-    quality = evaluation.measure_models(models, load_table(spark, data_dir, FEED))
+    feed = spread(load_table(spark, data_dir, FEED))
+    quality = evaluation.quality_by_model(spark, _measure_candidates(spark, data_dir, feed))
     rates = ratios("precision", "recall", decimals=RATIO_DECIMALS)
     return quality.select("model", "n_rows", "n_fraud", *CELLS, *rates, "roc_auc")
 
@@ -107,6 +107,10 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored, fresh_path(spark, "scores"))
 
 
+def _measure_candidates(spark: SparkSession, data_dir: str, rows: DataFrame) -> dict[str, Row]:
+    return train_each(train_rows(spark, data_dir), lambda _, model: evaluation.measure(model, rows))
+
+
 def _train_save_and_score(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
     model = trained_model(spark, data_dir, candidate)
     save_model(spark, model)

@@ -85,6 +85,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether ``location`` is ``folder`` or something inside it, however the two are spelled."""
+
+    def full_name(spelling: str) -> str:
+        file_system, path = _locate(spark, spelling)
+        return f"{str(file_system.makeQualified(path)).rstrip('/')}/"
+
+    return full_name(location).startswith(full_name(folder))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's direct children."""
     file_system, path = _locate(spark, folder)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwatch.functions.transactions import TEST, TRAIN
 from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_FULL
-from tillwatch.models.evaluation import comparison_report, holdout_report, score_holdout, show_samples
+from tillwatch.models.evaluation import comparison_report, holdout_report, measure, score_holdout, show_samples
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.models.training import train_models
+from tillwatch.models.training import train_each
 from tillwatch.operators.alerts import to_alerts
 from tillwatch.operators.preparation import class_balance, clean, only_side, prepare
-from tillwatch.session import session_settings, side_by_side, small_table, together
+from tillwatch.session import session_settings, small_table, together
 from tillwatch.sources.csv_files import read_feed_files, read_source_files
 from tillwatch.sources.ordered_export import export_in_time_order
 from tillwatch.storage import temporary_folder, write_table
@@ -71,30 +71,31 @@ def run_workflow(
 
     n_files = n_files or max(REHEARSAL_STEPS, math.ceil(sides[TEST].n_rows / ROWS_PER_FILE))
     files_per_step = files_per_step or math.ceil(n_files / REHEARSAL_STEPS)
-    models, _ = together(
-        spark,
-        lambda: train_models(train),
-        lambda: export_in_time_order(test, f"{output}/test_files", n_files),
-    )
-    best, holdout, counts, _ = together(
-        spark,
-        lambda: _report(output, "model_comparison", comparison_report(models, train)).where("is_best").first(),
-        lambda: _test_model(models[BOOSTED_SMALL.name], test, output),
-        lambda: _rehearse_stream(spark, models[FOREST_FULL.name], output, n_files, files_per_step),
-        lambda: side_by_side(spark, lambda name: models[name].save(f"{output}/models/{name}"), models),
-    )
-
     summary = {
         "n_kept": sides[TRAIN].n_rows + sides[TEST].n_rows,
         "n_train": sides[TRAIN].n_rows,
         "n_test": sides[TEST].n_rows,
         "train_fraud_pct": sides[TRAIN].fraud_pct,
         "test_fraud_pct": sides[TEST].fraud_pct,
-        "best_model": best.model,
-        "roc_auc": holdout.roc_auc,
-        "pr_auc": holdout.pr_auc,
-        **counts,
     }
+
+    def try_on_test_side(name: str, model: FraudModel) -> None:
+        if name == BOOSTED_SMALL.name:
+            summary.update(_holdout_areas(model, test, output))
+        elif name == FOREST_FULL.name:
+            summary.update(_rehearse_stream(model, test, output, n_files, files_per_step))
+
+    def put_to_work(name: str, model: FraudModel) -> Row:
+        quality, *_ = together(
+            spark,
+            lambda: measure(model, train),
+            lambda: model.save(f"{output}/models/{name}"),
+            lambda: try_on_test_side(name, model),
+        )
+        return quality
+
+    comparison = _report(output, "model_comparison", comparison_report(spark, train_each(train, put_to_work)))
+    summary["best_model"] = comparison.where("is_best").first().model
     row = [summary[name] for name in _SUMMARY_FIELDS]
     return _report(output, "summary", small_table(spark, [row], _SUMMARY_FIELDS))
 
@@ -103,20 +104,21 @@ def _report(output: str, name: str, rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{output}/reports/{name}")
 
 
-def _test_model(model: FraudModel, test: DataFrame, output: str) -> Row:
+def _holdout_areas(model: FraudModel, test: DataFrame, output: str) -> dict[str, float | None]:
     scored = score_holdout(model, test)
     show_samples(scored)
-    return _report(output, "holdout", holdout_report(scored)).first()
+    return _report(output, "holdout", holdout_report(scored)).select("roc_auc", "pr_auc").first().asDict()
 
 
 def _rehearse_stream(
-    spark: SparkSession, model: FraudModel, output: str, n_files: int, files_per_step: int
+    model: FraudModel, test: DataFrame, output: str, n_files: int, files_per_step: int
 ) -> dict[str, int]:
-    """Stream the test files through ``model``, and count its alerts beside those of one batch.
+    """Export ``test``, stream the files through ``model``, and count its alerts beside those of one batch.
 
     The stream appends to a working table of this run alone, which replaces ``alerts`` when it is complete.
     """
-    files = f"{output}/test_files"
+    spark, files = test.sparkSession, f"{output}/test_files"
+    export_in_time_order(test, files, n_files)
     # Traffic is counted from the progress reports, so none of them may be forgotten.
     all_reports = {"spark.sql.streaming.numRecentProgressUpdates": str(2 * n_files + 1)}
     with temporary_folder(spark, "rehearsal") as working_table, session_settings(spark, all_reports):
