@@ -33,12 +33,15 @@ def test_split_by_number_ignores_layout_and_keeps_copies_together(spark):
     assert len(sides) == len(dict(sides)) and set(dict(sides).values()) == {"train", "test"}
 
 
-def test_random_split_is_whole_fair_and_repeatable(spark, sample_dir):
-    rows = features.random_split(spark, sample_dir).collect()
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_random_split_is_whole_fair_and_repeatable(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+
+    rows = features.random_split(spark, data_dir).collect()
 
-    originals = fetch(f"SELECT id, trans_num, {EVENT_TIME}, is_fraud FROM card_txns", sample_dir)
+    originals = fetch(f"SELECT id, trans_num, {EVENT_TIME}, is_fraud FROM card_txns", data_dir)
     assert_same_rows([row[:4] for row in rows], originals)
-    assert_same_rows(features.random_split(spark, sample_dir).collect(), rows)
+    assert_same_rows(features.random_split(spark, data_dir).collect(), rows)
     groups = defaultdict(list)
     for row in rows:
         for group in ("all", ("label", row.is_fraud), ("month", str(row[EVENT_TIME])[:7])):

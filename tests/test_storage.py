@@ -6,7 +6,16 @@ from unittest.mock import Mock
 import pytest
 
 from tillwatch.session import session_settings, side_by_side
-from tillwatch.storage import SHARED_FOLDER_SETTING, exists, materialize, shared_folder, temporary_folder, tidy_run
+from tillwatch.storage import (
+    SHARED_FOLDER_SETTING,
+    checkpoint,
+    exists,
+    list_names,
+    materialize,
+    shared_folder,
+    temporary_folder,
+    tidy_run,
+)
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -48,9 +57,11 @@ def test_a_tidy_run_removes_its_own_working_tables_only(spark):
 
     with tidy_run(spark):
         (own,) = side_by_side(spark, lambda size: materialize(spark.range(size), "numbers").inputFiles(), [3])
-    after = materialize(spark.range(3), "numbers")
+        checkpoints = spark.sparkContext.getCheckpointDir()
+        assert checkpoint(spark.range(3)).count() == 3 and list_names(spark, checkpoints)
+    after = checkpoint(materialize(spark.range(3), "numbers"))
 
-    assert own and not any(exists(spark, path) for path in own)
+    assert own and not any(exists(spark, path) for path in [*own, checkpoints])
     assert before.count() == after.count() == 3
 
 

@@ -83,6 +83,14 @@ def test_feed_evaluation_describes_the_labelled_feed(spark, sample_dir, pretrain
         assert row.roc_auc > 0.8 and row.recall > 0.5
 
 
+def test_reports_describe_odd_rows_too(spark, odd_dir, pretrained):
+    train, feed = inputs.train_rows(spark, odd_dir), load_table(spark, odd_dir, FEED)
+
+    for job, rows in {training.compare_models: train, training.evaluate_on_feed: feed}.items():
+        for report in job(spark, odd_dir).collect():
+            assert_describes(report, labelled_scores(pretrained[report.model], rows), 5e-5)
+
+
 def test_reports_keep_their_rows_when_there_is_nothing_to_measure(spark, empty_dir, pretrained):
     on_feed = training.evaluate_on_feed(spark, empty_dir).collect()
     holdout = training.evaluate_holdout(spark, empty_dir).collect()

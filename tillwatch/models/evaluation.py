@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.scores import AREA_DECIMALS, CELLS, RATIO_DECIMALS, RATIOS, is_flagged, ratios
@@ -35,7 +35,8 @@ def quality_by_model(spark: SparkSession, measured: Mapping[str, Row]) -> DataFr
 def comparison_report(spark: SparkSession, measured: Mapping[str, Row]) -> DataFrame:
     """One row of rounded figures per model. The best has the highest ROC area, then the first name."""
     report = quality_by_model(spark, measured).select("model", *_report_columns("roc_auc"))
-    return report.withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("roc_auc"), "model")) == 1)
+    best = report.orderBy(F.desc("roc_auc"), "model").first().model
+    return report.withColumn("is_best", F.col("model") == best)
 
 
 def score_holdout(model: FraudModel, test: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def show_samples(scored: DataFrame, size: int = SAMPLE_SIZE) -> None:
 
 
 def _quality(scored: DataFrame) -> DataFrame:
-    return curve_quality(exact_curve(scored, keys=[]), keys=[])
+    """All scores as one group, summed up in one row even if there are none."""
+    return curve_quality(exact_curve(scored.withColumn("group", F.lit(0)), ["group"]), keys=[])
 
 
 def _report_columns(*areas: str) -> list[Column | str]:

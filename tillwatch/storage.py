@@ -53,12 +53,18 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 @contextmanager
 def tidy_run(spark: SparkSession) -> Iterator[None]:
-    """Keep the working tables that a block makes in one new folder, and remove that when the block ends.
+    """Keep a block's working tables and checkpoints in one new folder, and remove that when the block ends.
 
-    Results are lazy and may read those tables, so show or store them inside the block.
+    Results are lazy and may read those tables, so show or store them inside the block. The folder takes
+    what any thread of the session makes in the meantime.
     """
+    shared, context = shared_folder(spark), spark.sparkContext
     with temporary_folder(spark, "run") as folder, session_settings(spark, {_RUN_FOLDER_SETTING: folder}):
-        yield
+        context.setCheckpointDir(folder)
+        try:
+            yield
+        finally:
+            context.setCheckpointDir(shared)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
