@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import byte_pairs
+from tillwatch.llm.language_id import fit_language_model, identify_languages
+from tillwatch.llm.near_duplicates import find_near_duplicates
+from tillwatch.llm.neighbours import build_index, search_index
 from tillwatch.llm.packing import pack_sequences, sequence_pieces
+from tillwatch.llm.quality_classifier import OrdinalModel, fit_ordinal_model, grade_documents, grades_from_labels
+from tillwatch.llm.quality_rules import QualityModel, apply_quality_rules, fit_quality_model
 from tillwatch.llm.sharding import assign_shards, record_size
+from tillwatch.llm.substring_dedup import remove_repeated_words
+from tillwatch.llm.suffix_dedup import remove_repeated_bytes
 from tillwatch.llm.vocabulary import WordTokenizer, tokenizer_file
 
 N_SHARDS = 24
@@ -19,17 +26,76 @@ PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
+QUERY_ID_STEP = 20
+N_NEIGHBOURS = 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel | None:
+    """The junk detector that the folder's labelled documents teach."""
+    return fit_quality_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def grading_model(spark: SparkSession, data_dir: str) -> OrdinalModel | None:
+    """The grader of junk, toxic and clean text that the folder's labelled documents teach."""
+    ratings = grades_from_labels(read_table(spark, data_dir, "labels"))
+    return fit_ordinal_model(read_table(spark, data_dir, "documents"), ratings)
+
+
 def training_sequences(docs: DataFrame) -> DataFrame:
     """Documents packed into sequences of at most 2048 tokens of the word-level vocabulary."""
     return pack_sequences(docs, WordTokenizer(tokenizer_file(PACKING_VOCABULARY)), END_OF_DOCUMENT_ID)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A third of the documents is ``held_out`` of training, to measure the accuracy on."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    return identify_languages(docs, fit_language_model(docs.where(~F.col("held_out"))), keep=["doc_id", "held_out"])
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade from junk over toxic to clean, and whether it is probably clean."""
+    return grade_documents(read_table(spark, data_dir, "documents"), grading_model(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it passes the rules and the junk detector."""
+    return apply_quality_rules(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by five-word shingles at a similarity of 0.75, and whether it leads it."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings that an earlier one holds, with a digest of what remains."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-word passages that an earlier one holds, with a digest of what remains."""
+    cut = remove_repeated_words(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product that the graph index finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), N_NEIGHBOURS)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of 24 shards of nearly equal bytes: each document's size, checksum, shard and slot."""
     entries = read_table(spark, data_dir, "documents").select(
@@ -42,7 +108,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return sequence_pieces(training_sequences(read_table(spark, data_dir, "documents")))
+    return sequence_pieces(training_sequences(read_table(spark, data_dir, "documents"))).drop("ids")
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,12 +93,12 @@ def pack_sequences(docs: DataFrame, tokenize: Tokenize, end_id: int, rule: Harmo
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with its place and the CRC-32 of the ids that the sequence holds there."""
+    """One row per piece of packed sequences: its place, the ``ids`` that the sequence holds there, and their CRC-32."""
     width = ID_TYPE.itemsize
     ids = F.col("ids").substr((F.col("offset") * width + 1).cast("int"), (F.col("length") * width).cast("int"))
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", ids)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 @dataclass
