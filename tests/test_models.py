@@ -2,8 +2,10 @@
 
 import math
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -12,8 +14,18 @@ from tests.samples import frame, odd_transactions, transaction
 from tests.support import assert_same_rows
 from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_SMALL
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.models.training import MAX_ROWS_PER_TASK, MAX_TASKS, MIN_TASKS, task_count, train_model
+from tillwatch.models.training import (
+    MAX_ROWS_PER_TASK,
+    MAX_TASKS,
+    MIN_TASKS,
+    TrainingSet,
+    take_census,
+    task_count,
+    train_model,
+    training_sample,
+)
 from tillwatch.plans.inputs import train_rows
+from tillwatch.session import session_settings
 from tillwatch.sources.tables import FEED, load_table
 
 QUICK_FOREST = replace(FOREST_SMALL, parameters={**FOREST_SMALL.parameters, "numTrees": 5})
@@ -82,16 +94,41 @@ def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark, models):
     assert len(models["forest_full"].score(frame(spark, [transaction()]).repartition(2)).collect()) == 1
 
 
-def test_the_same_rows_give_the_same_model_in_any_layout(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr("tillwatch.models.training.MIN_ROWS_PER_TASK", 2500)
+def test_the_same_rows_give_the_same_model_in_any_layout_and_on_any_cluster(spark, sample_dir, monkeypatch):
     train = train_rows(spark, sample_dir)
 
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     first = train_model(train, QUICK_FOREST)
-    second = train_model(train.repartition(5).sortWithinPartitions(F.desc("last")), QUICK_FOREST)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 64)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.leafNodeDefaultParallelism": "64"}):
+        second = train_model(train.repartition(5).sortWithinPartitions(F.desc("last")), QUICK_FOREST)
 
     assert trees(first) == trees(second)
 
 
+@pytest.mark.parametrize("candidate", [QUICK_FOREST, QUICK_BOOSTING], ids=["forest", "boosting"])
+def test_few_labelled_rows_among_many_merchants_count_once_each(spark, candidate):
+    outcomes = [int(number % 3 == 0) if number < 300 else None for number in range(1200)]
+    rows = frame(spark, [transaction(merchant=str(n), amt=1.0 + n % 3, is_fraud=o) for n, o in enumerate(outcomes)])
+    training_set = TrainingSet.build(rows, *take_census(rows, [candidate.features]))
+
+    weights = [row.weight for row in training_set.input_for(candidate).collect()]
+    scored = training_set.fit(candidate).score(rows.where("is_fraud IS NOT NULL")).collect()
+
+    assert set(weights) == {0, 1} and sum(weights) == 300
+    assert sum((row.probability > 0.5) == row.is_fraud for row in scored) > 270
+
+
+def test_a_bound_on_training_rows_takes_the_same_sample_in_any_layout(spark, sample_dir):
+    train = train_rows(spark, sample_dir)
+
+    sample = training_sample(train, 2000)
+
+    assert sample.where("is_fraud IN (0, 1)").count() == pytest.approx(2000, rel=0.1)
+    assert training_sample(train, 10**9).count() == training_sample(train, None).count() == train.count()
+    assert trees(train_model(train.repartition(3), QUICK_FOREST, 2000)) == trees(train_model(sample, QUICK_FOREST))
+
+
 @pytest.mark.parametrize("candidate", [QUICK_FOREST, QUICK_BOOSTING], ids=["forest", "boosting"])
 def test_learning_from_fewer_rows_than_categories(spark, candidate):
     amounts = [1.0, 2.0, 3.0, 4.0, 5.0, 500.0, 600.0, 700.0, 800.0, 900.0]
@@ -110,9 +147,8 @@ def test_training_needs_both_classes(spark):
 
 
 def test_tasks_grow_with_the_data():
-    assert task_count(10, n_cores=1) == 1
-    assert task_count(10, n_cores=4000) == MIN_TASKS
-    assert task_count(2_000_000, n_cores=8) == 8
-    assert task_count(10**11, n_cores=4000) == 10**11 // MAX_ROWS_PER_TASK
-    assert task_count(9 * MAX_ROWS_PER_TASK, n_cores=8) == 16
-    assert task_count(10**13, n_cores=4000) == MAX_TASKS
+    counts = [task_count(2**power) for power in range(45)]
+
+    assert (counts[0], counts[-1]) == (MIN_TASKS, MAX_TASKS)
+    assert all(fewer <= more <= 2 * fewer for fewer, more in pairwise(counts))
+    assert task_count(10**10) == 10**10 // MAX_ROWS_PER_TASK

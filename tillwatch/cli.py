@@ -82,7 +82,7 @@ def _train(spark: SparkSession, arguments: Namespace) -> None:
     split = split_by_number(spark.read.parquet(arguments.table))
     candidate = replace(_CANDIDATES[arguments.candidate], balanced=arguments.balanced)
     with tidy_run(spark):
-        model = train_model(only_side(split, TRAIN), candidate)
+        model = train_model(only_side(split, TRAIN), candidate, arguments.max_training_rows)
     model.save(arguments.model)
     _show_quality(model, only_side(split, TEST))
 
@@ -184,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     train = add(_train, "table", replaces="model")
     train.add_argument("--candidate", choices=_CANDIDATES, default=BOOSTED_SMALL.name)
     train.add_argument("--balanced", action="store_true", help="weight rows to offset the rarity of fraud")
+    train.add_argument("--max-training-rows", type=int, help="learn from a sample of about this size (default: all)")
     add(_select, "table", replaces="model")
     add(_evaluate, "model", "table")
     add(_score, "model", "table", replaces="output")

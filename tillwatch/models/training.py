@@ -13,15 +13,14 @@ from tillwatch.models.features import MAX_BINS, MAX_INDEXED_VALUES, Encoder, Fea
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.operators.categories import Frequencies, leading_values
 from tillwatch.operators.ordering import bundle_copies
+from tillwatch.schema import CLEAN_FIELDS
 from tillwatch.session import Result, side_by_side
 from tillwatch.storage import checkpoint
 
-# For each level of a tree, every task ships statistics of a fixed size, up to tens of megabytes for a
-# forest. Tasks need enough rows to be worth that, and few enough to keep their binned rows in memory.
-MIN_ROWS_PER_TASK = 8_000
+# For each level of a tree, every task ships statistics of a fixed size, up to tens of megabytes for a forest.
+# So tasks grow faster in size than in number, until their binned rows would no longer fit in memory.
+ROWS_FOR_FEWEST_TASKS = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
-# Boosting grows one tree at a time, so a row is far less work than in a forest.
-MIN_ROWS_PER_BOOSTING_TASK = 20_000
 # Picking the splits is shared among as many tasks as hold rows, and takes as long for few rows as for many.
 MIN_TASKS = 4
 # Each level also shuffles from every task to every task, so beyond this number it is the tasks that grow.
@@ -29,6 +28,9 @@ MAX_TASKS = 100_000
 
 MAX_COPIES_PER_EXAMPLE = 1000
 
+# Less than any real row's share of the weight, but enough to rule out a leaf of weightless fillers alone.
+_MIN_LEAF_WEIGHT_SHARE = 1e-18
+
 # Declaring the two classes saves the learners a pass over the data.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -85,7 +87,7 @@ class TrainingSet:
 
         Learners make many passes, so the examples are checkpointed: a lost executor costs a reread of its
         partitions, not the encoding. They are arranged by content, which makes the model a function of the
-        training rows and not of their order, their files or the rows stored beside them.
+        training rows and not of their order, their files, the rows stored beside them or the size of the cluster.
         """
         if not (census.n_fraud and census.n_genuine):
             raise ValueError(
@@ -94,15 +96,12 @@ class TrainingSet:
         spark, features = train.sparkSession, census.features
         encoder = Encoder.from_frequencies(spark, census.frequencies, features)
 
-        # Learners use no more bins than they have examples, so merging must leave enough of those.
-        max_copies = max(1, min(MAX_COPIES_PER_EXAMPLE, census.n_rows // MAX_BINS))
-        n_tasks = task_count(census.n_rows, spark.sparkContext.defaultParallelism, MIN_ROWS_PER_TASK)
         # Sorted by the card holder's categories first, neighbouring rows take the same paths through the
         # trees, which keeps those paths in the processor's cache.
         indexes = [f"{name}_index" for name in reversed(features.text_columns)]
         encoded = encoder.encode(train.where(is_labelled()))
         slots = encoded.select(*dict.fromkeys([*indexes, *features.slots]), "is_fraud")
-        vectors = encoder.assembler.transform(bundle_copies(slots, n_tasks, max_copies))
+        vectors = encoder.assembler.transform(bundle_copies(slots, task_count(census.n_rows), MAX_COPIES_PER_EXAMPLE))
         examples = vectors.select(
             label().alias("label", metadata=_TWO_CLASSES),
             F.col("features").alias("features", metadata=_without_value_names(vectors.schema["features"].metadata)),
@@ -112,39 +111,43 @@ class TrainingSet:
 
     def fit(self, candidate: Candidate) -> FraudModel:
         """Grow the candidate's trees on all rows."""
-        learner = candidate.learner(weightCol="weight", **candidate.parameters)
+        weighting = {"weightCol": "weight", "minWeightFractionPerNode": _MIN_LEAF_WEIGHT_SHARE}
+        learner = candidate.learner(**weighting, **candidate.parameters)
         # A copy leaves behind the training summary, which holds the session and cannot be sent to executors.
-        return FraudModel(self.encoder, learner.fit(self._input_for(candidate)).copy())
+        return FraudModel(self.encoder, learner.fit(self.input_for(candidate)).copy())
 
-    def _input_for(self, candidate: Candidate) -> DataFrame:
-        examples, n_rows = self.examples, self.census.n_rows
+    def input_for(self, candidate: Candidate) -> DataFrame:
+        """The examples with a ``weight``, in which every training row counts exactly once."""
         fraud_weight, genuine_weight = self.census.class_weights(candidate)
-        weight = F.when(F.col("label") == 1, fraud_weight).otherwise(genuine_weight)
-        # Spark refuses a feature with more categories than rows, so a set that tiny is given several times.
-        repeats = F.lit(math.ceil(self._most_categories() / n_rows))
+        weight, copies = F.when(F.col("label") == 1, fraud_weight).otherwise(genuine_weight), F.col("copies")
         # A bootstrap draws each copy on its own, whereas boosting is as well served by one heavier row.
-        if candidate.parameters.get("bootstrap"):
-            repeats *= F.col("copies")
-        else:
-            weight *= F.col("copies")
-            n_cores = examples.sparkSession.sparkContext.defaultParallelism
-            examples = examples.coalesce(task_count(n_rows, n_cores, MIN_ROWS_PER_BOOSTING_TASK))
-        return examples.withColumn("weight", F.explode(F.array_repeat(weight, repeats)))
+        real = F.array_repeat(weight, copies) if candidate.parameters.get("bootstrap") else F.array(weight * copies)
+        # Spark allows no more bins than it is given rows. Fillers of no weight make up any lack, and teach nothing.
+        n_fillers = F.ceil(copies * MAX_BINS / self.census.n_rows).cast("int") - F.size(real)
+        return self.examples.withColumn("weight", F.explode(F.concat(real, F.array_repeat(F.lit(0.0), n_fillers))))
+
 
-    def _most_categories(self) -> int:
-        categorical = self.examples.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
-        return max((slot["num_vals"] for slot in categorical), default=1)
+def task_count(n_rows: int) -> int:
+    """How many tasks share ``n_rows`` examples. Bootstrap draws follow the tasks, so only the rows may decide this."""
+    worthwhile = MIN_TASKS * math.ceil((n_rows / ROWS_FOR_FEWEST_TASKS) ** (1 / 3))
+    return min(MAX_TASKS, max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK)))
 
 
-def task_count(n_rows: int, n_cores: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
-    """How many tasks should share ``n_rows`` examples: the same number for every core, if the rows are enough."""
-    if n_rows <= n_cores * min_rows:
-        return min(n_cores, max(MIN_TASKS, math.ceil(n_rows / min_rows)))
-    return min(MAX_TASKS, n_cores * math.ceil(n_rows / (n_cores * MAX_ROWS_PER_TASK)))
+def training_sample(train: DataFrame, max_rows: int | None) -> DataFrame:
+    """A share of ``train`` with about ``max_rows`` labelled rows, or all of it if that is None.
+
+    The learners cache their input, so this is for histories that outgrow a cluster's memory and disks. A hash of its
+    cleaned columns decides on each row: the sample is the same in any layout, and copies stay together.
+    """
+    if max_rows is None:
+        return train
+    n_labelled = max(train.where(is_labelled()).count(), 1)
+    return train.where(F.pmod(F.xxhash64(*CLEAN_FIELDS), F.lit(n_labelled)) < max_rows)
 
 
-def train_model(train: DataFrame, candidate: Candidate) -> FraudModel:
-    """Fit one candidate, indexes included, on ``train``."""
+def train_model(train: DataFrame, candidate: Candidate, max_training_rows: int | None = None) -> FraudModel:
+    """Fit one candidate, indexes included, on all of ``train`` or, if asked to, on its ``training_sample``."""
+    train = training_sample(train, max_training_rows)
     (census,) = take_census(train, [candidate.features])
     return TrainingSet.build(train, census).fit(candidate)
 
