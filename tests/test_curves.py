@@ -83,13 +83,18 @@ def test_bins_follow_rare_frauds_and_crowded_scores(spark):
     assert_close_areas(curve_areas(binned, KEYS).collect(), curve_areas(exact_curve(scores, KEYS), KEYS).collect())
 
 
-def test_too_many_edges_are_not_broadcast(spark):
-    scores = frame(spark, odd_scores(), FIELDS)
-
-    curve = binned_curve(scores, KEYS, max_edges=600)
-
-    assert "Broadcast" not in physical_plan(curve)
-    assert_same_rows(curve.collect(), exact_curve(scores, KEYS).collect())
+@pytest.mark.parametrize("max_edges", [0, 600])
+def test_groups_beyond_the_broadcast_limit_are_binned_too(spark, many_partitions, max_edges):
+    score = F.col("id") / 30_000
+    model, is_fraud = F.greatest(F.col("id") % 4, F.lit(1)).cast("string"), (F.rand(1) < score).cast("int")
+    scores = spark.range(30_000).select(model, score, is_fraud).toDF(*FIELDS).union(frame(spark, odd_scores(), FIELDS))
+
+    curve = binned_curve(scores, KEYS, max_edges=max_edges)
+
+    n_points = dict(curve.groupBy("model").count().collect())
+    assert "SortMergeJoin" in physical_plan(curve)
+    assert all(900 <= n_points[name] <= 1010 for name in "123")
+    assert_close_areas(curve_areas(curve, KEYS).collect(), curve_areas(exact_curve(scores, KEYS), KEYS).collect())
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])

@@ -1,60 +1,34 @@
 """How far the scorers of a score log agree with each other."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.scores import ALERT_THRESHOLD, is_scored
-from tillwatch.operators.reshape import combine, one_row_each
-
-# How many models may have columns of their own in one aggregate.
-MODELS_PER_AGGREGATE = 16
 
 
-def compare_scorers(log: DataFrame, width: int = MODELS_PER_AGGREGATE) -> DataFrame:
+def compare_scorers(log: DataFrame) -> DataFrame:
     """For every two models: how their alerts and probabilities differ on the transactions both scored.
 
-    Scores are never paired up as rows. Retries are merged first, which leaves a transaction at most one
-    score per model. Each score then meets its rivals' as columns of an aggregate, ``width`` rivals at a
-    time, and only the totals are unfolded into pairs of models.
+    Retries are merged first, on the map side already. However often a transaction was scored, it so enters the
+    join with one row for each model that saw it, and the pairs are summed up in the task that forms them.
     """
-    # The empty name only gives the report on an empty log its columns.
-    models = sorted(row.model for row in log.select("model").distinct().collect()) or [""]
-    scores = _final_scores(log, models, width).select("scores", F.explode("scores").alias("model_a", "score"))
-    by_model = scores.where(F.col("score").isNotNull()).groupBy("model_a")
-
-    def against(rivals: Sequence[str]) -> DataFrame:
-        measures = {name: _agreement(F.col("score"), F.col("scores")[name]) for name in rivals}
-        return by_model.agg(one_row_each("model_b", measures))
-
-    pairs = combine(against(models[start : start + width]) for start in range(0, len(models), width))
-    return pairs.where((F.col("model_a") < F.col("model_b")) & (F.col("n_shared") > 0))
-
-
-def _final_scores(log: DataFrame, models: Sequence[str], width: int) -> DataFrame:
-    """Per identified transaction, the map ``scores`` from each model to its last successful score."""
-    usable = log.where(is_scored() & F.col("trans_num").isNotNull())
-    if len(models) <= width:
-        # With a column for each model, one shuffle is enough.
-        last = [F.max_by("probability", F.when(F.col("model") == name, F.col("score_id"))) for name in models]
-        return usable.groupBy("trans_num").agg(F.map_from_arrays(F.lit(models), F.array(*last)).alias("scores"))
+    final = (
+        log.where(is_scored() & F.col("trans_num").isNotNull())
+        .groupBy("trans_num", "model")
+        .agg(F.max_by("probability", "score_id"))
+    )
+    side_a, side_b = (final.toDF("trans_num", f"model_{side}", f"score_{side}") for side in "ab")
+    a_flags, b_flags = F.col("score_a") > ALERT_THRESHOLD, F.col("score_b") > ALERT_THRESHOLD
     return (
-        usable.groupBy("trans_num", "model")
-        .agg(F.max_by("probability", "score_id").alias("probability"))
-        .groupBy("trans_num")
-        .agg(F.map_from_entries(F.collect_list(F.struct("model", "probability"))).alias("scores"))
+        side_a.join(side_b.hint("merge"), "trans_num")
+        .where(F.col("model_a") < F.col("model_b"))
+        .groupBy("model_a", "model_b")
+        .agg(
+            F.count("*").alias("n_shared"),
+            F.count_if(a_flags & b_flags).alias("n_both"),
+            F.count_if(a_flags & ~b_flags).alias("n_only_a"),
+            F.count_if(~a_flags & b_flags).alias("n_only_b"),
+            F.count_if(~a_flags & ~b_flags).alias("n_neither"),
+            F.avg(F.abs(F.col("score_a") - F.col("score_b"))).alias("mean_gap"),
+        )
     )
-
-
-def _agreement(score_a: Column, score_b: Column) -> dict[str, Column]:
-    """Aggregates over the rows where ``score_b`` isn't null."""
-    a_flags, b_flags = score_a > ALERT_THRESHOLD, score_b > ALERT_THRESHOLD
-    return {
-        "n_shared": F.count(score_b),
-        "n_both": F.count_if(a_flags & b_flags),
-        "n_only_a": F.count_if(a_flags & ~b_flags),
-        "n_only_b": F.count_if(~a_flags & b_flags),
-        "n_neither": F.count_if(~a_flags & ~b_flags),
-        "mean_gap": F.avg(F.abs(score_a - score_b)),
-    }

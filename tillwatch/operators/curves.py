@@ -47,7 +47,8 @@ def binned_curve(
     to an edge is a bin of its own. No bin that mixes scores then holds more than ``4 / n_bins`` of either
     class, however rare fraud is and wherever the scores crowd. Thresholds are bin numbers.
 
-    With too many groups to broadcast their edges, the exact curve is returned instead.
+    Up to ``max_edges`` edges, those of the largest groups, are broadcast. Any further groups meet theirs in a
+    shuffle join, in which none can be hot: each is smaller than all the broadcast ones.
     """
     steps = n_bins // 4
     fractions = [step / steps for step in range(steps + 1)]
@@ -55,15 +56,22 @@ def binned_curve(
     class_scores = {name: F.when(in_class, F.col("probability")) for name, in_class in classes.items()}
     class_edges = F.array_compact(F.array(*(quantiles(name, fractions) for name in classes)))
     all_edges = F.sort_array(F.array_distinct(F.flatten(class_edges)))
+    n_rated = sum(F.kll_sketch_get_n_double(name) for name in classes)
     grouped = scores.withColumn("group", F.struct(*keys))
-    sketches = quantile_sketches(grouped.where(is_rated()), ["group"], class_scores)
-    edges = materialize(sketches.select("group", all_edges.alias("edges")), "bin-edges")
+    # An edge need only be placed to within a part of a bin.
+    sketches = quantile_sketches(grouped.where(is_rated()), ["group"], class_scores, size=2 * n_bins)
+    edges = materialize(sketches.select("group", all_edges.alias("edges"), n_rated.alias("n_rated")), "bin-edges")
+
     edges_per_group = 2 * (steps + 1)
-    if edges.count() * edges_per_group > max_edges:
-        return exact_curve(scores, keys)
+    n_broadcast = max_edges // edges_per_group
+    placed = grouped.join(F.broadcast(edges.orderBy(F.desc("n_rated"), "group").limit(n_broadcast)), "group", "left")
+    if edges.count() > n_broadcast:
+        lacks_edges = is_rated() & F.col("edges").isNull()
+        others = placed.where(lacks_edges).select(*grouped.columns).join(edges, "group")
+        placed = placed.where(~lacks_edges).unionByName(others)
 
     # An unrolled binary search for the number of edges at or below each score.
-    placed = grouped.join(F.broadcast(edges), "group", "left").withColumn("n_below", F.lit(0))
+    placed = placed.withColumn("n_below", F.lit(0))
     for bit in reversed(range(edges_per_group.bit_length())):
         further = F.col("n_below") + (1 << bit)
         is_reached = F.try_element_at("edges", further) <= F.col("probability")

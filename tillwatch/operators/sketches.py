@@ -19,13 +19,16 @@ QUANTILE_SKETCH_SIZE = 16_384
 DISTINCT_SKETCH_LOG_SIZE = 14
 
 
-def quantile_sketches(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """Per group, a sketch of each of the named doubles, for ``quantiles`` to read. Nulls are skipped."""
-    shards = _by_shard(rows, keys).agg(
-        *(F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias(name) for name, value in values.items())
-    )
-    merged = [F.kll_merge_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in values]
-    return shards.groupBy(*keys).agg(*merged)
+def quantile_sketches(
+    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], size: int = QUANTILE_SKETCH_SIZE
+) -> DataFrame:
+    """Per group, a sketch of each of the named doubles, for ``quantiles`` to read. Nulls are skipped.
+
+    A sketch takes about ``24 * size`` bytes, and its error in rank is about ``3 / size``.
+    """
+    partial = [F.kll_sketch_agg_double(value, size).alias(name) for name, value in values.items()]
+    merged = [F.kll_merge_agg_double(name, size).alias(name) for name in values]
+    return _by_shard(rows, keys).agg(*partial).groupBy(*keys).agg(*merged)
 
 
 def quantiles(sketch: str, fractions: Sequence[float]) -> Column:
