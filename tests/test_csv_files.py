@@ -5,9 +5,10 @@ from datetime import datetime
 
 import pytest
 
-from tests.samples import FEED_HEADER, SOURCE_HEADER, archive, csv_line, frame, odd_lines, write_lines
+from tests.samples import FEED_HEADER, SOURCE_HEADER, archive, csv_line, frame, odd_lines, write_lines, write_tables
 from tests.support import assert_same_rows
 from tillwatch.operators.line_audit import malformed_lines, reconcile_files
+from tillwatch.plans import files as jobs
 from tillwatch.schema import CLEAN_FIELDS, EVENT_TIME, LINE_FIELDS, SOURCE_FIELDS
 from tillwatch.session import session_settings
 from tillwatch.sources.csv_files import FILE_PATH, read_feed_files, read_source_files, stream_feed_files
@@ -136,3 +137,20 @@ def test_every_line_is_either_loaded_or_quarantined(spark, tmp_path):
     assert (audit.n_kept, audit.n_dropped, audit.header_ok) == (n_loaded, len(rejected), True)
     assert n_loaded + len(rejected) == sum(1 for line in lines if line.strip())
     assert all((row.n_fields == 23) == (row.reason == "bad_value") for row in rejected)
+
+
+def test_no_width_and_no_invisible_header_stops_a_job_or_loses_a_transaction(spark, tmp_path):
+    floods = ["," * 1_100_000, '"a,b",' * 1_100_000]
+    source, feed = csv_line(), csv_line(CLEAN_FIELDS)
+    tables = {
+        "history_csv": archive([["\t", source, *floods, source]]),
+        "feed_csv": archive([["\t \x0c", feed, *(f"{feed},{flood}" for flood in floods)]]),
+    }
+    data_dir = write_tables(tmp_path, tables)
+
+    audit = jobs.csv_file_audit(spark, data_dir).first()
+    rejected = jobs.quarantine_malformed_lines(spark, data_dir).select("line_no", "n_fields", "reason")
+
+    assert (jobs.ingest_transactions(spark, data_dir).count(), audit.n_kept, audit.n_dropped) == (2, 2, 2)
+    assert_same_rows(rejected.collect(), [(line_no, 1_100_001, "too_many_fields") for line_no in (3, 4)])
+    assert_same_rows(jobs.stream_csv_scan(spark, data_dir).select("amt").collect(), [(12.5,)] * 3)

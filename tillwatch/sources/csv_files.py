@@ -12,17 +12,20 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.csv_text import ANY_WIDTH, DIALECT, is_bad_value, parse_field, text_schema
-from tillwatch.schema import CLEAN_FIELDS, FEED_FIELDS, SOURCE_FIELDS, Fields
+from tillwatch.functions.csv_text import DIALECT, field_text, is_bad_value, parse_field, split_line, text_schema
+from tillwatch.operators.reshape import computed_once
+from tillwatch.schema import CLEAN_FIELDS, EXPORT_FIELDS, SOURCE_FIELDS, Fields
 
 # The column in which streamed rows name the file that brought them.
 FILE_PATH = "file_path"
 
-_FILES = {**DIALECT, **ANY_WIDTH, "header": "true", "recursiveFileLookup": "true"}
+_FILES = {"header": "true", "recursiveFileLookup": "true"}
 
-# With column pruning on, Spark overlooks a wrong number of fields unless a query selects every column.
-_DROP_MISFITS = {**_FILES, "mode": "DROPMALFORMED", "columnPruning": "false"}
-_KEEP_MISFITS = {**_FILES, "mode": "PERMISSIVE"}
+# The reader skips headers and blank lines, and hands over the others whole: no line can hold this separator.
+_WHOLE_LINES = {**_FILES, **DIALECT, "sep": "\r", "quote": ""}
+
+# In this library's own exports a quoted value may span lines. Such files cannot be shared among tasks.
+EXPORT_OPTIONS = {**_FILES, **DIALECT, "multiLine": "true", "lineSep": "\n"}
 
 # By default a stream silently skips a file that is dated a week before the newest, as a late copy may be.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -30,45 +33,62 @@ _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 def read_source_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The well-formed lines of all files under ``paths`` as the 23 source columns. Repeats stay."""
-    text = spark.read.schema(text_schema(SOURCE_FIELDS)).options(**_DROP_MISFITS).csv(list(paths))
-    return _without_bad_values(text, SOURCE_FIELDS)
+    return _typed_source(spark.read.schema("line string").options(**_WHOLE_LINES).csv(list(paths)))
 
 
 def stream_source_files(spark: SparkSession, folder: str, files_per_step: int | None = None) -> DataFrame:
     """``read_source_files`` for files that keep arriving in ``folder``, with each row's ``FILE_PATH``."""
-    text = _stream_text(spark, folder, SOURCE_FIELDS, _DROP_MISFITS, files_per_step)
-    return _without_bad_values(text, SOURCE_FIELDS)
+    return _typed_source(_stream_text(spark, folder, "line string", _WHOLE_LINES, files_per_step))
+
 
+def read_feed_files(spark: SparkSession, folder: str, exported: bool = False) -> DataFrame:
+    """Every data line of the feed files in ``folder`` as the 19 cleaned columns.
 
-def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data line of the feed files in ``folder`` as the 19 cleaned columns."""
-    return _typed_feed(spark.read.schema(text_schema(FEED_FIELDS)).options(**_KEEP_MISFITS).csv(folder))
+    Say ``exported`` for files from ``export_in_time_order``, whose values may hold line breaks.
+    """
+    schema, options = _feed_format(exported)
+    return _typed_feed(spark.read.schema(schema).options(**options).csv(folder), exported)
 
 
-def stream_feed_files(spark: SparkSession, folder: str, files_per_step: int | None = 1) -> DataFrame:
+def stream_feed_files(
+    spark: SparkSession, folder: str, files_per_step: int | None = 1, exported: bool = False
+) -> DataFrame:
     """``read_feed_files`` for files that keep arriving in ``folder``, with each row's ``FILE_PATH``.
 
     ``files_per_step=None`` lets each step take all files that are waiting.
     """
-    return _typed_feed(_stream_text(spark, folder, FEED_FIELDS, _KEEP_MISFITS, files_per_step))
+    return _typed_feed(_stream_text(spark, folder, *_feed_format(exported), files_per_step), exported)
+
+
+def _feed_format(exported: bool) -> tuple[str, dict[str, str]]:
+    return (text_schema(EXPORT_FIELDS), EXPORT_OPTIONS) if exported else ("line string", _WHOLE_LINES)
 
 
 def _stream_text(
-    spark: SparkSession, folder: str, fields: Fields, options: dict[str, str], files_per_step: int | None
+    spark: SparkSession, folder: str, schema: str, options: dict[str, str], files_per_step: int | None
 ) -> DataFrame:
-    reader = spark.readStream.schema(text_schema(fields)).options(**options, **_ANY_FILE_AGE)
+    reader = spark.readStream.schema(schema).options(**options, **_ANY_FILE_AGE)
     if files_per_step is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_step)
     return reader.csv(folder).withColumn(FILE_PATH, F.col("_metadata.file_path"))
 
 
-def _without_bad_values(text: DataFrame, fields: Fields) -> DataFrame:
-    typed = {name: kind for name, kind in fields.items() if kind != "string"}
+def _as_text_columns(lines: DataFrame, names: Fields) -> DataFrame:
+    """Replace ``line`` by its leading fields under ``names``, and by ``n_fields``, the number of all."""
+    fields = F.col("fields")
+    split = lines.withColumn("fields", computed_once(split_line(F.col("line"))))
+    texts = [field_text(fields, place).alias(name) for place, name in enumerate(names)]
+    return split.select(*texts, *lines.drop("line").columns, F.size(fields).alias("n_fields"))
+
+
+def _typed_source(lines: DataFrame) -> DataFrame:
+    typed = {name: kind for name, kind in SOURCE_FIELDS.items() if kind != "string"}
     damaged = reduce(or_, (is_bad_value(F.col(name), kind) for name, kind in typed.items()))
-    casts = {name: F.col(name).try_cast(kind) for name, kind in typed.items()}
-    return text.where(~damaged).withColumns(casts)
+    sound = _as_text_columns(lines, SOURCE_FIELDS).where((F.col("n_fields") == len(SOURCE_FIELDS)) & ~damaged)
+    return sound.drop("n_fields").withColumns({name: F.col(name).try_cast(kind) for name, kind in typed.items()})
 
 
-def _typed_feed(text: DataFrame) -> DataFrame:
-    trusted = text.drop(*(name for name in FEED_FIELDS if name not in CLEAN_FIELDS))
+def _typed_feed(read: DataFrame, exported: bool) -> DataFrame:
+    text = read if exported else _as_text_columns(read, CLEAN_FIELDS)
+    trusted = text.select(*(name for name in text.columns if name in (*CLEAN_FIELDS, FILE_PATH)))
     return trusted.withColumns({name: parse_field(F.col(name), kind) for name, kind in CLEAN_FIELDS.items()})

@@ -6,7 +6,6 @@ Audits work on this form because it gives every line an address. Loaders work on
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.csv_text import is_blank
 from tillwatch.operators.ordering import running_totals
 from tillwatch.sources.csv_files import FILE_PATH
 
@@ -38,8 +37,8 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     is_header = F.col("line_no") == 1
     lines = archive.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
 
-    # Readers take the first line that isn't blank for the header, so a lost header needs a stand-in.
-    headers = archive.where(is_header & ~is_blank(F.col("line"))).select(*file_keys, "line")
+    # Readers take the first line with a visible character for the header, so a lost or blank one needs a stand-in.
+    headers = archive.where(is_header & F.col("line").rlike(r"[^\x00-\x20]")).select(*file_keys, "line")
     part_headers = (
         lines.select(*file_keys, "part")
         .distinct()
