@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.samples import odd_tables, write_tables
 from tillwatch import workflow
+from tillwatch.functions.transactions import TRAIN_PERCENT, split_number
 from tillwatch.models.candidates import CANDIDATES
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.training import train_models
@@ -24,6 +25,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables with enough frauds to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=2)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -47,12 +50,19 @@ def models(spark: SparkSession, sample_dir: str) -> dict[str, FraudModel]:
 
 @pytest.fixture
 def pretrained(models: dict[str, FraudModel], monkeypatch: pytest.MonkeyPatch) -> dict[str, FraudModel]:
-    """Hand jobs the shared ``models`` in place of training their own, which would take most of a test's time."""
+    """Hand jobs the shared ``models`` in place of training their own, which would take most of a test's time.
 
-    def use_each(_train, then, candidates=CANDIDATES):
+    A job that offers any row of the test side for training fails.
+    """
+
+    def use_each(train, then, candidates=CANDIDATES):
+        assert train.where(split_number() >= TRAIN_PERCENT).isEmpty(), "Test rows were offered for training."
         return {candidate.name: then(candidate.name, models[candidate.name]) for candidate in candidates}
 
-    monkeypatch.setattr(inputs, "train_model", lambda _train, candidate: models[candidate.name])
+    def use_one(train, candidate):
+        return use_each(train, lambda _, model: model, [candidate])[candidate.name]
+
+    monkeypatch.setattr(inputs, "train_model", use_one)
     for module in (training, live, workflow):
         monkeypatch.setattr(module, "train_each", use_each)
     return models

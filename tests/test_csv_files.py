@@ -117,11 +117,10 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_a_long_file_is_restored_in_parts_that_repeat_its_header(spark, tmp_path):
     lines = frame(spark, reversed(archive([["head", "a", "", "b", "c", "d", "e"], ["alone"]])), LINE_FIELDS)
 
-    n_files = restore_files(lines, str(tmp_path / "out"), lines_per_part=3)
+    restore_files(lines, str(tmp_path / "out"), lines_per_part=3)
 
     restored = [path.read_text().splitlines() for path in sorted((tmp_path / "out").rglob("*.txt"))]
     assert restored == [["head", "a", ""], ["head", "b", "c", "d"], ["head", "e"], ["alone"]]
-    assert n_files == 4
 
 
 def test_every_line_is_either_loaded_or_quarantined(spark, tmp_path):

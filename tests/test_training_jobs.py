@@ -5,9 +5,11 @@ from collections import Counter
 
 import pytest
 
+from tests.samples import odd_transactions, write_tables
 from tests.support import assert_same_rows, fetch, pairwise_roc_area, pointwise_pr_area
 from tillwatch.models.diagnostics import loss_curve
 from tillwatch.models.features import FULL, SMALL
+from tillwatch.models.fraud_model import FraudModel
 from tillwatch.plans import inputs, training
 from tillwatch.plans.features_sql import FULL_VECTORS, HAS_FULL_VECTOR, HAS_SMALL_VECTOR, SMALL_VECTORS
 from tillwatch.sources.tables import FEED, load_table
@@ -55,6 +57,30 @@ def test_models_score_every_vector_and_find_held_out_fraud(spark, sample_dir, pr
     assert sum(caught) / len(caught) > 0.6
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_another_job_finds_the_saved_model_and_gets_the_same_scores(spark, pretrained, tmp_path, name):
+    data_dir = write_tables(tmp_path, {"card_txns": odd_transactions()})
+
+    rows = getattr(training, f"train_{name}")(spark, data_dir).select("trans_num", "probability")
+
+    again = FraudModel.load(inputs.model_path(spark, data_dir, name)).score(inputs.cleaned_history(spark, data_dir))
+    assert_same_rows(rows.collect(), again.select(*rows.columns).collect())
+
+
+def test_raw_scores_lie_behind_each_probability(spark, sample_dir, pretrained):
+    rows = training.raw_model_scores(spark, sample_dir).collect()
+
+    for name in NAMES:
+        scored = pretrained[name].score(inputs.prepared_history(spark, sample_dir))
+        own = [(row.trans_num, row.side, row.probability) for row in rows if row.model == name]
+        assert_same_rows(own, scored.select("trans_num", "side", "probability").collect())
+    for row in rows:
+        is_boosted = row.model == "boosted_small"
+        derived = 1 / (1 + math.exp(-2 * row.raw_fraud)) if is_boosted else row.raw_fraud / 51
+        assert abs(row.raw_genuine + row.raw_fraud - (0 if is_boosted else 51)) < 1e-9
+        assert abs(row.probability - derived) < 1e-9 and row.prediction == (row.probability > 0.5)
+
+
 def test_comparison_describes_the_training_rows(spark, sample_dir, pretrained):
     rows = sorted(training.compare_models(spark, sample_dir).collect())
 
@@ -99,10 +125,7 @@ def test_reports_keep_their_rows_when_there_is_nothing_to_measure(spark, empty_d
     assert_same_rows(holdout, [(*[0] * 6, *[None] * 9)])
 
 
-def test_only_the_validation_winner_is_tested_and_saved(spark, sample_dir, monkeypatch):
-    saved = []
-    monkeypatch.setattr(training, "save_model", lambda _spark, model: saved.append(model))
-
+def test_only_the_validation_winner_is_tested_and_saved(spark, sample_dir):
     rows = sorted(training.select_model_on_validation(spark, sample_dir).collect())
 
     parts = ["number < 56", "number BETWEEN 56 AND 69", "number >= 70"]
@@ -111,7 +134,7 @@ def test_only_the_validation_winner_is_tested_and_saved(spark, sample_dir, monke
     winner = max(rows, key=lambda row: row.validation_auc)
     assert all(row.is_best == (row is winner) == (row.test_auc is not None) for row in rows)
     assert all(row.fit_auc > 0.9 and row.validation_auc > 0.8 for row in rows)
-    (model,) = saved
+    model = FraudModel.load(inputs.model_path(spark, sample_dir, "selected"))
     held_out = labelled_scores(model, inputs.held_out_rows(spark, sample_dir))
     assert winner.test_auc == pytest.approx(pairwise_roc_area(held_out))
 

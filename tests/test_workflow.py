@@ -12,6 +12,7 @@ from tillwatch.plans import files, inputs
 from tillwatch.plans.features_sql import HAS_FULL_VECTOR
 from tillwatch.plans.files_sql import CLEANED_TRANSACTIONS
 from tillwatch.sources.csv_files import read_feed_files
+from tillwatch.storage import list_names, shared_folder
 from tillwatch.workflow import run_workflow
 
 
@@ -55,7 +56,7 @@ def test_a_rerun_with_other_file_counts_doubles_nothing(spark, sample_dir, pretr
     for again, before in zip(stored(), first):
         assert before
         assert_same_rows(again, before)
-    assert len(list((tmp_path / "test_files").glob("*.csv"))) == 2
+    assert len(list((tmp_path / "test_files").rglob("*.csv"))) == 2
     assert {path.name for path in (tmp_path / "models").iterdir()} == set(pretrained)
 
     capsys.readouterr()
@@ -109,3 +110,16 @@ def test_job_command_runs_a_job_by_name(spark, sample_dir, capsys):
     main(["job", "split_class_balance", "--data", sample_dir])
 
     assert "fraud_pct" in capsys.readouterr().out
+
+
+def test_jobs_leave_one_copy_of_each_output_and_no_working_table(spark, odd_dir, tmp_path):
+    before = list_names(spark, shared_folder(spark))
+
+    for name in ("prepare_training_sets", "prepare_training_sets", "roc_auc"):
+        main(["job", name, "--data", odd_dir, "--keep-in", str(tmp_path)])
+
+    (table,) = tmp_path.glob("*/*")
+    assert table.name == "prepared"
+    assert spark.read.parquet(str(table)).count() == inputs.cleaned_history(spark, odd_dir).count()
+    left_behind = set(list_names(spark, shared_folder(spark))) - set(before)
+    assert not [name for name in left_behind if list_names(spark, f"{shared_folder(spark)}/{name}")]

@@ -13,20 +13,21 @@ from tillwatch.functions.transactions import TEST, TRAIN
 from tillwatch.models.candidates import BOOSTED_SMALL, CANDIDATES
 from tillwatch.models.evaluation import holdout_report, score_holdout, show_samples
 from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.promotion import live_model_path
 from tillwatch.models.selection import select_on_validation
 from tillwatch.models.training import train_model
 from tillwatch.operators.line_audit import malformed_lines, reconcile_files
 from tillwatch.operators.preparation import class_balance, only_side, prepare, split_by_number
 from tillwatch.plans import features, files, live, scorers, training
 from tillwatch.schema import ALERT_FIELDS, ddl
-from tillwatch.session import build_session
+from tillwatch.session import build_session, session_settings
 from tillwatch.sources.line_archive import archive_files
 from tillwatch.sources.ordered_export import EXPORT_FILES, export_in_time_order
 from tillwatch.sources.tables import spread
-from tillwatch.storage import lies_within, tidy_run, write_table
+from tillwatch.storage import OUTPUT_FOLDER_SETTING, lies_within, tidy_run, write_table
 from tillwatch.streaming.alerts import newest_alerts, register_alerts
 from tillwatch.streaming.service import AlertService, request_stop
-from tillwatch.workflow import ingest, run_workflow, store_training_sets
+from tillwatch.workflow import FILES_PER_STEP, ingest, run_workflow, store_training_sets
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -97,12 +98,12 @@ def _select(spark: SparkSession, arguments: Namespace) -> None:
 
 def _evaluate(spark: SparkSession, arguments: Namespace) -> None:
     """Measure a saved model on the labelled rows of a table of cleaned transactions."""
-    _show_quality(FraudModel.load(arguments.model), spread(spark.read.parquet(arguments.table)))
+    _show_quality(_load_model(spark, arguments), spread(spark.read.parquet(arguments.table)))
 
 
 def _score(spark: SparkSession, arguments: Namespace) -> None:
     """Score a table of cleaned transactions with a saved model."""
-    scored = FraudModel.load(arguments.model).score_all(spread(spark.read.parquet(arguments.table)))
+    scored = _load_model(spark, arguments).score_all(spread(spark.read.parquet(arguments.table)))
     write_table(scored.withColumn("prediction", prediction()), arguments.output)
 
 
@@ -116,12 +117,13 @@ def _serve(spark: SparkSession, arguments: Namespace) -> None:
     """Raise alerts from the feed files that arrive in a folder, until asked to stop."""
     service = AlertService(
         spark,
-        arguments.model,
+        live_model_path(spark, arguments.model),
         arguments.inbox,
         arguments.table,
         files_per_step=arguments.files_per_step,
         interval=arguments.interval,
         threshold=arguments.threshold,
+        exported=arguments.exported,
     )
     service.serve_until_asked_to_stop()
 
@@ -139,11 +141,17 @@ def _alerts(spark: SparkSession, arguments: Namespace) -> None:
 
 def _job(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made job on a data folder, and show its first rows or, given an output, store them all."""
-    result = named_jobs()[arguments.name](spark, arguments.data)
-    if arguments.output:
-        write_table(result, arguments.output)
-    else:
-        result.show(truncate=False)
+    settings = {OUTPUT_FOLDER_SETTING: arguments.keep_in} if arguments.keep_in else {}
+    with session_settings(spark, settings), tidy_run(spark):
+        result = named_jobs()[arguments.name](spark, arguments.data)
+        if arguments.output:
+            write_table(result, arguments.output)
+        else:
+            result.show(truncate=False)
+
+
+def _load_model(spark: SparkSession, arguments: Namespace) -> FraudModel:
+    return FraudModel.load(live_model_path(spark, arguments.model))
 
 
 def _show_quality(model: FraudModel, rows: DataFrame) -> None:
@@ -177,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add(_run, "sources", replaces="output")
     run.add_argument("--files", type=int, help="number of exported test files (default: by size)")
-    run.add_argument("--files-per-step", type=int, help="files in each step of the stream (default: by size)")
+    run.add_argument("--files-per-step", type=int, default=FILES_PER_STEP, help="of the stream (default: %(default)s)")
     add(_ingest, "sources", replaces="output")
     add(_audit, "source", replaces="output")
     add(_prepare, "table", replaces="output")
@@ -194,8 +202,10 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--files-per-step", type=int, default=1, help="default: %(default)s")
     serve.add_argument("--interval", default="5 seconds", help="time between looks for files (default: %(default)s)")
     serve.add_argument("--threshold", type=float, default=ALERT_THRESHOLD, help="alert above it (default: %(default)s)")
+    serve.add_argument("--exported", action="store_true", help="the files come from the export command")
     add(_stop, "table")
     add(_alerts, "table")
     job = add(_job, "data", replaces="output")
     job.add_argument("name", choices=named_jobs(), metavar="NAME", help="one of: %(choices)s")
+    job.add_argument("--keep-in", metavar="PATH", help="folder for the tables and models that the job keeps")
     return parser

@@ -25,13 +25,14 @@ class FraudModel:
         *encoder_stages, classifier = PipelineModel.load(path).stages
         return cls(Encoder(*encoder_stages), classifier)
 
-    def save(self, path: str) -> None:
-        """Store the model in place of any earlier one.
+    def save(self, path: str) -> str:
+        """Store the model in place of any earlier one, and return its path.
 
         The result is a stock ``PipelineModel``: any Spark job can load it and score cleaned rows, with or
         without this library.
         """
         PipelineModel([*self.encoder.stages, self.classifier]).write().overwrite().save(path)
+        return path
 
     def score_all(self, transactions: DataFrame) -> DataFrame:
         """Add the fraud ``probability`` to every row of a table or stream; null where there is no vector."""
@@ -42,3 +43,13 @@ class FraudModel:
     def score(self, transactions: DataFrame) -> DataFrame:
         """The rows that have a vector, with their fraud ``probability``."""
         return self.score_all(transactions.where(self.encoder.features.is_scorable()))
+
+    def raw_scores(self, transactions: DataFrame) -> DataFrame:
+        """``score``, with the figures behind the probability: ``raw_genuine`` and ``raw_fraud``.
+
+        For a forest they are the trees' summed votes for each class, and for boosting the margin and its negative.
+        """
+        classified = self.classifier.transform(self.encoder.encode(transactions))
+        raw, probability = vector_to_array(F.col("rawPrediction")), vector_to_array(F.col("probability"))[1]
+        scores = [raw[0].alias("raw_genuine"), raw[1].alias("raw_fraud"), probability.alias("probability")]
+        return classified.select(*transactions.columns, *scores)

@@ -1,5 +1,6 @@
 """Ready-made jobs over a data folder. Each takes ``(spark, data_dir)`` and returns its result.
 
-Tables that a job stores go to a new folder under ``spark.checkpoint.dir``. Where a result can be stated in
-SQL, the ``*_sql`` module beside the job does so for DuckDB, and the tests hold the job to it.
+Batch jobs keep their tables and models at ``storage.output_path``, where a rerun replaces them. The tables of
+replayed streams are working data. Where a result can be stated in SQL, the ``*_sql`` module beside the job does so
+for DuckDB, and the tests hold the job to it.
 """

@@ -9,7 +9,7 @@ from tillwatch.operators.preparation import class_balance, split_at_random
 from tillwatch.plans.inputs import cleaned_history, prepared_history, train_rows
 from tillwatch.schema import EVENT_TIME, TEXT_FEATURES
 from tillwatch.sources.tables import FEED, HISTORY, load_table
-from tillwatch.storage import fresh_path, write_table
+from tillwatch.storage import output_path, write_table
 from tillwatch.workflow import store_training_sets
 
 _CATEGORICAL_INPUTS = (*TEXT_FEATURES, "transaction_hour", *BINS)
@@ -17,7 +17,7 @@ _CATEGORICAL_INPUTS = (*TEXT_FEATURES, "transaction_hour", *BINS)
 
 def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the history, split it 70/30 by transaction number, add time features and store both sides."""
-    return store_training_sets(cleaned_history(spark, data_dir), fresh_path(spark, "prepared"))
+    return store_training_sets(cleaned_history(spark, data_dir), output_path(spark, data_dir, "prepared"))
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,8 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unscorable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store whole the live rows that lack a numeric input, and list which inputs each one lacks."""
-    quarantine = write_table(unscorable(load_table(spark, data_dir, FEED)), fresh_path(spark, "unscorable"))
+    incomplete = unscorable(load_table(spark, data_dir, FEED))
+    quarantine = write_table(incomplete, output_path(spark, data_dir, "unscorable"))
     return quarantine.select("arrival_no", "batch_no", "trans_num", "missing", "blocks_small")
 
 

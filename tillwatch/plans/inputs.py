@@ -1,6 +1,5 @@
 """The inputs that several jobs start from."""
 
-import math
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
@@ -15,12 +14,9 @@ from tillwatch.operators.preparation import clean, only_side, prepare
 from tillwatch.operators.reshape import combine
 from tillwatch.sources.line_archive import restore_files
 from tillwatch.sources.tables import FEED, FEED_ARCHIVE, HISTORY, SOURCE_ARCHIVES, load_table, spread
-from tillwatch.storage import fresh_path, temporary_folder
+from tillwatch.storage import output_path, temporary_folder
 from tillwatch.streaming.deliveries import DeliveryQueue, queue_deliveries
 
-# A stream takes one file per step, unless that would stretch a backlog over more steps than this.
-MAX_BACKLOG_STEPS = 20
-
 
 def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled history as the 19 cleaned columns."""
@@ -52,11 +48,14 @@ def trained_model(spark: SparkSession, data_dir: str, candidate: Candidate) -> F
     return train_model(train_rows(spark, data_dir), candidate)
 
 
-def save_model(spark: SparkSession, model: FraudModel) -> str:
-    """Save a model in a new folder and return its path."""
-    path = fresh_path(spark, "model")
-    model.save(path)
-    return path
+def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the jobs save the model ``name`` of a data folder, unless they are given another path."""
+    return output_path(spark, data_dir, f"models/{name}")
+
+
+def saved_model(spark: SparkSession, data_dir: str, candidate: Candidate) -> str:
+    """Train the candidate on the train side, save it at its ``model_path`` and return that."""
+    return trained_model(spark, data_dir, candidate).save(model_path(spark, data_dir, candidate.name))
 
 
 def source_lines(spark: SparkSession, data_dir: str, sources: Iterable[str] = SOURCE_ARCHIVES) -> DataFrame:
@@ -77,17 +76,12 @@ def source_folders(spark: SparkSession, data_dir: str) -> Iterator[list[str]]:
 
 
 @contextmanager
-def feed_backlog(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, int]]:
-    """A folder with the feed's CSV files, and how many a step should take, for the length of a block."""
+def feed_backlog(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder with the feed's CSV files, for the length of a block."""
     with temporary_folder(spark, "feed-files") as folder:
         inbox = f"{folder}/inbox"
-        n_files = restore_files(load_table(spark, data_dir, FEED_ARCHIVE), inbox)
-        yield inbox, backlog_step_size(n_files)
-
-
-def backlog_step_size(n_files: int) -> int:
-    """How many files each step should take when ``n_files`` are waiting."""
-    return max(1, math.ceil(n_files / MAX_BACKLOG_STEPS))
+        restore_files(load_table(spark, data_dir, FEED_ARCHIVE), inbox)
+        yield inbox
 
 
 def feed_deliveries(spark: SparkSession, data_dir: str) -> AbstractContextManager[DeliveryQueue]:

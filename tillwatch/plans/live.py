@@ -5,26 +5,27 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.scores import prediction
+from tillwatch.functions.scores import is_flagged, prediction
 from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_FULL
 from tillwatch.models.features import FULL, Encoder
 from tillwatch.models.training import train_each
 from tillwatch.operators.alerts import to_alerts
-from tillwatch.plans.inputs import (
-    backlog_step_size,
-    feed_backlog,
-    feed_deliveries,
-    save_model,
-    train_rows,
-    trained_model,
-)
-from tillwatch.schema import EVENT_TIME
+from tillwatch.plans.inputs import feed_backlog, feed_deliveries, model_path, saved_model, train_rows, trained_model
+from tillwatch.schema import ALERT_FIELDS, EVENT_TIME
 from tillwatch.session import small_table
 from tillwatch.sources.line_archive import restore_files
 from tillwatch.sources.tables import FEED, FEED_ARCHIVE, SCORE_LOG, load_table, spread
 from tillwatch.storage import fresh_path, materialize, move, partition_numbers, temporary_folder
 from tillwatch.streaming import monitors
-from tillwatch.streaming.alerts import ALERT_VIEW, alert_job, newest_alerts, register_alerts
+from tillwatch.streaming.alerts import (
+    ALERT_VIEW,
+    LiveAlertView,
+    alert_job,
+    newest_alerts,
+    raise_alerts,
+    register_alerts,
+    total_traffic,
+)
 from tillwatch.streaming.deliveries import DeliveryQueue, even_deliveries, queue_deliveries
 from tillwatch.streaming.scoring import feed_alert_job, feed_score_job
 from tillwatch.streaming.service import AlertService, request_stop
@@ -44,13 +45,22 @@ _POLL_FIELDS = {
     "alert_amt": "double",
     "newest_alert": "timestamp_ntz",
 }
+_LOOK_FIELDS = {
+    "look_no": "int",
+    "batch_no": "int",
+    "n_received": "bigint",
+    "n_scored": "bigint",
+    "n_alerts": "bigint",
+    "newest_alert": "timestamp_ntz",
+    "n_batch_alerts": "bigint",
+}
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed's CSV files with the full forest, and return the table ``fraud_alerts``."""
     model = trained_model(spark, data_dir, FOREST_FULL)
-    with feed_backlog(spark, data_dir) as (inbox, files_per_step):
-        job = alert_job(spark, model, inbox, fresh_path(spark, "alerts"), files_per_step)
+    with feed_backlog(spark, data_dir) as inbox:
+        job = alert_job(spark, model, inbox, fresh_path(spark, "alerts"))
         job.run_to_end()
     return register_alerts(job.read_output())
 
@@ -67,19 +77,19 @@ def live_alert_service(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row is what an analyst's query of ``fraud_alerts`` gave: one after each instalment of files, with
     the service running, and a last one after it has stopped.
     """
-    model_path = save_model(spark, trained_model(spark, data_dir, FOREST_FULL))
+    forest_path = saved_model(spark, data_dir, FOREST_FULL)
     table = fresh_path(spark, "alerts")
     archive = load_table(spark, data_dir, FEED_ARCHIVE)
     instalment = even_deliveries(archive.select("file_id").distinct(), "file_id", INSTALMENTS)
     polls = []
 
     def poll(service: AlertService) -> None:
-        polls.append((len(polls) + 1, service.is_running, *service.sql(_ALERTS_SO_FAR).first()))
+        polls.append((len(polls) + 1, service.is_running, *spark.sql(_ALERTS_SO_FAR).first()))
 
     with temporary_folder(spark, "feed-files") as folder:
         waiting_room, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        n_files = restore_files(archive.select(instalment.alias("instalment"), "*"), waiting_room)
-        with AlertService(spark, model_path, inbox, table, backlog_step_size(n_files)) as service:
+        restore_files(archive.select(instalment.alias("instalment"), "*"), waiting_room)
+        with AlertService(spark, forest_path, inbox, table) as service:
             for number in partition_numbers(spark, waiting_room, "instalment"):
                 move(spark, f"{waiting_room}/instalment={number}", f"{inbox}/{number}")
                 service.catch_up()
@@ -90,19 +100,50 @@ def live_alert_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, polls, _POLL_FIELDS)
 
 
+def alerts_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what plain SQL on ``fraud_alerts`` sees of one unbroken stream, before any delivery and after each.
+
+    Beside each look are the rows that the stream has received and scored, and the alerts that a batch raises on them.
+    """
+    model, table = trained_model(spark, data_dir, FOREST_FULL), fresh_path(spark, "alerts")
+    flagged = model.score(load_table(spark, data_dir, FEED)).where(is_flagged())
+    batch_alerts = dict(flagged.groupBy("batch_no").count().collect())
+    looks, delivered, steps = [], [], {}
+
+    def look(batch_no: int | None) -> None:
+        n_alerts, _, newest = spark.sql(_ALERTS_SO_FAR).first()
+        n_expected = sum(batch_alerts.get(number, 0) for number in delivered)
+        looks.append((len(looks), batch_no, *total_traffic(steps.values()).values(), n_alerts, newest, n_expected))
+
+    with feed_deliveries(spark, data_dir) as queue:
+        job = raise_alerts(model, queue.stream, table)
+        view, query = LiveAlertView(job, table), job.start()
+        try:
+            look(None)
+            while (batch_no := queue.deliver_next(query)) is not None:
+                view.go_live()
+                delivered.append(batch_no)
+                steps.update((step.batchId, step) for step in query.recentProgress if step.numInputRows)
+                look(batch_no)
+        finally:
+            query.stop()
+    return small_table(spark, looks, _LOOK_FIELDS)
+
+
 def stream_alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts from the typed feed with a saved forest, across a stop and a fresh start."""
-    model_path = save_model(spark, trained_model(spark, data_dir, FOREST_FULL))
+    forest_path = saved_model(spark, data_dir, FOREST_FULL)
     table = fresh_path(spark, "alerts")
     with feed_deliveries(spark, data_dir) as queue:
-        queue.play(feed_alert_job(queue.stream, model_path, table), through=LAST_DELIVERY_BEFORE_RESTART)
-        return queue.play(feed_alert_job(queue.stream, model_path, table))
+        queue.play(feed_alert_job(queue.stream, forest_path, table), through=LAST_DELIVERY_BEFORE_RESTART)
+        return queue.play(feed_alert_job(queue.stream, forest_path, table))
 
 
 def stream_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed with the saved forest, then resume with the saved boosted model into the same table."""
     train, candidates = train_rows(spark, data_dir), [FOREST_FULL, BOOSTED_SMALL]
-    forest_path, boosted_path = train_each(train, lambda _, model: save_model(spark, model), candidates).values()
+    paths = train_each(train, lambda name, model: model.save(model_path(spark, data_dir, name)), candidates)
+    forest_path, boosted_path = paths.values()
     table = fresh_path(spark, "scores")
     with feed_deliveries(spark, data_dir) as queue:
         before = feed_score_job(queue.stream, forest_path, FOREST_FULL.name, table)
@@ -138,7 +179,7 @@ def stream_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts from ready-made scores, with the job interrupted halfway and started again."""
-    with _log_instalments(spark, data_dir) as queue:
+    with _log_instalments(spark, data_dir, *ALERT_FIELDS) as queue:
         job = append_rows(to_alerts(queue.stream, keep=["score_id", "model"]), fresh_path(spark, "alerts"))
         queue.play(job, through=INSTALMENTS // 2)
         return register_alerts(queue.play(job))
@@ -146,16 +187,16 @@ def stream_score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each scorer's alert count, confusion matrix, precision and recall current as scores arrive."""
-    with _log_instalments(spark, data_dir) as queue:
+    with _log_instalments(spark, data_dir, "probability", "is_fraud") as queue:
         return queue.play(monitors.running_metrics(queue.stream, fresh_path(spark, "running-metrics")))
 
 
 def stream_daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily alert totals per scorer and merchant category current as scores arrive, however late."""
-    with _log_instalments(spark, data_dir) as queue:
+    with _log_instalments(spark, data_dir, "probability", EVENT_TIME, "category", "amt") as queue:
         return queue.play(monitors.daily_alert_totals(queue.stream, fresh_path(spark, "daily-alerts")))
 
 
-def _log_instalments(spark: SparkSession, data_dir: str) -> AbstractContextManager[DeliveryQueue]:
-    log = load_table(spark, data_dir, SCORE_LOG)
+def _log_instalments(spark: SparkSession, data_dir: str, *columns: str) -> AbstractContextManager[DeliveryQueue]:
+    log = load_table(spark, data_dir, SCORE_LOG).select("score_id", "model", *columns)
     return queue_deliveries(log, even_deliveries(log, "score_id", INSTALMENTS))

@@ -1,40 +1,62 @@
 """Jobs that train the candidate models on the labelled history and judge them."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.functions.scores import CELLS, RATIO_DECIMALS, is_scored, prediction, ratios
 from tillwatch.functions.transactions import TEST, TRAIN, is_fraud, label
 from tillwatch.models import diagnostics, evaluation, selection
 from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_FULL, FOREST_SMALL, Candidate
+from tillwatch.models.explanation import alert_contributions, rule_table
 from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.promotion import ModelRegistry, challenge
 from tillwatch.models.training import train_each
 from tillwatch.operators.losses import losses_before_first_alert
 from tillwatch.operators.preparation import only_side
+from tillwatch.operators.reshape import combine
 from tillwatch.plans.inputs import (
     cleaned_history,
     held_out_rows,
     history_to_score,
-    save_model,
+    model_path,
+    saved_model,
     train_rows,
     trained_model,
 )
 from tillwatch.sources.tables import FEED, load_table, spread
-from tillwatch.storage import fresh_path, write_table
+from tillwatch.storage import output_path, write_table
 
+# Deliveries up to this one are labelled in time for retraining. The later ones are the trial.
+LAST_DELIVERY_FOR_RETRAINING = 6
 
-def train_forest_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the random forest on all 15 features, and score both sides of the history."""
-    return _train_save_and_score(spark, data_dir, FOREST_FULL)
 
+def train_forest_full(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Train the random forest on all 15 features, save it and score both sides of the history.
 
-def train_forest_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the random forest on six features, and score both sides of the history."""
-    return _train_save_and_score(spark, data_dir, FOREST_SMALL)
+    It is saved at ``path``, or else as ``forest_full`` under ``inputs.model_path``.
+    """
+    return _train_save_and_score(spark, data_dir, FOREST_FULL, path)
 
 
-def train_boosted_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the boosted trees on six features, and score both sides of the history."""
-    return _train_save_and_score(spark, data_dir, BOOSTED_SMALL)
+def train_forest_small(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """``train_forest_full`` for ``forest_small``, the random forest on six features."""
+    return _train_save_and_score(spark, data_dir, FOREST_SMALL, path)
+
+
+def train_boosted_small(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """``train_forest_full`` for ``boosted_small``, the boosted trees on six features."""
+    return _train_save_and_score(spark, data_dir, BOOSTED_SMALL, path)
+
+
+def raw_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the history with all three candidates, giving the votes or the margin behind each probability."""
+    history = history_to_score(spark, data_dir)
+    scored = combine(
+        model.raw_scores(history).withColumn("model", F.lit(name))
+        for name, model in train_each(train_rows(spark, data_dir), lambda _, model: model).items()
+    )
+    verdict = ["raw_genuine", "raw_fraud", "probability", prediction().alias("prediction")]
+    return scored.select("model", "trans_num", "side", "amt", label().alias("label"), *verdict)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +87,26 @@ def fraud_before_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses_before_first_alert(model.score_all(load_table(spark, data_dir, FEED).where(is_fraud())))
 
 
-def select_model_on_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the candidate that does best on validation rows, test it alone and save it for the stream."""
+def select_model_on_validation(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Pick the candidate that does best on validation rows, test it alone and save it for the stream.
+
+    It is saved at ``path``, or else as ``selected`` under ``inputs.model_path``.
+    """
     winner, report = selection.select_on_validation(cleaned_history(spark, data_dir))
-    save_model(spark, winner)
+    winner.save(path or model_path(spark, data_dir, "selected"))
     return report
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the full forest with the first deliveries, and make it live only if it does better on the later ones.
+
+    Both models go into the ``ModelRegistry`` at the output path ``registry``.
+    """
+    feed, is_early = load_table(spark, data_dir, FEED), F.col("batch_no") <= LAST_DELIVERY_FOR_RETRAINING
+    registry = ModelRegistry(spark, output_path(spark, data_dir, "registry"))
+    return challenge(registry, FOREST_FULL, train_rows(spark, data_dir), feed.where(is_early), feed.where(~is_early))
+
+
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each candidate's ROC area from three folds of the train side."""
     return selection.cross_validate(train_rows(spark, data_dir))
@@ -94,9 +129,21 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.feature_importance(spark, trained_model(spark, data_dir, FOREST_FULL))
 
 
+def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the full forest's splits as a table for auditors, with the held-out rows and frauds at each node."""
+    rules = rule_table(trained_model(spark, data_dir, FOREST_FULL), held_out_rows(spark, data_dir))
+    return write_table(rules, output_path(spark, data_dir, "forest_rules"))
+
+
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell why the full forest flags each live transaction, by dividing its probability among the 15 features."""
+    model = trained_model(spark, data_dir, FOREST_FULL)
+    return alert_contributions(model, load_table(spark, data_dir, FEED), keep=["arrival_no"])
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed without its labels, from nothing but a saved boosted model, and store the scores."""
-    model = FraudModel.load(save_model(spark, trained_model(spark, data_dir, BOOSTED_SMALL)))
+    model = FraudModel.load(saved_model(spark, data_dir, BOOSTED_SMALL))
     scored = model.score_all(spread(load_table(spark, data_dir, FEED)).drop("is_fraud")).select(
         "arrival_no",
         "trans_num",
@@ -104,16 +151,16 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "probability",
         prediction().alias("prediction"),
     )
-    return write_table(scored, fresh_path(spark, "scores"))
+    return write_table(scored, output_path(spark, data_dir, "scores"))
 
 
 def _measure_candidates(spark: SparkSession, data_dir: str, rows: DataFrame) -> dict[str, Row]:
     return train_each(train_rows(spark, data_dir), lambda _, model: evaluation.measure(model, rows))
 
 
-def _train_save_and_score(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
+def _train_save_and_score(spark: SparkSession, data_dir: str, candidate: Candidate, path: str | None) -> DataFrame:
     model = trained_model(spark, data_dir, candidate)
-    save_model(spark, model)
+    model.save(path or model_path(spark, data_dir, candidate.name))
     return model.score(history_to_score(spark, data_dir)).select(
         "trans_num", "side", "amt", label().alias("label"), "probability", prediction().alias("prediction")
     )

@@ -3,7 +3,7 @@
 Audits work on this form because it gives every line an address. Loaders work on files.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ordering import running_totals
@@ -26,8 +26,8 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("file_id", F.col("lines_so_far").alias("line_no"), "line")
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> int:
-    """Write the archived files, line for line, under a new ``folder``, and return how many were written.
+def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Write the archived files, line for line, under a new ``folder``.
 
     Each column but ``line_no`` and ``line`` becomes a level of subfolders, such as ``file_id=<id>``. A long
     file comes back in several parts that each repeat its header, so that no task has to write a whole file
@@ -46,17 +46,14 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
         .withColumns({"line_no": F.lit(1), "line": F.coalesce("line", F.lit("header missing"))})
     )
 
-    written = Observation()
     (
         part_headers.unionByName(lines.where(~is_header))
         .repartition(*file_keys, "part")
-        .observe(written, F.count_if(is_header).alias("n_files"))
         .sortWithinPartitions(*file_keys, "part", is_header.desc(), "line_no")
         .drop("line_no")
         .write.partitionBy(*file_keys, "part")
         .text(folder)
     )
-    return written.get["n_files"]
 
 
 def folder_value(name: str) -> Column:

@@ -8,26 +8,31 @@ from pyspark.sql import functions as F
 from tillwatch.functions.csv_text import DIALECT, parse_field, spell_double, text_schema
 from tillwatch.schema import EVENT_TIME, EXPORT_FIELDS
 from tillwatch.session import small_table
-from tillwatch.storage import date_in_name_order
+from tillwatch.sources.csv_files import EXPORT_OPTIONS
 
 EXPORT_FILES = 500
 
-# A file with fewer rows is not worth a task of its own, so such files are written several to a task.
-MIN_ROWS_FOR_OWN_TASK = 20_000
-SMALL_FILES_PER_TASK = 64
+# There is a task for every so many rows or so many files, until each file has its own.
+ROWS_PER_TASK = 20_000
+FILES_PER_TASK = 64
+
+# Tasks' shares come from a sample. Files leave this much room, so that few tasks end on a tiny extra one.
+_ROOM = 1.1
 
 # Spark's default format would cut times to milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def export_in_time_order(transactions: DataFrame, folder: str, n_files: int = EXPORT_FILES) -> None:
+def export_in_time_order(
+    transactions: DataFrame, folder: str, n_files: int = EXPORT_FILES, n_rows: int | None = None
+) -> None:
     """Replace the content of ``folder`` by at most ``n_files`` files of similar size.
 
-    Taken by name, or as a stream takes them, the files hold the rows in ascending time, unknown times
-    first. One range shuffle both orders and sizes them. Its key goes on beyond the time, so that a crowded
-    instant, or a flood of copies of one transaction, spreads over several files.
+    Taken by name, as ``streaming.deliveries.replay_files`` does, the files hold the rows in ascending time, unknown
+    times first. One range shuffle both orders and sizes them. Its key goes on beyond the time, so that a crowded
+    instant, or a flood of copies of one transaction, spreads over several files. A known ``n_rows`` saves a scan.
     """
-    n_tasks, rows_per_file = plan_files(transactions.count(), n_files)
+    n_tasks, rows_per_file = plan_files(transactions.count() if n_rows is None else n_rows, n_files)
     columns = [
         spell_double(F.col(name)).alias(name) if kind == "double" else name
         for name, kind in EXPORT_FIELDS.items()
@@ -41,22 +46,22 @@ def export_in_time_order(transactions: DataFrame, folder: str, n_files: int = EX
         .options(**DIALECT, header=True, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=rows_per_file)
         .csv(folder)
     )
-    date_in_name_order(transactions.sparkSession, folder)
 
 
 def plan_files(n_rows: int, n_files: int) -> tuple[int, int]:
     """The number of writing tasks, and the rows after which a task begins its next file."""
-    if n_rows >= n_files * MIN_ROWS_FOR_OWN_TASK:
-        return n_files, n_rows
-    n_tasks = math.ceil(n_files / SMALL_FILES_PER_TASK)
+    n_tasks = min(n_files, max(math.ceil(n_rows / ROWS_PER_TASK), math.ceil(n_files / FILES_PER_TASK)))
     # Every task may end on a short file, and those must fit within ``n_files`` too.
-    return n_tasks, max(1, math.ceil(n_rows / (n_files - n_tasks + 1)))
+    fewest_rows = max(1, math.ceil(n_rows / (n_files - n_tasks + 1)))
+    if n_tasks == 1:
+        return n_tasks, fewest_rows
+    share = math.ceil(_ROOM * n_rows / n_tasks)
+    return n_tasks, max(fewest_rows, share // max(1, share // fewest_rows))
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The exported rows, each with ``file_no``: its file's position by name, from 1."""
-    reader = spark.read.schema(text_schema(EXPORT_FIELDS))
-    text = reader.options(**DIALECT, header=True, multiLine=True, lineSep="\n").csv(folder)
+    text = spark.read.schema(text_schema(EXPORT_FIELDS)).options(**EXPORT_OPTIONS).csv(folder)
 
     names = sorted(path.rpartition("/")[2] for path in text.inputFiles())
     positions = small_table(spark, list(enumerate(names, start=1)), {"file_no": "int", "file_name": "string"})

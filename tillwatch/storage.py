@@ -4,8 +4,10 @@ Working data lives under ``spark.checkpoint.dir``, so it outlives the loss of an
 through Hadoop's file-system layer and may use any scheme that the cluster supports.
 """
 
+import atexit
+import hashlib
+import shutil
 import tempfile
-import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -16,23 +18,36 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.tillwatch.outputFolder"
 
+_FALLBACK_FOLDER_SETTING = "spark.tillwatch.fallbackFolder"
 _RUN_FOLDER_SETTING = "spark.tillwatch.runFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for working data. Only a single-machine session may leave it unset."""
+    """The folder for working data. Only a single machine may leave it unset, and gets one until the process ends."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.conf.get(_FALLBACK_FOLDER_SETTING, None)
     if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tillwatch-")
+        folder = context.getCheckpointDir() or _local_folder(context.master)
+        spark.conf.set(_FALLBACK_FOLDER_SETTING, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the ready-made jobs keep the table or model ``name`` that they make of a data folder, on every run.
+
+    That is ``<outputs>/<data folder's name>-<digest of its path>/<name>``. ``<outputs>`` is the folder in the
+    setting ``spark.tillwatch.outputFolder``, or else ``outputs`` in the shared folder.
+    """
+    outputs = spark.conf.get(OUTPUT_FOLDER_SETTING, None) or f"{shared_folder(spark).rstrip('/')}/outputs"
+    source = _full_name(spark, data_dir)
+    label = "".join(character if character.isalnum() else "-" for character in source.rpartition("/")[2])
+    return f"{outputs.rstrip('/')}/{label}-{hashlib.sha256(source.encode()).hexdigest()[:8]}/{name}"
+
+
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other job or run uses."""
     folder = spark.conf.get(_RUN_FOLDER_SETTING, None) or shared_folder(spark)
@@ -93,12 +108,7 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether ``location`` is ``folder`` or something inside it, however the two are spelled."""
-
-    def full_name(spelling: str) -> str:
-        file_system, path = _locate(spark, spelling)
-        return f"{str(file_system.makeQualified(path)).rstrip('/')}/"
-
-    return full_name(location).startswith(full_name(folder))
+    return f"{_full_name(spark, location)}/".startswith(f"{_full_name(spark, folder)}/")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -132,16 +142,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
-def date_in_name_order(spark: SparkSession, folder: str) -> None:
-    """Give a folder's files rising modification times by name, which is how file streams order them.
+def _local_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    folder = tempfile.mkdtemp(prefix="tillwatch-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
-    Object stores keep their own times and ignore this.
-    """
-    file_system, path = _locate(spark, folder)
-    files = sorted((status.getPath() for status in file_system.listStatus(path)), key=str)
-    now = int(time.time())
-    for seconds_ago, file in enumerate(reversed(files)):
-        file_system.setTimes(file, 1000 * (now - seconds_ago), -1)
+
+def _full_name(spark: SparkSession, location: str) -> str:
+    file_system, path = _locate(spark, location)
+    return str(file_system.makeQualified(path)).rstrip("/")
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

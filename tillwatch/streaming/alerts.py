@@ -1,13 +1,20 @@
 """Raising alerts from arriving feed files, and querying them."""
 
+import threading
+import time
+from collections.abc import Iterable
+
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillwatch.functions.scores import ALERT_THRESHOLD
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.operators.alerts import PAGE_SIZE, to_alerts
 from tillwatch.schema import ALERT_FIELDS, EVENT_TIME
+from tillwatch.session import small_table
 from tillwatch.sources.csv_files import stream_feed_files
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.sinks import append_rows
@@ -33,20 +40,61 @@ def alert_job(
     table: str,
     files_per_step: int | None = 1,
     threshold: float = ALERT_THRESHOLD,
+    exported: bool = False,
 ) -> StreamJob:
     """The job that scores the feed files arriving in ``inbox`` and appends their alerts to ``table``.
 
     It keeps no state and never shuffles. A row alerts if it has a vector and scores above ``threshold``.
     """
-    scored = model.score_all(stream_feed_files(spark, inbox, files_per_step)).select(*ALERT_FIELDS)
+    return raise_alerts(model, stream_feed_files(spark, inbox, files_per_step, exported), table, threshold)
+
+
+def raise_alerts(model: FraudModel, feed: DataFrame, table: str, threshold: float = ALERT_THRESHOLD) -> StreamJob:
+    """``alert_job`` for any stream of cleaned transactions."""
+    scored = model.score_all(feed).select(*ALERT_FIELDS)
     counts = [F.count("*").alias("n_streamed"), F.count("probability").alias("n_scored")]
     return append_rows(to_alerts(scored.observe(TRAFFIC_METRICS, *counts), threshold=threshold), table)
 
 
-def recent_traffic(query: StreamingQuery) -> dict[str, int]:
-    """The rows that an alert job read and scored in the steps which its query still remembers."""
-    steps = [step.observedMetrics[TRAFFIC_METRICS] for step in query.recentProgress if step.numInputRows]
-    return {name: sum(step[name] for step in steps) for name in ("n_streamed", "n_scored")}
+def total_traffic(steps: Iterable[StreamingQueryProgress]) -> dict[str, int]:
+    """The rows that an alert job read and scored in the given steps."""
+    totals = {"n_streamed": 0, "n_scored": 0}
+    for step in steps:
+        for name in totals if step.numInputRows else ():
+            totals[name] += step.observedMetrics[TRAFFIC_METRICS][name]
+    return totals
+
+
+class LiveAlertView:
+    """Makes ``fraud_alerts`` mean whatever an alert job has committed at the time of each SQL query.
+
+    The view is SQL text over the table's path, which Spark resolves anew for every query, commit log included. That
+    takes a first file to read the columns from, so the name stands for an empty table until the job has written one.
+    """
+
+    def __init__(self, job: StreamJob, table: str) -> None:
+        self._job, self._table = job, table
+        self._is_live, self._lock = False, threading.Lock()
+        register_alerts(small_table(job.spark, [], ALERT_FIELDS))
+
+    def follow(self, query: StreamingQuery, check_seconds: float = 0.05) -> None:
+        """Go live now if the table has a file, or else in the background as soon as ``query`` commits one."""
+
+        def wait_for_first_file() -> None:
+            while not self.go_live() and query.isActive:
+                time.sleep(check_seconds)
+
+        if not self.go_live():
+            InheritableThread(wait_for_first_file, session=self._job.spark, daemon=True).start()
+
+    def go_live(self) -> bool:
+        """Point the name at the table if that is possible yet, and say whether it now points there."""
+        with self._lock:
+            if not self._is_live and self._job.read_output().inputFiles():
+                source = "parquet.`" + self._table.replace("`", "``") + "`"
+                self._job.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {ALERT_VIEW} AS SELECT * FROM {source}")
+                self._is_live = True
+            return self._is_live
 
 
 def register_alerts(alerts: DataFrame) -> DataFrame:

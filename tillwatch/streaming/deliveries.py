@@ -1,4 +1,4 @@
-"""Playing a recorded table through a stream job, one delivery per step, for backfills and rehearsals."""
+"""Playing recorded tables and files through a stream job in order, for backfills and rehearsals."""
 
 from collections import deque
 from collections.abc import Iterator
@@ -6,8 +6,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tillwatch.storage import make_folder, move, partition_numbers, temporary_folder
+from tillwatch.session import session_settings
+from tillwatch.storage import list_names, make_folder, move, partition_numbers, temporary_folder
 from tillwatch.streaming.job import StreamJob, catch_up
 
 _DELIVERY = "delivery"
@@ -36,13 +39,43 @@ class DeliveryQueue:
         try:
             catch_up(query)
             while self._waiting and (through is None or self._waiting[0] <= through):
-                number = self._waiting.popleft()
-                move(self._spark, f"{self._waiting_room}/{_DELIVERY}={number}", f"{self._inbox}/{number}")
-                catch_up(query)
+                self.deliver_next(query)
         finally:
             query.stop()
         return job.read_output()
 
+    def deliver_next(self, query: StreamingQuery) -> int | None:
+        """Let the next delivery in, wait until the running ``query`` has committed it, and return its number."""
+        if not self._waiting:
+            return None
+        number = self._waiting.popleft()
+        move(self._spark, f"{self._waiting_room}/{_DELIVERY}={number}", f"{self._inbox}/{number}")
+        catch_up(query)
+        return number
+
+
+def replay_files(job: StreamJob, folder: str, inbox: str, files_per_step: int) -> Iterator[StreamingQueryProgress]:
+    """Run ``job`` while moving the CSV files of ``folder`` into its ``inbox`` by name. Yields each step's report.
+
+    Left to itself, a stream takes files by their dates, which are those at which parallel tasks happened to finish.
+    """
+    names = [name for name in list_names(job.spark, folder) if name.endswith(".csv")]
+    # The stream may take the files of one release in as many steps, and must remember them all.
+    memory = {"spark.sql.streaming.numRecentProgressUpdates": str(2 * files_per_step + 10)}
+    with session_settings(job.spark, memory):
+        query, last_reported = job.start(), -1
+        try:
+            for first in range(0, len(names), files_per_step):
+                for name in names[first : first + files_per_step]:
+                    move(job.spark, f"{folder}/{name}", f"{inbox}/{name}")
+                catch_up(query)
+                for step in query.recentProgress:
+                    if step.batchId > last_reported and step.numInputRows:
+                        last_reported = step.batchId
+                        yield step
+        finally:
+            query.stop()
+
 
 @contextmanager
 def queue_deliveries(rows: DataFrame, delivery: Column) -> Iterator[DeliveryQueue]:

@@ -3,12 +3,12 @@
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillwatch.functions.scores import ALERT_THRESHOLD
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.storage import list_names, make_folder, make_marker
-from tillwatch.streaming.alerts import alert_job, register_alerts
+from tillwatch.streaming.alerts import LiveAlertView, alert_job
 from tillwatch.streaming.job import catch_up
 
 _STOP_REQUESTS = "_stop_requests"
@@ -17,7 +17,7 @@ _STOP_REQUESTS = "_stop_requests"
 class AlertService:
     """Scores the feed files that arrive in ``inbox`` with a saved model, from its creation until it stops.
 
-    Alerts can be queried at any time, here through ``sql`` or from any other Spark session by reading
+    Plain SQL in this session finds the alerts so far under ``fraud_alerts``, and any other session by reading
     ``table``. A later service on the same table carries on where this one stopped. As a context manager,
     the service stops when the block ends.
     """
@@ -31,6 +31,7 @@ class AlertService:
         files_per_step: int | None = 1,
         interval: str = "0 seconds",
         threshold: float = ALERT_THRESHOLD,
+        exported: bool = False,
     ) -> None:
         self._spark = spark
         self._requests = f"{table}/{_STOP_REQUESTS}"
@@ -38,8 +39,10 @@ class AlertService:
         self._earlier_requests = set(list_names(spark, self._requests))
 
         make_folder(spark, inbox)
-        self._job = alert_job(spark, FraudModel.load(model_path), inbox, table, files_per_step, threshold)
-        self._query = self._job.start(interval)
+        job = alert_job(spark, FraudModel.load(model_path), inbox, table, files_per_step, threshold, exported)
+        self._view = LiveAlertView(job, table)
+        self._query = job.start(interval)
+        self._view.follow(self._query)
 
     def __enter__(self) -> "AlertService":
         return self
@@ -52,14 +55,10 @@ class AlertService:
         """Whether the stream has neither been stopped nor failed."""
         return self._query.isActive
 
-    def sql(self, statement: str) -> DataFrame:
-        """Run SQL in which ``fraud_alerts`` holds the alerts of all steps finished so far."""
-        register_alerts(self._job.read_output())
-        return self._spark.sql(statement)
-
     def catch_up(self) -> None:
         """Wait until every file that has arrived is processed."""
         catch_up(self._query)
+        self._view.go_live()
 
     def serve_until_asked_to_stop(self, check_seconds: float = 1.0) -> None:
         """Block until ``request_stop`` is called for this table. A failure of the stream is raised."""
@@ -79,6 +78,7 @@ class AlertService:
         while self.is_running and self._query.status["isDataAvailable"] and time.monotonic() < deadline:
             time.sleep(0.05)
         self._query.stop()
+        self._view.go_live()
 
 
 def request_stop(spark: SparkSession, table: str) -> None:

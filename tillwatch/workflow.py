@@ -12,15 +12,16 @@ from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.training import train_each
 from tillwatch.operators.alerts import to_alerts
 from tillwatch.operators.preparation import class_balance, clean, only_side, prepare
-from tillwatch.session import session_settings, small_table, together
+from tillwatch.session import small_table, together
 from tillwatch.sources.csv_files import read_feed_files, read_source_files
 from tillwatch.sources.ordered_export import export_in_time_order
-from tillwatch.storage import temporary_folder, write_table
-from tillwatch.streaming.alerts import alert_job, newest_alerts, recent_traffic, register_alerts
+from tillwatch.storage import make_folder, temporary_folder, write_table
+from tillwatch.streaming.alerts import alert_job, newest_alerts, register_alerts, total_traffic
+from tillwatch.streaming.deliveries import replay_files
 
-# Unless told otherwise, the export makes files of about 100 MB and the stream takes them in this many steps.
+# Unless told otherwise, the export makes files of about 100 MB and the stream takes this many in a step.
 ROWS_PER_FILE = 500_000
-REHEARSAL_STEPS = 4
+FILES_PER_STEP = 64
 
 _SUMMARY_FIELDS = {
     "n_kept": "bigint",
@@ -53,7 +54,7 @@ def run_workflow(
     sources: Sequence[str],
     output: str,
     n_files: int | None = None,
-    files_per_step: int | None = None,
+    files_per_step: int = FILES_PER_STEP,
 ) -> DataFrame:
     """Run every stage on the CSV files under ``sources``, and return a one-row summary.
 
@@ -61,7 +62,7 @@ def run_workflow(
 
     * ``cleaned`` and ``prepared``: the transactions, before and after the split;
     * ``models/<name>``: the three candidates;
-    * ``test_files``: the test side as ``n_files`` time-ordered CSV files;
+    * ``test_files``: the test side as ``n_files`` time-ordered CSV files, which end up in its folder ``streamed``;
     * ``alerts``: what the full forest flags when those files are streamed, also known as ``fraud_alerts``;
     * ``reports/<name>``: ``class_balance``, ``model_comparison``, ``holdout``, ``newest_alerts``, ``summary``.
     """
@@ -69,8 +70,7 @@ def run_workflow(
     train, test = only_side(prepared, TRAIN), only_side(prepared, TEST)
     sides = {row.side: row for row in _report(output, "class_balance", class_balance(prepared)).collect()}
 
-    n_files = n_files or max(REHEARSAL_STEPS, math.ceil(sides[TEST].n_rows / ROWS_PER_FILE))
-    files_per_step = files_per_step or math.ceil(n_files / REHEARSAL_STEPS)
+    n_files = n_files or max(1, math.ceil(sides[TEST].n_rows / ROWS_PER_FILE))
     summary = {
         "n_kept": sides[TRAIN].n_rows + sides[TEST].n_rows,
         "n_train": sides[TRAIN].n_rows,
@@ -83,7 +83,8 @@ def run_workflow(
         if name == BOOSTED_SMALL.name:
             summary.update(_holdout_areas(model, test, output))
         elif name == FOREST_FULL.name:
-            summary.update(_rehearse_stream(model, test, output, n_files, files_per_step))
+            export_in_time_order(test, f"{output}/test_files", n_files, sides[TEST].n_rows)
+            summary.update(_rehearse_stream(spark, model, output, files_per_step))
 
     def put_to_work(name: str, model: FraudModel) -> Row:
         quality, *_ = together(
@@ -110,21 +111,17 @@ def _holdout_areas(model: FraudModel, test: DataFrame, output: str) -> dict[str,
     return _report(output, "holdout", holdout_report(scored)).select("roc_auc", "pr_auc").first().asDict()
 
 
-def _rehearse_stream(
-    model: FraudModel, test: DataFrame, output: str, n_files: int, files_per_step: int
-) -> dict[str, int]:
-    """Export ``test``, stream the files through ``model``, and count its alerts beside those of one batch.
+def _rehearse_stream(spark: SparkSession, model: FraudModel, output: str, files_per_step: int) -> dict[str, int]:
+    """Stream the exported files through ``model`` in time order, and count its alerts beside those of one batch.
 
     The stream appends to a working table of this run alone, which replaces ``alerts`` when it is complete.
     """
-    spark, files = test.sparkSession, f"{output}/test_files"
-    export_in_time_order(test, files, n_files)
-    # Traffic is counted from the progress reports, so none of them may be forgotten.
-    all_reports = {"spark.sql.streaming.numRecentProgressUpdates": str(2 * n_files + 1)}
-    with temporary_folder(spark, "rehearsal") as working_table, session_settings(spark, all_reports):
-        job = alert_job(spark, model, files, working_table, files_per_step)
-        traffic = recent_traffic(job.run_to_end())
+    files, inbox = f"{output}/test_files", f"{output}/test_files/streamed"
+    make_folder(spark, inbox)
+    with temporary_folder(spark, "rehearsal") as working_table:
+        job = alert_job(spark, model, inbox, working_table, files_per_step, exported=True)
+        traffic = total_traffic(replay_files(job, files, inbox, files_per_step))
         alerts = register_alerts(write_table(job.read_output(), f"{output}/alerts"))
     _report(output, "newest_alerts", newest_alerts(spark))
-    batch_alerts = to_alerts(model.score(read_feed_files(spark, files)))
+    batch_alerts = to_alerts(model.score(read_feed_files(spark, inbox, exported=True)))
     return {**traffic, "n_alerts": alerts.count(), "n_batch_alerts": batch_alerts.count()}
