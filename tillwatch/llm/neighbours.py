@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.llm.arrays import mix, offsets_of, ranges, runs
-from tillwatch.llm.proximity_graph import GraphShape, beam_search, build_graph
+from tillwatch.llm.proximity_graph import GraphShape, beam_search, build_graph, entry_order
 from tillwatch.storage import materialize
 
 # Vectors of different lengths cannot be compared, so each length has shards of its own.
@@ -49,7 +49,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 8_192, shape: GraphShape =
         points, point_of = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
         point_of, ids = np.unique(np.column_stack([point_of, rows["vec_id"].to_numpy()]), axis=0).T
         firsts, n_copies = runs(point_of)
-        shuffled = np.argsort(mix(ids[firsts]), kind="stable")
+        shuffled = entry_order(points, mix(ids[firsts]))
         ids, points = pa.ListArray.from_arrays(offsets_of(n_copies), ids).take(shuffled), points[shuffled]
         place = [pa.repeat(part, len(points)) for part in key]
         edges = build_graph(points, shape)
