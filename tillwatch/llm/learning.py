@@ -20,6 +20,9 @@ _EXAMPLES = pa.schema(
 )
 _CELLS_PER_BLOCK = 1 << 19
 
+# The search measures intercepts in this unit, so that they move about as fast as the scores do.
+_INTERCEPT_SCALE = 10.0
+
 # From the scores and the intercepts: a loss summed over the examples, and its slopes in both.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 
@@ -105,13 +108,13 @@ def fit_linear(
     """The weights and intercepts of least loss, under a normal prior of spread ``prior_scale`` on each weight."""
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        standard = point[:N_BUCKETS]
-        value, score_slopes, intercept_slopes = loss(examples.scores(standard * prior_scale), point[N_BUCKETS:])
+        standard, own = point[:N_BUCKETS], point[N_BUCKETS:] * _INTERCEPT_SCALE
+        value, score_slopes, intercept_slopes = loss(examples.scores(standard * prior_scale), own)
         slopes = examples.feature_sums(score_slopes) * prior_scale + standard
-        return value + _dot(standard, standard) / 2, np.concatenate([slopes, intercept_slopes])
+        return value + _dot(standard, standard) / 2, np.concatenate([slopes, intercept_slopes * _INTERCEPT_SCALE])
 
-    best = minimise(objective, np.concatenate([np.zeros(N_BUCKETS), intercepts]))
-    return best[:N_BUCKETS] * prior_scale, best[N_BUCKETS:]
+    best = minimise(objective, np.concatenate([np.zeros(N_BUCKETS), intercepts / _INTERCEPT_SCALE]))
+    return best[:N_BUCKETS] * prior_scale, best[N_BUCKETS:] * _INTERCEPT_SCALE
 
 
 def minimise(
