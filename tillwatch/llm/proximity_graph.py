@@ -14,9 +14,9 @@ from tillwatch.llm.arrays import ranges, runs
 _SEARCHES_AT_ONCE = 128
 _PRUNED_AT_ONCE = 64
 
-# Searches start from at least this many nodes. Several starts keep a dense clump of points from trapping a search.
-_N_ENTRIES = 32
-_N_LONG_ENTRIES = 64
+# A search starts from this many nodes per place in its beam, so that no dense clump of points can trap it.
+_ENTRIES_PER_PLACE = 4
+_N_LONG_ENTRIES = 256
 
 
 @dataclass(frozen=True)
@@ -42,20 +42,17 @@ def entry_order(vectors: np.ndarray, draws: np.ndarray) -> np.ndarray:
 def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
     """The neighbours of each of the distinct ``vectors``, given in ``entry_order``. Unused edges point to their node.
 
-    Distances are taken between the vectors inverted in the unit sphere (Zhou et al., 2019). That changes nothing among
-    vectors of one length, and makes neighbours of the long ones, among which the largest inner products lie.
+    Edges join vectors of similar direction. A search weighs in their lengths, as it goes by inner products.
     """
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.maximum(np.einsum("nd,nd->n", scaled, scaled), 1e-200)
-    # The last coordinate is half the squared length. With -1 there in a query, a larger product means a nearer point.
-    points = np.column_stack([scaled, np.full(len(scaled), 0.5)]) / squares[:, None]
+    points = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
     # Lists have room for twice the degree, so that they need pruning only now and then.
     edges = np.arange(len(points), dtype=np.int32)[:, None].repeat(2 * shape.degree, axis=1)
 
     n_inserted = 1
     while n_inserted < len(points):
         batch = np.arange(n_inserted, min(2 * n_inserted, n_inserted + _SEARCHES_AT_ONCE, len(points)))
-        proposed = beam_search(points[:n_inserted], edges, _as_queries(points[batch]), shape.build_beam)
+        proposed = beam_search(points[:n_inserted], edges, points[batch], shape.build_beam)
         _prune(points, edges, batch, np.where(proposed < 0, batch[:, None], proposed), shape)
         _link_back(points, edges, batch, shape)
         n_inserted += len(batch)
@@ -70,18 +67,12 @@ def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, widt
     return np.concatenate([_search_block(points, edges, block, width) for block in blocks])
 
 
-def _as_queries(points: np.ndarray) -> np.ndarray:
-    queries = points.copy()
-    queries[..., -1] = -1
-    return queries
-
-
 def _search_block(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
     beam, scores = np.full((len(queries), width), -1), np.full((len(queries), width), -np.inf)
     seen, expanded = np.zeros((2, len(queries), len(points) + 1), bool)
     expanded[:, -1] = True
     active = np.arange(len(queries))
-    offered = np.tile(np.arange(min(max(width, _N_ENTRIES), len(points))), (len(queries), 1))
+    offered = np.tile(np.arange(min(_ENTRIES_PER_PLACE * width, len(points))), (len(queries), 1))
     while len(active):
         rows, columns = (~seen[active[:, None], offered]).nonzero()
         searches, nodes = active[rows], offered[rows, columns]
@@ -107,9 +98,8 @@ def _prune(points: np.ndarray, edges: np.ndarray, nodes: np.ndarray, candidates:
     for first in range(0, len(nodes), _PRUNED_AT_ONCE):
         own, offered = nodes[first : first + _PRUNED_AT_ONCE], candidates[first : first + _PRUNED_AT_ONCE]
         places, rows = points[offered], np.arange(len(own))
-        away = points[own, -1:] - np.einsum("ncd,nd->nc", places, _as_queries(points[own]))
-        away[offered == own[:, None]] = np.inf
-        apart = places[..., -1:] - _as_queries(places) @ np.ascontiguousarray(places.transpose(0, 2, 1))
+        away = np.where(offered == own[:, None], np.inf, 1 - np.einsum("ncd,nd->nc", places, points[own]))
+        apart = 1 - places @ np.ascontiguousarray(places.transpose(0, 2, 1))
         to_chosen, n_chosen = np.full(offered.shape, np.inf), np.zeros(len(own), int)
         edges[own] = own[:, None]
         # The strict rule goes first, so that the long edges are safe before the relaxed one fills the list.
