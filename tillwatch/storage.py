@@ -86,7 +86,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Store ``rows`` as the Parquet table at ``path``, in place of any earlier one, and read it back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    in_order = ["`" + name.replace("`", "``") + "`" for name in rows.columns]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*in_order)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
