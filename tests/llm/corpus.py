@@ -113,3 +113,21 @@ def components_by_all_pairs(documents: Sequence[Document]) -> dict[int, int]:
             low, high = sorted((label[one], label[other]))
             label = {doc_id: low if old == high else old for doc_id, old in label.items()}
     return label
+
+
+def expected_bytes(documents: Sequence[Document], width: int) -> list[tuple]:
+    """Per document: its id, its bytes, how many of them go, in which spans, and what stays."""
+    sequences = [(doc_id, (text or "").encode()) for doc_id, text in documents]
+    return [
+        (doc_id, len(raw), sum(marked), marked_spans(marked), bytes(b for b, gone in zip(raw, marked) if not gone))
+        for (doc_id, raw), marked in zip(sequences, removal_marks(sequences, width))
+    ]
+
+
+def expected_words(documents: Sequence[Document], width: int) -> list[tuple]:
+    """``expected_bytes`` for windows of words."""
+    sequences = [(doc_id, tuple(words(text))) for doc_id, text in documents]
+    return [
+        (doc_id, len(own), sum(marked), marked_spans(marked), " ".join(w for w, gone in zip(own, marked) if not gone))
+        for (doc_id, own), marked in zip(sequences, removal_marks(sequences, width))
+    ]

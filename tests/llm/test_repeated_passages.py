@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import bag, edited, marked_spans, odd_documents, prose, removal_marks, table, words
+from tests.llm.corpus import bag, edited, expected_bytes, expected_words, odd_documents, prose, table, words
 from tests.support import physical_plan
 from tillwatch.llm import passages, substring_dedup
 from tillwatch.llm.passages import Partitioning
@@ -34,22 +34,6 @@ def overlapping_documents():
     return odd_documents() + list(enumerate(texts, 100))
 
 
-def expected_bytes(documents, width):
-    sequences = [(doc_id, (text or "").encode()) for doc_id, text in documents]
-    return [
-        (doc_id, len(raw), sum(marked), marked_spans(marked), bytes(b for b, gone in zip(raw, marked) if not gone))
-        for (doc_id, raw), marked in zip(sequences, removal_marks(sequences, width))
-    ]
-
-
-def expected_words(documents, width):
-    sequences = [(doc_id, tuple(words(text))) for doc_id, text in documents]
-    return [
-        (doc_id, len(own), sum(marked), marked_spans(marked), " ".join(w for w, gone in zip(own, marked) if not gone))
-        for (doc_id, own), marked in zip(sequences, removal_marks(sequences, width))
-    ]
-
-
 def plain(result):
     return bag((*row[:3], [tuple(span) for span in row.spans], row[4]) for row in result.collect())
 

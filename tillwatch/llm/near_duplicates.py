@@ -68,9 +68,11 @@ class MinMaxHashing:
         filled = np.flatnonzero(np.diff(offsets))
         values, starts = mix(np.concatenate(sets)).astype(np.uint32), offsets[filled]
         signatures = np.zeros((len(sets), n_permutations, 2), np.uint32)
-        # Multiplying by an odd number permutes the 32-bit integers.
-        for number, multiplier in enumerate(mix(np.arange(1, n_permutations + 1)).astype(np.uint32) | 1):
-            permuted = values * multiplier
+        seeds, permuted = mix(np.arange(1, n_permutations + 1)).view(np.uint32).reshape(-1, 2), np.empty_like(values)
+        for number, (multiplier, increment) in enumerate(seeds):
+            # Multiplying by an odd number and adding any other permutes the 32-bit integers.
+            np.multiply(values, multiplier | 1, out=permuted)
+            permuted += increment
             signatures[filled, number, 0] = np.minimum.reduceat(permuted, starts)
             signatures[filled, number, 1] = np.maximum.reduceat(permuted, starts)
         return signatures

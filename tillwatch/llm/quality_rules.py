@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ _RESULT = pa.schema(
     }
 )
 
+# A character's kind, by code point: all digits are one, and so are all capitals, all symbols and all other letters.
+_ALIKE = [digits.encode(), ascii_uppercase.encode(), SYMBOLS, ascii_lowercase.encode() + bytes(range(128, 256))]
+_KINDS = np.frombuffer(bytes.maketrans(b"".join(_ALIKE), b"".join(kind[:1] * len(kind) for kind in _ALIKE)), np.uint8)
+
 _PRIOR_SCALE = 5.0
 _ONE_IN_CALIBRATION = 4
 
@@ -48,13 +53,13 @@ class QualityModel:
 
 
 def ngram_features(texts: Texts) -> SparseRows:
-    """Single words, pairs of words, and sequences of two and of four characters. Case and punctuation count."""
+    """Single words, pairs of words, triples of characters, and sequences of four kinds of character."""
     spans = texts.words()
     words, points = Tokens(texts.hashes(spans), spans.offsets), characters(texts.decoded())
-    pairs = words.ngrams(2)
+    kinds, pairs = Tokens(_KINDS.take(points.symbols, mode="clip"), points.offsets), words.ngrams(2)
     # A word said twice is one and the same feature, whichever word it is.
     pairs.symbols[words.is_echo()[window_starts(words.offsets, 2)[0] + 1]] = 0
-    return frequency_rows([words, pairs, points.ngrams(2), points.ngrams(4)])
+    return frequency_rows([words, pairs, points.ngrams(3), kinds.ngrams(4)])
 
 
 def fit_quality_model(
