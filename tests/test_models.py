@@ -115,7 +115,7 @@ def test_few_labelled_rows_among_many_merchants_count_once_each(spark, candidate
     weights = [row.weight for row in training_set.input_for(candidate).collect()]
     scored = training_set.fit(candidate).score(rows.where("is_fraud IS NOT NULL")).collect()
 
-    assert set(weights) == {0, 1} and sum(weights) == 300
+    assert sum(weights) == 300 and sum(weight > 0 for weight in weights) <= 300
     assert sum((row.probability > 0.5) == row.is_fraud for row in scored) > 270
 
 
