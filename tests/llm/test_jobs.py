@@ -3,11 +3,12 @@
 import hashlib
 import zlib
 
+import duckdb
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import bag, edited, expected_bytes, expected_words, odd_documents, table, words
-from tillwatch.llm import jobs
+from tillwatch.llm import jobs, jobs_sql
 from tillwatch.storage import materialize
 
 PIECES = "doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset"
@@ -25,6 +26,10 @@ COLUMNS = {
     jobs.repeated_words: "doc_id, n_words, n_removed, kept_sha256 string",
     corpus_pipeline.run: f"{PIECES}, ids binary",
 }
+STATEMENTS = {
+    jobs.near_duplicate_groups: jobs_sql.NEAR_DUPLICATE_GROUPS,
+    jobs.repeated_words: jobs_sql.WORDS_LEFT_PER_DOCUMENT,
+}
 
 
 def digest(raw):
@@ -59,6 +64,16 @@ def test_repeated_passages_of_the_sample_match_brute_force(spark, sample_dir, sa
     assert bag(jobs.repeated_words(spark, sample_dir).collect()) == bag(in_words)
 
 
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(spark, sample_dir, job):
+    result = job(spark, sample_dir)
+
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(STATEMENTS[job])
+        assert result.columns == expected.columns and bag(result.collect()) == bag(expected.fetchall())
+
+
 def test_digests_are_those_of_the_whole_texts(spark, tmp_path):
     table(spark, [(1, "Hello world"), (2, None), (3, "é")]).write.parquet(str(tmp_path / "documents.parquet"))
 
