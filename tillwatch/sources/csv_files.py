@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.csv_text import DIALECT, field_text, is_bad_value, parse_field, split_line, text_schema
+from tillwatch.functions.csv_text import DIALECT, MISFIT, is_bad_value, parse_field, split_line, text_schema
 from tillwatch.operators.reshape import computed_once
 from tillwatch.schema import CLEAN_FIELDS, EXPORT_FIELDS, SOURCE_FIELDS, Fields
 
@@ -21,7 +21,8 @@ FILE_PATH = "file_path"
 
 _FILES = {"header": "true", "recursiveFileLookup": "true"}
 
-# The reader skips headers and blank lines, and hands over the others whole: no line can hold this separator.
+# The reader would fail on a line with very many fields. With a separator that no line can hold, it only skips headers
+# and blank lines, and leaves the splitting to ``split_line``.
 _WHOLE_LINES = {**_FILES, **DIALECT, "sep": "\r", "quote": ""}
 
 # In this library's own exports a quoted value may span lines. Such files cannot be shared among tasks.
@@ -74,18 +75,16 @@ def _stream_text(
 
 
 def _as_text_columns(lines: DataFrame, names: Fields) -> DataFrame:
-    """Replace ``line`` by its leading fields under ``names``, and by ``n_fields``, the number of all."""
-    fields = F.col("fields")
-    split = lines.withColumn("fields", computed_once(split_line(F.col("line"))))
-    texts = [field_text(fields, place).alias(name) for place, name in enumerate(names)]
-    return split.select(*texts, *lines.drop("line").columns, F.size(fields).alias("n_fields"))
+    """Replace ``line`` by its leading fields under ``names``, and by ``MISFIT``."""
+    split = lines.withColumn("fields", computed_once(split_line(F.col("line"), names)))
+    return split.select("fields.*", *lines.drop("line").columns)
 
 
 def _typed_source(lines: DataFrame) -> DataFrame:
     typed = {name: kind for name, kind in SOURCE_FIELDS.items() if kind != "string"}
     damaged = reduce(or_, (is_bad_value(F.col(name), kind) for name, kind in typed.items()))
-    sound = _as_text_columns(lines, SOURCE_FIELDS).where((F.col("n_fields") == len(SOURCE_FIELDS)) & ~damaged)
-    return sound.drop("n_fields").withColumns({name: F.col(name).try_cast(kind) for name, kind in typed.items()})
+    sound = _as_text_columns(lines, SOURCE_FIELDS).where(F.col(MISFIT).isNull() & ~damaged).drop(MISFIT)
+    return sound.withColumns({name: F.col(name).try_cast(kind) for name, kind in typed.items()})
 
 
 def _typed_feed(read: DataFrame, exported: bool) -> DataFrame:
