@@ -78,7 +78,7 @@ class Groups:
         order = np.argsort(stops, kind="stable")
         ordered = pa.record_batch([values.combine_chunks().take(order) for values in records.columns], records.schema)
         firsts, sizes = runs(stops[order])
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=3).compress
         parcels = [compress(ordered.slice(first, size).serialize()) for first, size in zip(firsts, sizes)]
         return pa.table([stops[order[firsts]], parcels], schema=_PARCELS)
 

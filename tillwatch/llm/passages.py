@@ -198,12 +198,17 @@ class _Steps:
         found, _ = self._runs_of(units)
         told = unpack(parcels, _VERDICTS)
         verdicts = told["verdict"].take(pc.index_in(found.anchor, told["anchor"])).fill_null(_UNIQUE).to_numpy()
-        whole, split = found.only(verdicts == _SHARED), self._single_windows(units, found.only(verdicts == _CROWDED))
-        row, first, n_windows, anchor = map(np.concatenate, zip(whole, split))
-        strings = units.spell(first, first + n_windows + self.method.window - 1).to_arrow()
-        place = [anchor >> _ANCHOR_BITS, np.full(len(row), block), first, n_windows]
-        picked = pa.table([*place, rows["doc_id"].take(row), anchor.astype(np.uint16), strings], _RUNS.names)
-        return _settle_copies(picked.cast(_RUNS))
+        found, verdicts = found.only(verdicts != _UNIQUE), verdicts[verdicts != _UNIQUE]
+
+        def records(row: np.ndarray, first: np.ndarray, n_windows: np.ndarray, anchor: np.ndarray) -> pa.Table:
+            strings = units.spell(first, first + n_windows + self.method.window - 1).to_arrow()
+            place = [anchor >> _ANCHOR_BITS, np.full(len(row), block), first, n_windows]
+            picked = pa.table([*place, rows["doc_id"].take(row), anchor.astype(np.uint16), strings], _RUNS.names)
+            return _settle_copies(picked.cast(_RUNS))
+
+        whole = records(*found)
+        to_split = (verdicts == _CROWDED) & whole["text"].is_valid().to_numpy()
+        return pa.concat_tables([whole.filter(~to_split), records(*self._single_windows(units, found.only(to_split)))])
 
     def find_late_windows(self, _bucket: int, parcels: pa.Table) -> pa.Table:
         """The windows of a bucket that an earlier document holds. The method sees each distinct run once."""

@@ -37,7 +37,7 @@ def remove_repeated_bytes(
     whole. A row with a null ``doc_id`` neither loses nor removes anything. Rows that share an id, repeated rows
     included, each get a result and take nothing from one another. No rows give no rows.
     """
-    return remove_repeats(docs, _SuffixArrays(min_bytes, anchor=min_bytes - 3 * min_bytes // 8), keep, partitioning)
+    return remove_repeats(docs, _SuffixArrays(min_bytes, anchor=min_bytes - 3 * min_bytes // 5), keep, partitioning)
 
 
 def without_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
