@@ -5,12 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.frames import join_summary
+
 
 def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """From links ``high`` > ``low``: each linked ``doc_id`` that is not the least of its component, with that ``root``.
 
     Chains halve with each step, and the number of links never grows. ``store`` writes a step's links to a table. A hub
-    is only ever aggregated, map side first, or joined row by row, so no task holds all its links.
+    is only ever aggregated, map side first, or split among tasks in a join, so no task gets all its links.
     """
     links = store(links.select("high", "low").distinct())
     while not _are_stars(links):
@@ -35,14 +37,15 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its least one."""
-    joined = links.join(_least_neighbours(links).toDF("low", "least"), "low", "left")
+    joined = join_summary(links, _least_neighbours(links).toDF("low", "least"), "low", "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node hands its smaller neighbours to its least one, and keeps only the link to that."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(_least_neighbours(links), "high").select(moved, "least").toDF("high", "low").distinct()
+    joined = join_summary(links, _least_neighbours(links), "high")
+    return joined.select(moved, "least").toDF("high", "low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.llm.arrays import batches
 from tillwatch.llm.texts import Texts
+from tillwatch.operators.reshape import computed_once
 
 ID_ONLY = ("doc_id",)
 
@@ -85,3 +86,12 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     A list counted to be short is broadcast, which spares the texts a shuffle. A longer one is joined by shuffle.
     """
     return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, among which a key may be hot, with an aggregate that has one row per key.
+
+    Spark splits a hot key among tasks only if both sides come straight from a shuffle. It would reuse the aggregate's
+    own partitions instead, so the key is made to look new, at the price of shuffling the small side again.
+    """
+    return rows.join(summary.withColumn(key, computed_once(F.col(key))), key, how)

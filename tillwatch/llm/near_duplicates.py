@@ -20,12 +20,12 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import distinct, mix, offsets_of, window_hashes
 from tillwatch.llm.components import connected_components, ordered_pair, with_components
-from tillwatch.llm.frames import join_ids, map_texts, preserving_columns
+from tillwatch.llm.frames import join_ids, join_summary, map_texts, preserving_columns
 from tillwatch.llm.texts import Texts
 from tillwatch.storage import materialize, temporary_folder, write_table
 
@@ -106,7 +106,7 @@ def find_near_duplicates(docs: DataFrame, hashing: MinMaxHashing = MinMaxHashing
         sketches = store(_sketches(docs, hashing))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         originals = linkable.groupBy("set_key").agg(F.min("doc_id").alias("low"), F.first("buckets").alias("buckets"))
-        copies = linkable.select("set_key", F.col("doc_id").alias("high")).join(originals, "set_key")
+        copies = join_summary(linkable.select("set_key", F.col("doc_id").alias("high")), originals, "set_key")
         copies = copies.where(F.col("high") > F.col("low")).select("high", "low")
 
         members = store(_shared_buckets(originals.withColumnRenamed("low", "doc_id")))
@@ -115,7 +115,8 @@ def find_near_duplicates(docs: DataFrame, hashing: MinMaxHashing = MinMaxHashing
         roots = connected_components(_confirmed(stars, sets, hashing.threshold).union(copies), store)
 
         undecided = store(sets.join(_in_mixed_buckets(members, roots), "doc_id"))
-        missed = store(_confirmed(_possible_pairs(undecided, hashing.threshold, store), undecided, hashing.threshold))
+        pairs = _possible_pairs(store(_prefixes(undecided, hashing.threshold)), store)
+        missed = store(_confirmed(pairs, undecided, hashing.threshold))
         if not missed.isEmpty():
             roots = connected_components(missed.union(roots), store)
 
@@ -167,15 +168,14 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of buckets that have several, each with its bucket's least member as ``leader``."""
     members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     spread = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return members.join(spread.where(F.col("last") > F.col("leader")).drop("last"), "bucket")
+    return join_summary(members, spread.where(F.col("last") > F.col("leader")).drop("last"), "bucket")
 
 
 def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The documents that share a bucket with one of another component, not counting the leader, who has met all."""
     followers = with_components(members.where(F.col("doc_id") > F.col("leader")), roots)
-    is_mixed = (F.min("component_id") < F.max("component_id")).alias("mixed")
-    mixed = followers.groupBy("bucket").agg(is_mixed).where("mixed")
-    return followers.join(mixed, "bucket", "left_semi").select("doc_id", "component_id").distinct()
+    mixed = followers.groupBy("bucket").agg(_is_mixed()).where("mixed")
+    return join_summary(followers, mixed, "bucket", "left_semi").select("doc_id", "component_id").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -187,29 +187,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     return pairs.distinct().join(high, "high").join(low, "low").where(reached).select("high", "low")
 
 
-def _possible_pairs(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
-    """A superset of the pairs from different components that reach the threshold.
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The shingles by which a set can first meet a similar one of another component, with the ``reach`` of each.
 
     Only shingles that occur in several components can join two. With those of each set ordered rarest first, two sets
-    overlap by at most what both have ``left`` at their first common shingle. So only a prefix of each set needs to be
-    matched, and for the smaller set of a pair a shorter one. A set that is mostly its own has no prefix at all.
+    overlap by at most what either has left at their first common shingle. That bounds the size of a partner met
+    there, which is the reach. A set that is mostly its own has no such shingle at all.
     """
     part, whole = threshold.numerator, threshold.denominator
-    holder = ["doc_id", "set_key", "component_id", "size"]
+    holder, size = ["doc_id", "set_key", "component_id", "size"], F.col("size")
     postings = sets.withColumn("size", F.size("shingles").cast("long"))
     postings = postings.select(*holder, F.explode("shingles").alias("shingle"))
-    is_mixed = (F.min("component_id") < F.max("component_id")).alias("mixed")
-    shared = store(postings.groupBy("shingle").agg(F.count("*").alias("n_holders"), is_mixed).where("mixed"))
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("n_holders"), _is_mixed()).where("mixed")
     rarest_first = F.sort_array(F.collect_list(F.struct("n_holders", "shingle")))["shingle"].alias("shared")
-    ordered = postings.join(shared, "shingle").groupBy(*holder).agg(rarest_first)
-    prefixes = ordered.select(*holder, F.size("shared").cast("long").alias("n_shared"), F.posexplode("shared"))
-    prefixes = prefixes.select(*holder, F.col("col").alias("shingle"), (F.col("n_shared") - F.col("pos")).alias("left"))
-    prefixes = store(prefixes.where(F.col("left") * whole >= F.col("size") * part).drop("set_key"))
-
-    # Of two components at least one is not a shingle's largest, so that one's members need not meet each other.
-    shares = prefixes.groupBy("shingle", "component_id").count()
-    largest = shares.groupBy("shingle").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-    one = prefixes.join(largest, "shingle").where(F.col("component_id") != F.col("largest")).alias("one")
-    within_reach = F.least("one.left", "other.left") * (part + whole) >= (F.col("one.size") + F.col("other.size")) * part
-    pairs = one.join(prefixes.alias("other"), "shingle").where(F.col("one.component_id") != F.col("other.component_id"))
-    return pairs.where(within_reach).select(*ordered_pair("one.doc_id", "other.doc_id"))
+    ordered = join_summary(postings, shared, "shingle").groupBy(*holder).agg(rarest_first)
+    placed = ordered.withColumn("n_shared", F.size("shared").cast("long"))
+    placed = placed.select(*holder, "n_shared", F.posexplode("shared").alias("place", "shingle"))
+    n_left = F.col("n_shared") - F.col("place")
+    reach = (F.floor(n_left * (part + whole) / part) - size).alias("reach")
+    return placed.where(n_left * whole >= size * part).select("shingle", "doc_id", "component_id", size, reach)
+
+
+def _possible_pairs(prefixes: DataFrame, store: Store) -> DataFrame:
+    """The pairs from different components that share a prefix shingle at which each is within the other's reach.
+
+    Three exact rules keep the holders of a common shingle from all meeting. A holder drops out if even the smallest
+    one is beyond its reach, or it beyond everyone's. The smaller of a pair must be within its own reach, which few
+    are. And the members of the shingle's largest component never meet each other.
+    """
+    size, reach = F.col("size"), F.col("reach")
+    extremes = [F.min("size").alias("size"), F.max("reach").alias("reach")]
+    shares = prefixes.groupBy("shingle", "component_id").agg(F.count("*").alias("n_holders"), *extremes)
+    summary = shares.groupBy("shingle").agg(F.max(F.struct("n_holders", "component_id"))["component_id"], *extremes)
+    holders = join_summary(prefixes, summary.toDF("shingle", "largest", "least_size", "most_reach"), "shingle")
+    holders = holders.where((reach >= F.col("least_size")) & (size <= F.col("most_reach")))
+    holders = store(holders.select(*prefixes.columns, (F.col("component_id") == F.col("largest")).alias("in_largest")))
+
+    wanted = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
+    smaller, larger = holders.where(size <= reach), holders.withColumn("in_largest", F.explode(wanted))
+    return (
+        smaller.alias("one")
+        .join(larger.alias("other"), ["shingle", "in_largest"])
+        .where("one.component_id <> other.component_id")
+        .where("other.size BETWEEN one.size AND one.reach AND one.size <= other.reach")
+        .select(*ordered_pair("one.doc_id", "other.doc_id"))
+    )
+
+
+def _is_mixed() -> Column:
+    return (F.min("component_id") < F.max("component_id")).alias("mixed")
