@@ -38,7 +38,8 @@ def odd_corpus(tmp_path_factory):
     labels = [(n, 1, 0) for n in (20, 21, 22, 23, 23, 999)] + [(n, 0, 0) for n in (1, 2, 4, 9, 10)]
     labels += [(None, 1, 0), (6, None, 1), (7, 1, None)]
     embeddings = [(0, [1, 2]), (0, [1, 2]), (1, [2, 1]), (None, [1, 1]), (20, None), (40, [0, 0]), (2, [None, 1])]
-    return write_folder(tmp_path_factory.mktemp("odd-corpus"), documents=documents, labels=labels, embeddings=embeddings)
+    folder = tmp_path_factory.mktemp("odd-corpus")
+    return write_folder(folder, documents=documents, labels=labels, embeddings=embeddings)
 
 
 @pytest.fixture(scope="session")

@@ -41,7 +41,7 @@ def odd_documents() -> list[Document]:
         (2, ""),
         (3, " \t\r\n\x0b\x0c "),
         (4, "12345 !!! 678"),
-        (5, "Émile's naïve café — 東京 🙂 é \x00 \x1c İ <|endoftext|>  two  spaces \n\n end "),
+        (5, "Émile's naïve café\u00a0— 東京 🙂 e\u0301 \x00 \x1c İ <|endoftext|>  two  spaces \n\n end "),
         (6, common),
         (6, common),
         (7, prose(2, 90)),

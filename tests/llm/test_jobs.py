@@ -84,7 +84,7 @@ def test_digests_are_those_of_the_whole_texts(spark, tmp_path):
     assert [row[1:4] for row in manifest[1:]] == [(8, 0, "bytes"), (10, zlib.crc32("é".encode()), "bytes")]
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1], ids=[n for n, _ in corpus_pipeline.STAGES[:-1]])
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_each_cleaning_stage_returns_the_columns_of_odd_documents(spark, odd_corpus, name, stage):
     docs = jobs.read_table(spark, odd_corpus, "documents")
 

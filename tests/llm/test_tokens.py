@@ -20,7 +20,8 @@ from tillwatch.llm.packing import HarmonicRule, pack_sequences
 from tillwatch.llm.texts import Texts
 from tillwatch.llm.vocabulary import WordTokenizer, tokenizer_file
 
-AWKWARD_PARTS = [*"aAJIsté1٣.,'!Σ東🙂 \t\n\r\x0b\x1c\x85\xa0 　̸́̌̇<", "'ll", "<|endoftext|>"]
+AWKWARD_PARTS = [*"aAJIsté1٣.,'!Σ東🙂 \t\n\r\x0b\x1c\x85\xa0\u2028\u3000"]
+AWKWARD_PARTS += [*"\u0301\u030c\u0307\u0338<", "'ll", "<|endoftext|>", "\x01"]
 AWKWARD_TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD_PARTS), max_size=25).map("".join) | st.text(), max_size=4)
 
 
@@ -103,8 +104,9 @@ def test_each_worker_fills_a_class_with_its_fixed_count(spark, codec, byte_ids,
     monkeypatch.setattr("tillwatch.llm.packing.MIN_TASK_BYTES", 1)
     draw = random.Random(4)
     documents = [*odd_documents(), *((100 + n, " x" * draw.randrange(150)) for n in range(400))]
+    rule = HarmonicRule(capacity=64, n_classes=5, max_slack=max_slack)
 
-    sequences = pack_sequences(table(spark, documents).repartition(3), codec, 1, HarmonicRule(64, 5, max_slack)).collect()
+    sequences = pack_sequences(table(spark, documents).repartition(3), codec, 1, rule).collect()
 
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     for k in range(1, 5):

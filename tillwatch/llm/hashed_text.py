@@ -8,7 +8,6 @@ from typing import NamedTuple
 import numpy as np
 
 from tillwatch.llm.arrays import GOLDEN_GAMMA, offsets_of, row_numbers, row_sums, runs, window_hashes, window_starts
-from tillwatch.llm.texts import Texts
 
 N_BUCKETS = 1 << 18
 

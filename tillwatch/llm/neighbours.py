@@ -121,6 +121,7 @@ class _Shard:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
+    # NaN counts as larger than infinity, and a search of an array that holds a null has no answer.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     complete = F.array_contains(vector, float("inf")).isNotNull()
     usable = vectors.where(F.col("vec_id").isNotNull() & complete & (largest > 0) & (largest < float("inf")))

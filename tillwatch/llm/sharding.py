@@ -51,8 +51,9 @@ def assign_shards(
     )
     ordered = sized.repartitionByRange(*keys, "size").sortWithinPartitions(*keys, "size")
     parts = ordered.select(*payload, "size", F.spark_partition_id().alias("part"))
+    summed = parts.mapInArrow(_running_sums, extended_schema(parts, parts.columns, _RUNNING))
     # Range borders are sampled anew by every action. Storing the sums fixes them, whatever is lost later.
-    summed = materialize(parts.mapInArrow(_running_sums, extended_schema(parts, parts.columns, _RUNNING)), "prefix-sums")
+    summed = materialize(summed, "prefix-sums")
 
     starts, total_bytes = _part_starts(summed)
     twice_middle = "cast(2 * (first_byte + bytes_before) + size AS decimal(20, 0))"
