@@ -38,7 +38,7 @@ def shifted_dir(tmp_path_factory):
     history = [transaction(trans_num=ON_TRAIN_SIDE, category=name) for name in ("food", "food", "food", "fuel")]
     history.append(transaction(trans_num=ON_TEST_SIDE, category="toys"))
     sales = [("food", 1, 1), ("fuel", 1, 1), ("toys", 7, 3), ("toys", 7, 2), ("toys", 8, 4), (None, 1, 1)]
-    feed = feed_of({"category": name, "cc_num": card, "batch_no": no, "merchant": "Corner Shop"} for name, card, no in sales)
+    feed = feed_of(dict(zip(("category", "cc_num", "batch_no"), sale), merchant="Corner Shop") for sale in sales)
     return write_tables(tmp_path_factory.mktemp("shifted"), {"card_txns": history, "txn_feed": feed})
 
 
