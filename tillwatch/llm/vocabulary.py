@@ -5,9 +5,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from tillwatch.llm.texts import Texts
+from tillwatch.llm.texts import Spans, Texts
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -16,7 +16,10 @@ ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 500_000
 
 _WORDS_PER_CALL = 512
-_PROBE = "It's one  probe,\n\tof 12 words"
+_PROBE = "It's one  probe,\n\tof 12 words."
+
+# A word that texts hardly ever hold. It parts the words that are encoded in one call.
+_SEPARATOR = b" \x01 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,41 +30,52 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordTokenizer:
     """A ``tokenizers`` file whose ids for a text are those of its words, one after the other.
 
-    That holds for tokenizers that drop white space, and lets a task encode each distinct word only once. Others are
-    refused. The file is read here and travels with the tasks, so executors need no copy of it.
+    That holds for tokenizers that drop white space and set punctuation apart, and lets a task encode each distinct
+    word only once. Others are refused. The file is read here and travels with the tasks, so executors need no copy.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        as_a_whole = self._encode(_PROBE)
-        # A line break becomes a token of its own, which parts the words that are encoded in one call.
-        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._separator = self._tokenizer.token_to_id("\n")
+        self._separator_ids = self._encode(_SEPARATOR)
         self._known: dict[bytes, bytes] = {}
         by_word, _ = self(Texts.from_arrow(pa.array([_PROBE])))
-        if not np.array_equal(by_word, as_a_whole):
-            raise ValueError(f"{path} encodes white space, so it cannot be applied word by word.")
+        if not np.array_equal(by_word, self._encode(_PROBE.encode())):
+            raise ValueError(f"{path} cannot be applied word by word.")
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the offsets at which each text's ids start."""
-        words = texts.words()
+        words = _words_and_marks(texts)
         numbers, distinct_words = texts.cut(words.starts, words.stops).numbered()
         spellings = distinct_words.to_arrow().to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known.clear()
         new = [word for word in spellings if word not in self._known]
         for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
+            some = new[first : first + _WORDS_PER_CALL]
+            self._known.update(zip(some, self._encode_each(some)))
         packed = Texts.from_arrow(pa.array([self._known[word] for word in spellings], pa.large_binary()).take(numbers))
         return packed.data.view(ID_TYPE), packed.offsets[words.offsets] // ID_TYPE.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
-        ids = self._encode(b"\n".join(words).decode(errors="replace") + "\n")
-        stops = np.flatnonzero(ids == self._separator) * ID_TYPE.itemsize
+    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of each word, from a single call unless the separator's id is ambiguous."""
+        ids = self._encode(_SEPARATOR.join(words) + _SEPARATOR)
+        stops = np.flatnonzero(np.isin(ids, self._separator_ids)) * ID_TYPE.itemsize
+        if len(self._separator_ids) != 1 or len(stops) != len(words):
+            return [self._encode(word).tobytes() for word in words]
         starts, packed = [0, *(stops + ID_TYPE.itemsize).tolist()], ids.tobytes()
-        self._known.update(zip(words, [packed[start:stop] for start, stop in zip(starts, stops.tolist())], strict=True))
+        return [packed[start:stop] for start, stop in zip(starts, stops.tolist())]
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+def _words_and_marks(texts: Texts) -> Spans:
+    """The words, with a final full stop or comma after a letter as a word of its own. Far fewer of these differ."""
+    starts, stops, _ = texts.words()
+    last, before = texts.data[stops - 1], texts.data[np.maximum(stops - 2, starts)]
+    (marked,) = (((last == ord(".")) | (last == ord(","))) & (before - np.uint8(ord("a")) < 26)).nonzero()
+    starts, stops = np.insert(starts, marked + 1, stops[marked] - 1), np.insert(stops, marked, stops[marked] - 1)
+    return Spans(starts, stops, np.searchsorted(starts, texts.offsets))
