@@ -12,6 +12,8 @@ import numpy as np
 from tillwatch.llm.arrays import ranges, runs
 
 _SEARCHES_AT_ONCE = 128
+_EXPANDED_PER_STEP = 4
+_PRODUCTS_AT_ONCE = 512
 _PRUNED_AT_ONCE = 64
 
 # A search starts from this many nodes per place in its beam, so that no dense clump of points can trap it.
@@ -68,29 +70,45 @@ def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, widt
 
 
 def _search_block(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
-    beam, scores = np.full((len(queries), width), -1), np.full((len(queries), width), -np.inf)
-    seen, expanded = np.zeros((2, len(queries), len(points) + 1), bool)
-    expanded[:, -1] = True
-    active = np.arange(len(queries))
-    offered = np.tile(np.arange(min(_ENTRIES_PER_PLACE * width, len(points))), (len(queries), 1))
+    found, active = np.empty((len(queries), width), np.int64), np.arange(len(queries))
+    beam, costs = np.full(found.shape, -1), np.full(found.shape, np.inf, points.dtype)
+    waiting, visits = np.zeros(found.shape, bool), np.zeros(len(queries) * len(points), np.uint16)
+    offered = np.tile(np.arange(min(_ENTRIES_PER_PLACE * width, len(points), 1 << 15)), (len(queries), 1))
     while len(active):
-        rows, columns = (~seen[active[:, None], offered]).nonzero()
-        searches, nodes = active[rows], offered[rows, columns]
-        seen[searches, nodes] = True
-        offered_scores = np.full(offered.shape, -np.inf)
-        offered_scores[rows, columns] = np.einsum("nd,nd->n", points.take(nodes, 0), queries.take(searches, 0))
+        # A visit is stamped with its place among the offers, so of a node offered twice only one stamp survives.
+        cells = (active[:, None] * len(points) + offered).ravel()
+        fresh = np.flatnonzero(visits.take(cells) == 0)
+        visits[cells[fresh]] = stamps = fresh % offered.shape[1] + 1
+        fresh = fresh[visits.take(cells[fresh]) == stamps]
+        rows, nodes = fresh // offered.shape[1], offered.take(fresh)
+        new_costs = -_inner_products(points, nodes, queries, active[rows])
+
+        better = new_costs < costs[rows, -1]
+        rows, nodes, new_costs = rows[better], nodes[better], new_costs[better]
+        n_new = np.bincount(rows, minlength=len(active))
+        places, room = (rows, ranges(np.full(len(active), width), n_new)), (len(active), n_new.max())
+        beam, costs = np.hstack([beam, np.full(room, -1)]), np.hstack([costs, np.full(room, np.inf, costs.dtype)])
+        waiting = np.hstack([waiting, np.zeros(room, bool)])
+        beam[places], costs[places], waiting[places] = nodes, new_costs, True
+        best = np.argsort(costs, axis=1, kind="stable")[:, :width] + np.arange(len(active))[:, None] * costs.shape[1]
+        beam, costs, waiting = beam.take(best), costs.take(best), waiting.take(best)
 
-        pool, pool_scores = np.hstack([beam[active], offered]), np.hstack([scores[active], offered_scores])
-        best = np.arange(len(active))[:, None], np.argsort(-pool_scores, axis=1, kind="stable")[:, :width]
-        beam[active], scores[active] = pool[best], pool_scores[best]
-
-        waiting = ~expanded[active[:, None], beam[active]]
         going_on = waiting.any(axis=1)
-        active = active[going_on]
-        nodes = beam[active, waiting[going_on].argmax(axis=1)]
-        expanded[active, nodes] = True
-        offered = edges[nodes]
-    return beam
+        found[active[~going_on]] = beam[~going_on]
+        active, beam, costs, waiting = active[going_on], beam[going_on], costs[going_on], waiting[going_on]
+        next_up = np.arange(len(active))[:, None], np.argsort(~waiting, axis=1, kind="stable")[:, :_EXPANDED_PER_STEP]
+        waiting[next_up] = False
+        offered = np.hstack(edges[np.maximum(beam[next_up], 0).T])
+    return found
+
+
+def _inner_products(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray, askers: np.ndarray) -> np.ndarray:
+    """The product of each node with its asker's query, in pieces that stay in the processor's cache."""
+    products = np.empty(len(nodes), points.dtype)
+    for first in range(0, len(nodes), _PRODUCTS_AT_ONCE):
+        piece = slice(first, first + _PRODUCTS_AT_ONCE)
+        np.einsum("nd,nd->n", points.take(nodes[piece], 0), queries.take(askers[piece], 0), out=products[piece])
+    return products
 
 
 def _prune(points: np.ndarray, edges: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, shape: GraphShape) -> None:
