@@ -14,7 +14,7 @@ from tillwatch.operators.preparation import clean, only_side, prepare
 from tillwatch.operators.reshape import combine
 from tillwatch.sources.line_archive import restore_files
 from tillwatch.sources.tables import FEED, FEED_ARCHIVE, HISTORY, SOURCE_ARCHIVES, load_table, spread
-from tillwatch.storage import output_path, temporary_folder
+from tillwatch.storage import fresh_path, output_path, temporary_folder
 from tillwatch.streaming.deliveries import DeliveryQueue, queue_deliveries
 
 
@@ -53,9 +53,9 @@ def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return output_path(spark, data_dir, f"models/{name}")
 
 
-def saved_model(spark: SparkSession, data_dir: str, candidate: Candidate) -> str:
-    """Train the candidate on the train side, save it at its ``model_path`` and return that."""
-    return trained_model(spark, data_dir, candidate).save(model_path(spark, data_dir, candidate.name))
+def working_copy(spark: SparkSession, model: FraudModel) -> str:
+    """Save a model for this run alone, so that a rehearsal never replaces one that other jobs read."""
+    return model.save(fresh_path(spark, "model"))
 
 
 def source_lines(spark: SparkSession, data_dir: str, sources: Iterable[str] = SOURCE_ARCHIVES) -> DataFrame:

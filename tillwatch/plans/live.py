@@ -10,7 +10,7 @@ from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_FULL
 from tillwatch.models.features import FULL, Encoder
 from tillwatch.models.training import train_each
 from tillwatch.operators.alerts import to_alerts
-from tillwatch.plans.inputs import feed_backlog, feed_deliveries, model_path, saved_model, train_rows, trained_model
+from tillwatch.plans.inputs import feed_backlog, feed_deliveries, train_rows, trained_model, working_copy
 from tillwatch.schema import ALERT_FIELDS, EVENT_TIME
 from tillwatch.session import small_table
 from tillwatch.sources.line_archive import restore_files
@@ -77,7 +77,7 @@ def live_alert_service(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row is what an analyst's query of ``fraud_alerts`` gave: one after each instalment of files, with
     the service running, and a last one after it has stopped.
     """
-    forest_path = saved_model(spark, data_dir, FOREST_FULL)
+    forest_path = working_copy(spark, trained_model(spark, data_dir, FOREST_FULL))
     table = fresh_path(spark, "alerts")
     archive = load_table(spark, data_dir, FEED_ARCHIVE)
     instalment = even_deliveries(archive.select("file_id").distinct(), "file_id", INSTALMENTS)
@@ -132,7 +132,7 @@ def alerts_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts from the typed feed with a saved forest, across a stop and a fresh start."""
-    forest_path = saved_model(spark, data_dir, FOREST_FULL)
+    forest_path = working_copy(spark, trained_model(spark, data_dir, FOREST_FULL))
     table = fresh_path(spark, "alerts")
     with feed_deliveries(spark, data_dir) as queue:
         queue.play(feed_alert_job(queue.stream, forest_path, table), through=LAST_DELIVERY_BEFORE_RESTART)
@@ -142,8 +142,7 @@ def stream_alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed with the saved forest, then resume with the saved boosted model into the same table."""
     train, candidates = train_rows(spark, data_dir), [FOREST_FULL, BOOSTED_SMALL]
-    paths = train_each(train, lambda name, model: model.save(model_path(spark, data_dir, name)), candidates)
-    forest_path, boosted_path = paths.values()
+    forest_path, boosted_path = train_each(train, lambda _, model: working_copy(spark, model), candidates).values()
     table = fresh_path(spark, "scores")
     with feed_deliveries(spark, data_dir) as queue:
         before = feed_score_job(queue.stream, forest_path, FOREST_FULL.name, table)

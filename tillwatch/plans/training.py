@@ -19,7 +19,6 @@ from tillwatch.plans.inputs import (
     held_out_rows,
     history_to_score,
     model_path,
-    saved_model,
     train_rows,
     trained_model,
 )
@@ -143,7 +142,8 @@ def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed without its labels, from nothing but a saved boosted model, and store the scores."""
-    model = FraudModel.load(saved_model(spark, data_dir, BOOSTED_SMALL))
+    path = trained_model(spark, data_dir, BOOSTED_SMALL).save(model_path(spark, data_dir, "batch_scorer"))
+    model = FraudModel.load(path)
     scored = model.score_all(spread(load_table(spark, data_dir, FEED)).drop("is_fraud")).select(
         "arrival_no",
         "trans_num",
