@@ -10,7 +10,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tillwatch.llm.arrays import offsets_of
+from tillwatch.llm.arrays import batches, offsets_of, row_sums
 from tillwatch.llm.frames import ID_ONLY, carried, column, extended_batch, extended_schema, map_texts
 from tillwatch.llm.texts import Texts
 from tillwatch.llm.vocabulary import MAX_REMEMBERED_WORDS
@@ -21,6 +21,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ENCODED = pa.schema({"ids": pa.list_(pa.int32())})
 _DECODED = pa.schema({"decoded": pa.binary()})
 
+_IDS_AT_ONCE = 1 << 17
+
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one piece: keep merging the neighbouring tokens of lowest rank, leftmost first, in O(n log n).
@@ -128,15 +130,19 @@ def decode(encoded: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ID_ON
     """
     keep, tokens = carried(keep, _DECODED.names), pa.array(codec.tokens, pa.large_binary())
 
+    def spell(lists: pa.Array) -> pa.Array:
+        ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0))
+        unknown = (ids < 0) | (ids >= len(tokens))
+        spelled = Texts.from_arrow(tokens.take(np.where(unknown, 0, ids)))
+        broken = lists.is_null().to_numpy(zero_copy_only=False) | (row_sums(unknown, offsets) > 0)
+        decoded = Texts(spelled.data, spelled.offsets[offsets]).to_arrow()
+        return decoded.take(pa.array(np.arange(len(lists)), mask=broken))
+
     def apply(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            lists = batch["ids"]
-            ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0))
-            unknown = (ids < 0) | (ids >= len(tokens))
-            spelled = Texts.from_arrow(tokens.take(np.where(unknown, 0, ids)))
-            broken = lists.is_null().to_numpy(zero_copy_only=False) | (np.diff(offsets_of(unknown)[offsets]) > 0)
-            decoded = Texts(spelled.data, spelled.offsets[offsets]).to_arrow()
-            yield extended_batch(batch, keep, _DECODED, [decoded.take(pa.array(np.arange(len(batch)), mask=broken))])
+            for first, stop in batches(offsets_of(batch["ids"].value_lengths().fill_null(0)), _IDS_AT_ONCE):
+                rows = batch.slice(first, stop - first)
+                yield extended_batch(rows, keep, _DECODED, [spell(rows["ids"])])
 
     needed = encoded.select(*map(column, dict.fromkeys([*keep, "ids"])))
     return needed.mapInArrow(apply, extended_schema(needed, keep, _DECODED))
