@@ -1,9 +1,11 @@
 """DataFrame plumbing that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,6 +14,8 @@ from tillwatch.llm.arrays import batches
 from tillwatch.llm.texts import Texts
 from tillwatch.operators.reshape import computed_once
 
+Value = TypeVar("Value")
+
 ID_ONLY = ("doc_id",)
 
 # Texts are handled in portions that fit a core's cache. A longer text is a portion of its own.
@@ -57,15 +61,29 @@ def portions(
             yield batch.slice(first, stop - first), texts.rows(first, stop)
 
 
+def kept_by_workers(spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """A way for tasks to get ``value``. Each Python worker unpacks it once and keeps it from one task to the next,
+    with whatever it has cached. A plain broadcast would do that too, but only for classes installed on the executors.
+    """
+    holder = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def own_copy() -> Value:
+        if "unpacked" not in holder.value:
+            holder.value["unpacked"] = cloudpickle.loads(holder.value["packed"])
+        return holder.value["unpacked"]
+
+    return own_copy
+
+
 def map_texts(
     docs: DataFrame, compute: Callable[[Texts], Sequence], added: pa.Schema, keep: Sequence[str] = ID_ONLY
 ) -> DataFrame:
     """One row per document: its ``keep`` columns and what ``compute`` makes of its text. NaN becomes null."""
-    keep = carried(keep, added.names)
+    keep, own_compute = carried(keep, added.names), kept_by_workers(docs.sparkSession, compute)
 
     def apply(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in portions(stream):
-            yield extended_batch(rows, keep, added, compute(texts))
+            yield extended_batch(rows, keep, added, own_compute()(texts))
 
     needed = docs.select(*map(column, dict.fromkeys([*keep, "text"])))
     return needed.mapInArrow(apply, extended_schema(needed, keep, added))

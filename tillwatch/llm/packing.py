@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwatch.llm.frames import portions
+from tillwatch.llm.frames import kept_by_workers, portions
 from tillwatch.llm.texts import Texts
 from tillwatch.llm.vocabulary import ID_TYPE
 
@@ -75,11 +75,12 @@ def pack_sequences(docs: DataFrame, tokenize: Tokenize, end_id: int, rule: Harmo
     A null or empty text is the end id alone. A long one is cut into as many pieces as it needs. Every row is packed,
     also a repeated one or one with a null ``doc_id``. No rows give no sequences, and other columns are ignored.
     """
+    own_tokenizer = kept_by_workers(docs.sparkSession, tokenize)
 
     def pack(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(rule, TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
         for rows, texts in portions(stream, _PORTION_BYTES, max_rows=None):
-            ids, offsets = tokenize(texts)
+            ids, offsets = own_tokenizer()(texts)
             ids, offsets = np.insert(ids.astype(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
             for doc_id, start, stop in zip(rows["doc_id"].to_pylist(), offsets, offsets[1:]):
                 packer.add(doc_id, ids[start:stop])

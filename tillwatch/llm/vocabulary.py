@@ -12,8 +12,8 @@ from tillwatch.llm.texts import Spans, Texts
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of this many distinct words, some 60 MB, and then starts afresh.
-MAX_REMEMBERED_WORDS = 500_000
+# A worker remembers the ids of this many distinct words, some 180 MB, and then starts afresh.
+MAX_REMEMBERED_WORDS = 1_250_000
 
 _WORDS_PER_CALL = 512
 _PROBE = "It's one  probe,\n\tof 12 words."
@@ -30,7 +30,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordTokenizer:
     """A ``tokenizers`` file whose ids for a text are those of its words, one after the other.
 
-    That holds for tokenizers that drop white space and set punctuation apart, and lets a task encode each distinct
+    That holds for tokenizers that drop white space and set punctuation apart, and lets a worker encode each distinct
     word only once. Others are refused. The file is read here and travels with the tasks, so executors need no copy.
     """
 
@@ -51,11 +51,13 @@ class WordTokenizer:
         spellings = distinct_words.to_arrow().to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known.clear()
-        new = [word for word in spellings if word not in self._known]
+        ids = list(map(self._known.get, spellings))
+        new = [number for number, known in enumerate(ids) if known is None]
         for first in range(0, len(new), _WORDS_PER_CALL):
             some = new[first : first + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_each(some)))
-        packed = Texts.from_arrow(pa.array([self._known[word] for word in spellings], pa.large_binary()).take(numbers))
+            for number, encoded in zip(some, self._encode_each([spellings[number] for number in some])):
+                ids[number] = self._known[spellings[number]] = encoded
+        packed = Texts.from_arrow(pa.array(ids, pa.large_binary()).take(numbers))
         return packed.data.view(ID_TYPE), packed.offsets[words.offsets] // ID_TYPE.itemsize
 
     def _encode_each(self, words: list[bytes]) -> list[bytes]:
@@ -68,6 +70,8 @@ class WordTokenizer:
         return [packed[start:stop] for start, stop in zip(starts, stops.tolist())]
 
     def _encode(self, text: bytes) -> np.ndarray:
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
