@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import batches, offsets_of, row_sums, runs, window_contents, window_starts
+from tillwatch.llm.arrays import batches, offsets_of, ranges, row_sums, runs, window_contents, window_starts
 from tillwatch.llm.frames import ID_ONLY, preserving_columns
 from tillwatch.llm.passages import SPAN_LIST, Partitioning, Units, remove_repeats, span_lists, survivors
 from tillwatch.llm.suffix_sorting import suffix_arrays
@@ -73,15 +73,24 @@ class _SuffixArrays:
         return texts.offsets
 
     def first_owners(self, strings: Texts, owners: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-        anchor_firsts, _ = runs(anchors)
-        shard_firsts = np.append(anchor_firsts[runs(strings.offsets[anchor_firsts] // _SHARD_BYTES)[0]], len(strings))
-        shards = Texts(strings.data, strings.offsets[shard_firsts])
-        found = [np.empty(0, np.int64)]
+        n_windows = np.diff(strings.offsets) - self.window + 1
+        firsts, n_strings = runs(anchors)
+        n_bytes = np.diff(strings.offsets[np.append(firsts, len(strings))])
+        # Shards of like size are sorted together. An anchor with one window in all has no two suffixes to compare.
+        by_size = np.argsort(n_bytes)[np.count_nonzero(n_bytes == self.window) :]
+        order = ranges(firsts[by_size], n_strings[by_size])
+        arranged = strings.cut(strings.offsets[order], strings.offsets[order + 1])
+        firsts = offsets_of(n_strings[by_size])[:-1]
+        shard_firsts = np.append(firsts[runs(arranged.offsets[firsts] // _SHARD_BYTES)[0]], len(arranged))
+        shards = Texts(arranged.data, arranged.offsets[shard_firsts])
+
+        found, found_at = owners.repeat(n_windows), offsets_of(n_windows)
         for first, stop in batches(shards.offsets, _BYTES_SORTED_AT_ONCE):
             low, high = shard_firsts[first], shard_firsts[stop]
-            suffixes = suffix_arrays(shards.rows(first, stop))
-            found.append(self._read_owners(suffixes, strings.rows(low, high), owners[low:high]))
-        return np.concatenate(found)
+            suffixes, own = suffix_arrays(shards.rows(first, stop)), order[low:high]
+            places = ranges(found_at[own], n_windows[own])
+            found[places] = self._read_owners(suffixes, arranged.rows(low, high), owners[own])
+        return found
 
     def _read_owners(self, suffixes: np.ndarray, strings: Texts, owners: np.ndarray) -> np.ndarray:
         """Walk the suffix array. Suffixes that start with the same window lie side by side in it."""
