@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -87,19 +88,7 @@ def collect_examples(
 
     sample = bound.apply(texts.join(F.broadcast(drawn), "doc_id"))
     sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    table = sample.mapInArrow(featurize, from_arrow_schema(_EXAMPLES)).toArrow()
-    table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
-    buckets, values = table["buckets"].combine_chunks(), table["values"].combine_chunks()
-    offsets = offsets_of(buckets.value_lengths())
-    blocks = [
-        SparseRows(
-            offsets[first : stop + 1] - offsets[first],
-            buckets[first:stop].flatten().to_numpy(),
-            values[first:stop].flatten().to_numpy(),
-        )
-        for first, stop in batches(offsets, _CELLS_PER_BLOCK)
-    ]
-    return Examples(blocks, table["label"].to_numpy())
+    return _in_blocks(sample.mapInArrow(featurize, from_arrow_schema(_EXAMPLES)).toArrow())
 
 
 def fit_linear(
@@ -145,6 +134,22 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _in_blocks(table: pa.Table) -> Examples:
+    """Collected examples in the order of their draws. Each row's features are copied only once."""
+    order = pc.sort_indices(table, [("draw", "ascending"), ("label", "ascending")]).to_numpy()
+    buckets, values = ([table[name][row].values.to_numpy() for row in order] for name in ("buckets", "values"))
+    offsets = offsets_of([len(row) for row in buckets])
+    blocks = [
+        SparseRows(
+            offsets[first : stop + 1] - offsets[first],
+            np.concatenate(buckets[first:stop]),
+            np.concatenate(values[first:stop]),
+        )
+        for first, stop in batches(offsets, _CELLS_PER_BLOCK)
+    ]
+    return Examples(blocks, table["label"].to_numpy()[order])
+
+
 def _descent_direction(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
         return -gradient / max(np.sqrt(_dot(gradient, gradient)), 1)
