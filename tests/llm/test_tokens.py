@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tests.support import physical_plan
 from tillwatch.llm import jobs
 from tillwatch.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, decode, encode
 from tillwatch.llm.packing import HarmonicRule, pack_sequences
+from tillwatch.llm.pair_merging import PairRanks, merge_in_step, merge_pairs
 from tillwatch.llm.texts import Texts
 from tillwatch.llm.vocabulary import WordTokenizer, tokenizer_file
 
@@ -59,6 +61,35 @@ def test_both_tokenizers_agree_with_their_libraries(codec, byte_ids, by_word, wo
     assert applied(by_word, strings) == [word_ids(string) for string in strings]
 
 
+def merged_by_rescanning(piece, ranks):
+    tokens = [bytes([byte]) for byte in piece]
+    while pairs := [(ranks[a + b], place) for place, (a, b) in enumerate(pairwise(tokens)) if a + b in ranks]:
+        _, place = min(pairs)
+        tokens[place : place + 2] = [tokens[place] + tokens[place + 1]]
+    return [ranks[token] for token in tokens]
+
+
+@settings(deadline=None, max_examples=300, derandomize=True)
+@given(
+    tokens=st.lists(st.text("ab", min_size=2, max_size=5).map(str.encode), unique=True, max_size=30),
+    pieces=st.lists(st.text("ab", min_size=1, max_size=40).map(str.encode), max_size=6),
+)
+def test_both_tree_walks_take_the_leftmost_lowest_pair_of_any_vocabulary(tokens, pieces):
+    ranks = {token: rank for rank, token in enumerate([*tokens, *(bytes([byte]) for byte in range(256))])}
+
+    in_step = merge_in_step(Texts.from_arrow(pa.array(pieces, pa.binary())), PairRanks(ranks)).to_pylist()
+
+    assert in_step == [merged_by_rescanning(piece, ranks) for piece in pieces]
+    assert in_step == [merge_pairs(piece, ranks) for piece in pieces]
+
+
+def test_pieces_of_every_length_around_the_tree_widths(codec, byte_ids):
+    draw = random.Random(8)
+    text = " ".join("".join(draw.choices("aeinst", k=length)) for length in [*range(1, 70)] * 300)
+
+    assert applied(codec, [text]) == [byte_ids(text)]
+
+
 def test_encoding_matches_tiktoken_and_decoding_restores_the_bytes(spark, codec, byte_ids, sample_documents):
     documents = [*odd_documents(), *sample_documents, (0, "a" * 50_001), (0, "=" * 999 + " " * 999)]
 

@@ -1,19 +1,19 @@
 """Byte-level BPE: encoding by merge ranks with a segment tree, and decoding."""
 
 import base64
-from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from tillwatch.llm.arrays import batches, offsets_of, row_sums
 from tillwatch.llm.frames import ID_ONLY, carried, column, extended_batch, extended_schema, map_texts
+from tillwatch.llm.pair_merging import PairRanks, merge_in_step, merge_pairs
 from tillwatch.llm.texts import Texts
-from tillwatch.llm.vocabulary import MAX_REMEMBERED_WORDS
 
 # The split pattern that the 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,67 +21,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ENCODED = pa.schema({"ids": pa.list_(pa.int32())})
 _DECODED = pa.schema({"decoded": pa.binary()})
 
-_IDS_AT_ONCE = 1 << 17
-
-
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: keep merging the neighbouring tokens of lowest rank, leftmost first, in O(n log n).
+# Pieces shorter than the same one of these are merged in step.
+_TREE_WIDTHS = (8, 16, 32)
 
-    A token is known by the position of its first byte. The tree's leaf for a position holds ``rank * width +
-    position`` of the pair that starts there, and each inner node the lesser of its children, so the root names the
-    next merge. A merge changes three leaves: its own, that of the token it absorbs and that of the token before.
-    """
-    n_bytes, no_rank, rank_of = len(piece), len(ranks), ranks.get
-    width = 1 << (n_bytes - 1).bit_length()
-    no_pair = no_rank * width
-    tree = [no_pair] * (2 * width)
-    for position in range(n_bytes - 1):
-        tree[width + position] = rank_of(piece[position : position + 2], no_rank) * width + position
-    for node in range(width - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    def update(position: int, value: int) -> None:
-        node = width + position
-        while node and tree[node] != value:
-            tree[node] = value
-            if tree[node ^ 1] < value:
-                value = tree[node ^ 1]
-            node >>= 1
-
-    following, preceding = list(range(1, n_bytes + 1)), list(range(-1, n_bytes))
-    while tree[1] < no_pair:
-        start = tree[1] % width
-        absorbed = following[start]
-        stop = following[start] = following[absorbed]
-        preceding[stop] = start
-        update(absorbed, no_pair)
-        if start:
-            before = preceding[start]
-            update(before, rank_of(piece[before:stop], no_rank) * width + before)
-        update(start, rank_of(piece[start : following[stop]], no_rank) * width + start if stop < n_bytes else no_pair)
-
-    ids, start = [], 0
-    while start < n_bytes:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class _PieceIds(dict):
-    """The packed ids of pieces, computed when a piece is first asked for."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__()
-        self._ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) > MAX_REMEMBERED_WORDS:
-            self.clear()
-        raw = piece.encode()
-        ids = [self._ranks[raw]] if raw in self._ranks else merge_pairs(raw, self._ranks)
-        packed = self[piece] = array("i", ids).tobytes()
-        return packed
+# A piece is merged once per portion of text, however often it occurs there. Nothing is kept between portions.
+_PORTION_BYTES = 2 << 20
+_PIECES_AT_ONCE = 1 << 12
+_IDS_AT_ONCE = 1 << 17
 
 
 class BytePairCodec:
@@ -91,8 +37,9 @@ class BytePairCodec:
         if sorted(ranks.values()) != list(range(len(ranks))) or any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("Ranks must run from 0 without gaps and cover all 256 single bytes.")
         self.tokens = sorted(ranks, key=ranks.get)
+        self._spellings = pa.array(self.tokens, pa.large_binary())
         self._splitter = regex.compile(pattern)
-        self._piece_ids = _PieceIds(ranks)
+        self._ranks, self._pair_ranks = ranks, PairRanks(ranks)
 
     @classmethod
     def load(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
@@ -102,9 +49,27 @@ class BytePairCodec:
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the offsets at which each text's ids start."""
-        ids_of = self._piece_ids.__getitem__
-        packed = [b"".join(map(ids_of, self._splitter.findall(text, concurrent=False))) for text in texts.decoded()]
-        return np.frombuffer(b"".join(packed), np.int32), offsets_of([len(ids) // 4 for ids in packed])
+        found = [self._splitter.findall(text, concurrent=False) for text in texts.decoded()]
+        matches = pa.array(found, pa.large_list(pa.large_string()))
+        numbers, pieces = Texts.from_arrow(matches.flatten()).numbered()
+        ids = self._ids_of(pieces.to_arrow()).take(numbers)
+        return ids.flatten().to_numpy(), offsets_of(ids.value_lengths())[offsets_of(matches.value_lengths())]
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids of each piece. One that is a token itself needs no merging."""
+        own_ids = pc.index_in(pieces, self._spellings).fill_null(-1).to_numpy()
+        whole, compound = np.flatnonzero(own_ids >= 0), np.flatnonzero(own_ids < 0)
+        lengths = pc.binary_length(pieces).to_numpy()
+        compound = compound[np.argsort(lengths[compound])]
+        *short, long = np.split(compound, np.searchsorted(lengths[compound], _TREE_WIDTHS))
+
+        lists = [pa.LargeListArray.from_arrays(np.arange(len(whole) + 1), own_ids[whole])]
+        for alike in short:
+            for first in range(0, len(alike), _PIECES_AT_ONCE):
+                some = Texts.from_arrow(pieces.take(alike[first : first + _PIECES_AT_ONCE]))
+                lists.append(merge_in_step(some, self._pair_ranks))
+        lists.append(pa.array([merge_pairs(raw, self._ranks) for raw in pieces.take(long).to_pylist()], lists[0].type))
+        return pa.concat_arrays(lists).take(np.argsort(np.concatenate([whole, compound])))
 
 
 def encode(docs: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ID_ONLY) -> DataFrame:
@@ -119,7 +84,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ID_ONLY)
         ids, offsets = codec(texts)
         return [pa.LargeListArray.from_arrays(offsets, ids)]
 
-    return map_texts(docs, ids_column, _ENCODED, keep)
+    return map_texts(docs, ids_column, _ENCODED, keep, _PORTION_BYTES, max_rows=None)
 
 
 def decode(encoded: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ID_ONLY) -> DataFrame:

@@ -76,13 +76,18 @@ def kept_by_workers(spark: SparkSession, value: Value) -> Callable[[], Value]:
 
 
 def map_texts(
-    docs: DataFrame, compute: Callable[[Texts], Sequence], added: pa.Schema, keep: Sequence[str] = ID_ONLY
+    docs: DataFrame,
+    compute: Callable[[Texts], Sequence],
+    added: pa.Schema,
+    keep: Sequence[str] = ID_ONLY,
+    max_bytes: int = PORTION_BYTES,
+    max_rows: int | None = PORTION_ROWS,
 ) -> DataFrame:
     """One row per document: its ``keep`` columns and what ``compute`` makes of its text. NaN becomes null."""
     keep, own_compute = carried(keep, added.names), kept_by_workers(docs.sparkSession, compute)
 
     def apply(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in portions(stream):
+        for rows, texts in portions(stream, max_bytes, max_rows):
             yield extended_batch(rows, keep, added, own_compute()(texts))
 
     needed = docs.select(*map(column, dict.fromkeys([*keep, "text"])))
