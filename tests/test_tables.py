@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan
-from tillwatch.sources.tables import MIN_ROWS_TO_SPREAD, TABLE_FIELDS, load_table, spread
+from tillwatch.sources.tables import MIN_BYTES_TO_SPREAD, TABLE_FIELDS, load_table, spread
 from tillwatch.storage import write_table
 
 
@@ -16,12 +16,19 @@ def test_declared_schemas_are_the_stored_ones(spark, sample_dir, name):
 
 
 def test_a_single_row_group_is_dealt_out_to_all_cores(spark, tmp_path):
-    n_cores = spark.sparkContext.defaultParallelism
-    table = write_table(spark.range(0, n_cores * MIN_ROWS_TO_SPREAD, numPartitions=1), str(tmp_path))
+    n_cores, rows_per_core = spark.sparkContext.defaultParallelism, MIN_BYTES_TO_SPREAD // 8
+    incompressible = spark.range(0, n_cores * rows_per_core, numPartitions=1).select(F.xxhash64("id").alias("id"))
+    table = write_table(incompressible, str(tmp_path))
 
     sizes = spread(table).groupBy(F.spark_partition_id()).count().collect()
 
-    assert [row["count"] for row in sizes] == [MIN_ROWS_TO_SPREAD] * n_cores
+    assert [row["count"] for row in sizes] == [rows_per_core] * n_cores
+
+
+def test_no_row_is_read_to_decide_on_spreading(spark, sample_dir):
+    unreadable = load_table(spark, sample_dir, "card_txns").where(F.assert_true(F.col("id").isNull()).isNull())
+
+    assert spread(unreadable).columns == unreadable.columns
 
 
 @pytest.mark.parametrize(("n_rows", "n_files"), [(0, 1), (100, 1), (100_000, 3), (100_000, 9)])

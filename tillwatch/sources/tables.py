@@ -1,7 +1,6 @@
 """The Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.schema import LINE_FIELDS, RECEIVED_FIELDS, SCORE_FIELDS, SOURCE_FIELDS, ddl
 
@@ -20,8 +19,11 @@ TABLE_FIELDS = {
     **dict.fromkeys([*SOURCE_ARCHIVES.values(), FEED_ARCHIVE], LINE_FIELDS),
 }
 
-# Fewer rows than this are not worth sending to a task of their own.
-MIN_ROWS_TO_SPREAD = 5_000
+# Less stored data than this is not worth sending to a task of its own.
+MIN_BYTES_TO_SPREAD = 1 << 18
+
+# The usual size of a Parquet row group.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,17 +31,20 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLE_FIELDS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size, which reads no data."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(table: DataFrame) -> DataFrame:
     """A stored table, dealt out to the cores if its scan would leave most of them idle.
 
     One task reads a whole Parquet row group, so a table of only a few is read by only a few tasks. The
     shuffle pays off ahead of work that is costly per row, such as scoring. Other tables stay as they are.
+    File sizes decide, so no job runs for this, and the rows are the same either way.
     """
-    n_cores = table.sparkSession.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= n_cores:
+    n_bytes = estimated_bytes(table)
+    n_tasks = min(table.sparkSession.sparkContext.defaultParallelism, n_bytes // MIN_BYTES_TO_SPREAD)
+    if n_tasks <= 2 * (n_bytes // _ROW_GROUP_BYTES) or n_tasks <= 2 * len(table.inputFiles()):
         return table
-    # No column is read for this.
-    rows_per_reader = table.groupBy(F.spark_partition_id()).count()
-    n_readers, n_rows = rows_per_reader.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    n_tasks = min(n_cores, n_rows // MIN_ROWS_TO_SPREAD)
-    return table.repartition(n_tasks) if n_tasks > 2 * n_readers else table
+    return table.repartition(n_tasks)
