@@ -5,6 +5,8 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from math import inf, nan
 
+import pytest
+
 from tests.samples import frame, transaction
 from tests.support import assert_same_rows
 from tillwatch.operators.losses import losses_before_first_alert, most_saving_thresholds
@@ -16,7 +18,7 @@ FIELDS = {**CLEAN_FIELDS, "probability": "double"}
 
 
 def stolen(frauds):
-    return float(sum(round(row["amt"], 2) for row in frauds if row["amt"] is not None and 0 < row["amt"] < 1e16))
+    return float(sum(round(row["amt"], 2) for row in frauds if row["amt"] is not None and 0 < row["amt"] < inf))
 
 
 def losses_card_by_card(rows):
@@ -42,13 +44,23 @@ def test_dearer_alerts_raise_the_threshold_until_nothing_pays(spark):
     )
 
 
-def test_losses_of_a_busy_card_and_of_odd_rows(spark, many_partitions):
+def test_cents_add_up_exactly_and_a_huge_amount_counts(spark):
+    amounts = [(1, 0.1), (1, 0.2), (2, 1e18)]
+    rows = [transaction(cc_num=card, amt=amt, is_fraud=1, probability=0.1) for card, amt in amounts]
+
+    losses = losses_before_first_alert(frame(spark, rows, FIELDS)).select("cc_num", "fraud_amt").collect()
+
+    assert sorted(losses) == [(1, 0.3), (2, 1e18)]
+
+
+@pytest.mark.parametrize("largest", [999.99, 1e300])
+def test_losses_of_a_busy_card_and_of_odd_rows(spark, many_partitions, largest):
     draw = random.Random(4)
     rows = [
         transaction(
             cc_num=draw.choice([7, 7, None, draw.randrange(30)]),
             time=draw.choice([None, *[datetime(2024, 1, 1) + timedelta(hours=draw.randrange(150))] * 9]),
-            amt=draw.choice([None, nan, inf, -4.0, 1e300, 10.25, 0.1]),
+            amt=draw.choice([None, nan, inf, -4.0, largest, 10.25, 0.1]),
             is_fraud=draw.choice([1, 1, 1, 0, None]),
             probability=draw.choice([None, nan, 0.5, 0.9, *[0.1] * 40]),
         )

@@ -1,16 +1,21 @@
-"""What alerts are worth in money. Amounts are summed as decimals, so totals are exact to the cent."""
+"""What alerts are worth in money.
+
+Amounts are summed as whole cents in doubles. Totals are exact up to 90 trillion, and no amount is too large to count.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.scores import ALERT_THRESHOLD, is_flagged, is_rated
+from tillwatch.functions.scores import ALERT_THRESHOLD, is_finite, is_flagged, is_rated
 from tillwatch.functions.transactions import is_fraud
 from tillwatch.operators.ordering import running_totals
 from tillwatch.operators.reshape import one_row_each
 from tillwatch.schema import EVENT_TIME
 
+_CENTS = 100
+
 
 def most_saving_thresholds(scores: DataFrame, keys: Sequence[str], alert_costs: Sequence[int]) -> DataFrame:
     """Per group and cost of handling one alert: the highest threshold that saves the most money.
@@ -27,7 +32,7 @@ def most_saving_thresholds(scores: DataFrame, keys: Sequence[str], alert_costs:
     lowest_alerting = F.when(F.col("threshold") > ALERT_THRESHOLD, F.col("threshold"))
     choices = {}
     for cost in alert_costs:
-        saving = caught - cost * n_alerts
+        saving = caught - _CENTS * cost * n_alerts
         point = F.struct(saving.alias("saving"), "threshold", n_alerts.alias("n_alerts"), caught.alias("caught"))
         choices[cost] = {"best": F.max(F.when(saving > 0, point)), "usual": F.min_by(saving, lowest_alerting)}
     return (
@@ -73,9 +78,10 @@ def losses_before_first_alert(scored: DataFrame) -> DataFrame:
 
 
 def _stolen() -> Column:
-    """A fraud's amount. It is 0 for any other row, for a refund and for a figure that can be no amount."""
-    return F.zeroifnull(F.when(is_fraud() & (F.col("amt") > 0), F.col("amt").try_cast("decimal(18, 2)")))
+    """A fraud's amount in cents. It is 0 for any other row, for a refund and for an amount that is not finite."""
+    cents = F.rint(F.round("amt", 2) * _CENTS)
+    return F.when(is_fraud() & is_finite("amt") & (F.col("amt") > 0), cents).otherwise(0.0)
 
 
-def _reported(money: Column) -> Column:
-    return F.zeroifnull(money).cast("double")
+def _reported(cents: Column) -> Column:
+    return F.zeroifnull(cents) / _CENTS

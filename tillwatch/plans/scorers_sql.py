@@ -155,16 +155,16 @@ THRESHOLDS_PER_ALERT_COST = f"""
     {WITH_LOG},
     choices AS (
         SELECT model, probability AS threshold, count(*) OVER above AS n_alerts,
-               coalesce(sum(try_cast(money AS decimal(18, 2))) FILTER (label = 1 AND money > 0) OVER above, 0) AS caught
+               coalesce(sum(round(money * 100)) FILTER (label = 1 AND money > 0) OVER above, 0) AS caught
         FROM rated WINDOW above AS (PARTITION BY model ORDER BY probability DESC)
         UNION SELECT model, NULL, 0, 0 FROM rated
     ),
     priced AS (
-        SELECT *, caught - alert_cost * n_alerts AS gain
+        SELECT *, caught - 100 * alert_cost * n_alerts AS gain
         FROM (SELECT *, unnest([5, 25, 100]) AS alert_cost FROM choices)
     )
-    SELECT model, alert_cost, threshold, n_alerts, caught::double AS caught_amt, gain::double AS saving,
-           coalesce(arg_min(gain, threshold) FILTER (threshold > 0.5) OVER rivals, 0)::double AS default_saving
+    SELECT model, alert_cost, threshold, n_alerts, caught / 100 AS caught_amt, gain / 100 AS saving,
+           coalesce(arg_min(gain, threshold) FILTER (threshold > 0.5) OVER rivals, 0) / 100 AS default_saving
     FROM priced WINDOW rivals AS (PARTITION BY model, alert_cost)
     QUALIFY row_number() OVER (rivals ORDER BY gain DESC, threshold DESC NULLS FIRST) = 1
 """
