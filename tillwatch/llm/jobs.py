@@ -19,6 +19,7 @@ from tillwatch.llm.sharding import assign_shards, record_size
 from tillwatch.llm.substring_dedup import remove_repeated_words
 from tillwatch.llm.suffix_dedup import remove_repeated_bytes
 from tillwatch.llm.vocabulary import WordTokenizer, tokenizer_file
+from tillwatch.sources.tables import spread
 
 N_SHARDS = 24
 
@@ -35,6 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents for costly work on each text, which keeps the cores busy even if they are one file."""
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel | None:
     """The junk detector that the folder's labelled documents teach."""
     return fit_quality_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -65,7 +71,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, and whether it passes the rules and the junk detector."""
-    return apply_quality_rules(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return apply_quality_rules(spread_documents(spark, data_dir), quality_model(spark, data_dir))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +120,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and of the bytes decoded from them."""
     codec = byte_pairs.BytePairCodec.load(tokenizer_file(BYTE_PAIR_RANKS))
-    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"), codec)
+    encoded = byte_pairs.encode(spread_documents(spark, data_dir), codec)
     return byte_pairs.decode(encoded, codec, keep=["doc_id", "ids"]).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillwatch.llm.frames import kept_by_workers, portions
 from tillwatch.llm.texts import Texts
 from tillwatch.llm.vocabulary import ID_TYPE
+from tillwatch.sources.tables import estimated_bytes
 
 Tokenize = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
@@ -88,7 +89,7 @@ def pack_sequences(docs: DataFrame, tokenize: Tokenize, end_id: int, rule: Harmo
         packer.close_all()
         yield packer.take_closed()
 
-    n_tasks = min(max(_estimated_bytes(docs) // MIN_TASK_BYTES, 1), np.iinfo(np.int32).max)
+    n_tasks = min(max(estimated_bytes(docs) // MIN_TASK_BYTES, 1), np.iinfo(np.int32).max)
     needed = docs.select(F.col("doc_id").cast("long"), "text").coalesce(n_tasks)
     return needed.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
 
@@ -147,8 +148,3 @@ class _Packer:
         sequence, self._open[size_class] = self._open[size_class], _OpenSequence()
         self._closed.append((self._next_id, size_class, bytes(sequence.ids), sequence.pieces))
         self._next_id += 1
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of a table's size, which reads no data."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
