@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is stored as Parquet in the shared folder and read again, so a lost executor costs part of one stage.
     Only the last result outlives the run.
     """
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = jobs.spread_documents(spark, sf_dir)
     *cleaning, (last_name, last_stage) = STAGES
     with temporary_folder(spark, "corpus-stages") as folder:
         for name, stage in cleaning:
