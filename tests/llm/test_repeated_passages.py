@@ -1,6 +1,8 @@
 """Suffix sorting, and both ways of removing repeated passages, against brute force."""
 
 import random
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from tillwatch.llm.texts import Texts
 LAYOUTS = {
     "one block": Partitioning(),
     "relayed, with split anchors": Partitioning(block_bytes=20_000, fan_out=3, max_contexts=4, max_entries=6),
+    "in waves, with split anchors": Partitioning(block_bytes=20_000, max_contexts=4, single_query_bytes=0, wave_size=3),
 }
 
 
@@ -38,6 +41,11 @@ def plain(result):
     return bag((*row[:3], [tuple(span) for span in row.spans], row[4]) for row in result.collect())
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.binary(max_size=30) | st.text("ab\0", max_size=60).map(str.encode), max_size=5))
 def test_suffix_arrays_sort_every_suffix(strings):
@@ -69,6 +77,23 @@ def test_repeated_words_match_brute_force(spark, layout):
     assert plain(result) == bag(expected_words(documents, 50))
 
 
+def test_waves_do_not_leave_relayed_runs_on_disk(spark):
+    documents = [(n, prose(n % 20, 600)) for n in range(40)]
+    relayed = Partitioning(block_bytes=20_000, fan_out=4)
+
+    def bytes_held(partitioning):
+        earlier = shuffle_files(spark)
+        result = remove_repeated_bytes(table(spark, documents), partitioning=partitioning)
+        assert plain(result) == bag(expected_bytes(documents, 50))
+        return sum(path.stat().st_size for path in shuffle_files(spark) - earlier), result.inputFiles()
+
+    at_once, _ = bytes_held(relayed)
+    in_waves, stored = bytes_held(replace(relayed, single_query_bytes=0, wave_size=6))
+
+    assert len({Path(name).parent for name in stored if "late-windows" in name}) > 1
+    assert in_waves < at_once / 4
+
+
 def test_colliding_hashes_change_nothing(spark, monkeypatch):
     def four_values(symbols, width, good=passages.window_hashes):
         return good(symbols, width) >> np.uint64(62)

@@ -5,7 +5,7 @@ of a Spark shuffle. With millions of groups such a parcel would hold a single re
 ``fan_out`` others, and records reach their group in as many shuffles as its number has digits in that base.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -46,12 +46,14 @@ class Groups:
 
     def send(
         self,
-        source: GroupedData | PandasCogroupedOps,
+        source: DataFrame | GroupedData | PandasCogroupedOps,
         make: Callable[..., pa.Table],
         schema: pa.Schema,
         combine: Callable[[pa.Table], pa.Table] = lambda records: records,
-    ) -> GroupedData:
-        """Call ``make(group, *tables)`` on each group of ``source``, and deliver the records that it returns.
+    ) -> DataFrame:
+        """Call ``make(group, *tables)`` on each group of ``source``, and return its records as parcels to ``gather``.
+
+        In a ``source`` that is not grouped, each row is a whole group.
 
         ``combine`` sees the records that meet on the way, and may take those of a hot key off their route by giving
         them other addresses. Such records arrive at some group, not necessarily the one named.
@@ -60,16 +62,23 @@ class Groups:
         def first_hop(key: tuple, *tables: pa.Table) -> pa.Table:
             return self._pack(make(key[0].as_py(), *tables).cast(schema), key[0].as_py(), 1)
 
+        def row_by_row(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in map(pa.table, stream):
+                for place, group in enumerate(rows["group"]):
+                    yield from first_hop((group,), rows.slice(place, 1)).to_batches()
+
         def later_hop(n_fixed: int) -> Callable[[tuple, pa.Table], pa.Table]:
             return lambda key, parcels: self._pack(combine(unpack(parcels, schema)), key[0].as_py(), n_fixed)
 
-        if isinstance(source, GroupedData):
+        if isinstance(source, DataFrame):
+            sent = source.mapInArrow(row_by_row, from_arrow_schema(_PARCELS))
+        elif isinstance(source, GroupedData):
             sent = source.applyInArrow(lambda key, rows: first_hop(key, rows), from_arrow_schema(_PARCELS))
         else:
             sent = source.applyInArrow(lambda key, rows, more: first_hop(key, rows, more), from_arrow_schema(_PARCELS))
         for n_fixed in range(2, self.n_digits + 1):
             sent = self.gather(sent).applyInArrow(later_hop(n_fixed), from_arrow_schema(_PARCELS))
-        return self.gather(sent)
+        return sent
 
     def _pack(self, records: pa.Table, here: int, n_fixed: int) -> pa.Table:
         """One parcel per next stop: this group's number with its last ``n_fixed`` digits taken from the address."""
@@ -83,6 +92,11 @@ class Groups:
         return pa.table([stops[order[firsts]], parcels], schema=_PARCELS)
 
 
+def parcel_of(records: pa.RecordBatch) -> bytes:
+    """Records as a single parcel, for a group to keep until a later step."""
+    return zstandard.ZstdCompressor(level=3).compress(records.serialize())
+
+
 def unpack(parcels: pa.Table, schema: pa.Schema) -> pa.Table:
     """The records in the parcels that a group received."""
     decompress = zstandard.ZstdDecompressor().decompress
