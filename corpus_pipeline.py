@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import jobs
+from tillwatch.llm.frames import small_batches
 from tillwatch.llm.near_duplicates import without_near_duplicates
 from tillwatch.llm.packing import sequence_pieces
 from tillwatch.llm.quality_classifier import without_low_grades
@@ -44,8 +45,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document in a training sequence, with its token ids. A null text counts as empty."""
-    return sequence_pieces(jobs.training_sequences(docs))
+    """One row per piece of a document in a training sequence, with its token ids. A null text counts as empty.
+
+    The pieces are stored here, from small batches of text: the earlier stages leave little room beside the heap.
+    """
+    with small_batches(spark):
+        return materialize(sequence_pieces(jobs.training_sequences(docs)), "packing")
 
 
 STAGES = [
@@ -64,8 +69,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Only the last result outlives the run.
     """
     docs = jobs.spread_documents(spark, sf_dir)
-    *cleaning, (last_name, last_stage) = STAGES
+    *cleaning, (_, last_stage) = STAGES
     with temporary_folder(spark, "corpus-stages") as folder:
         for name, stage in cleaning:
             docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        return last_stage(spark, docs, sf_dir)

@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import bag, edited, expected_bytes, expected_words, odd_documents, table, words
-from tillwatch.llm import jobs, jobs_sql
+from tillwatch.llm import jobs, jobs_sql, packing
 from tillwatch.storage import materialize
 
 PIECES = "doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset"
@@ -125,3 +125,16 @@ def test_the_pipeline_packs_what_its_stages_keep(spark, odd_corpus):
 
     short_ids = {doc_id for doc_id, text in odd_documents() if doc_id and len(words(text)) < 20}
     assert {-5, 20, 21, 22, 23} <= packed_ids and not packed_ids & {*short_ids, 6, 9, 10}
+
+
+def test_the_pipeline_packs_from_small_batches(spark, monkeypatch):
+    def small_only(stream, *limits, cut=packing.portions, **more):
+        for batch in stream:
+            if batch.nbytes > 5_000_000:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes.")
+            yield from cut([batch], *limits, **more)
+
+    monkeypatch.setattr(packing, "portions", small_only)
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "rpad('the', 4000, ' ') AS text")
+
+    assert corpus_pipeline.pack(spark, docs, "").count() == 2000

@@ -1,6 +1,7 @@
 """Byte-level BPE against tiktoken, and packing against the tokenizers library."""
 
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import pairwise
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import bag, odd_documents, table
 from tests.support import physical_plan
-from tillwatch.llm import jobs
+from tillwatch.llm import jobs, vocabulary
 from tillwatch.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, decode, encode
 from tillwatch.llm.packing import HarmonicRule, pack_sequences
 from tillwatch.llm.pair_merging import PairRanks, merge_in_step, merge_pairs
@@ -152,3 +153,27 @@ def test_each_worker_fills_a_class_with_its_fixed_count(spark, codec, byte_ids,
     ]
     assert max(len(sequence.ids) for sequence in sequences) == 4 * 64
     assert bag(packed) == bag((n, *token) for n, text in documents for token in enumerate([*byte_ids(text or ""), 1]))
+
+
+def test_a_tokenizer_does_not_grow_with_the_words_it_has_seen():
+    tokenize = WordTokenizer(tokenizer_file(jobs.PACKING_VOCABULARY))
+    texts = Texts.from_arrow(pa.array([" ".join(f"w{number}" for number in range(50_000))]))
+
+    tracemalloc.start()
+    tokenize(texts)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert kept < 1 << 20
+
+
+def test_words_that_share_a_slot_or_fit_none_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(vocabulary, "_N_SLOTS", 7)
+    path, draw = tokenizer_file(jobs.PACKING_VOCABULARY), random.Random(3)
+    tokenize, whole = WordTokenizer(path), Tokenizer.from_file(path)
+    words = ["".join(draw.choices("aeinst東", k=length)) for length in range(1, 30)]
+
+    for _ in range(50):
+        text = " ".join(draw.choices(words, k=12))
+        ids, _ = tokenize(Texts.from_arrow(pa.array([text])))
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids

@@ -1,6 +1,8 @@
 """DataFrame plumbing that the corpus operators share."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 from tillwatch.llm.arrays import batches
 from tillwatch.llm.texts import Texts
 from tillwatch.operators.reshape import computed_once
+from tillwatch.session import session_settings
 
 Value = TypeVar("Value")
 
@@ -22,6 +25,8 @@ ID_ONLY = ("doc_id",)
 PORTION_BYTES = 1 << 17
 PORTION_ROWS = 256
 
+_SMALL_BATCH_BYTES = 4_000_000
+
 # Two million ids make a hash table of some tens of megabytes.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -61,14 +66,36 @@ def portions(
             yield batch.slice(first, stop - first), texts.rows(first, stop)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the queries run in a block hand their rows to Python a few megabytes at a time.
+
+    Spark's usual batch of 10,000 texts is held twice beside an executor's heap, and once more by the Python worker.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_SMALL_BATCH_BYTES)})
+
+
+def release_memory() -> None:
+    """Hand back to the system what earlier work in this process left to the garbage collector and the allocators.
+
+    Arrow's own allocator keeps tens of megabytes even so. From here on Arrow uses the system's, as NumPy does.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+
+
 def kept_by_workers(spark: SparkSession, value: Value) -> Callable[[], Value]:
     """A way for tasks to get ``value``. Each Python worker unpacks it once and keeps it from one task to the next,
     with whatever it has cached. A plain broadcast would do that too, but only for classes installed on the executors.
+
+    Workers outlive an operator, so each first releases the memory of the one before.
     """
     holder = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
 
     def own_copy() -> Value:
         if "unpacked" not in holder.value:
+            release_memory()
             holder.value["unpacked"] = cloudpickle.loads(holder.value["packed"])
         return holder.value["unpacked"]
 

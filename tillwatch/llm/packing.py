@@ -30,7 +30,7 @@ _SEQUENCES = pa.schema(
 # Each task ends with a part-filled sequence per class. This much input makes them a negligible share.
 MIN_TASK_BYTES = 4 << 20
 
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 19
 _SEQUENCES_PER_TASK = 1 << 33
 
 

@@ -5,15 +5,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tillwatch.llm.arrays import ranges
 from tillwatch.llm.texts import Spans, Texts
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many distinct words, some 180 MB, and then starts afresh.
-MAX_REMEMBERED_WORDS = 1_250_000
+# A worker remembers words and their ids in 48 MB, however many and however long they are.
+_N_SLOTS, _SLOT_BYTES = 1 << 20, 48
 
 _WORDS_PER_CALL = 512
 _PROBE = "It's one  probe,\n\tof 12 words."
@@ -30,8 +32,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordTokenizer:
     """A ``tokenizers`` file whose ids for a text are those of its words, one after the other.
 
-    That holds for tokenizers that drop white space and set punctuation apart, and lets a worker encode each distinct
-    word only once. Others are refused. The file is read here and travels with the tasks, so executors need no copy.
+    That holds for tokenizers that drop white space and set punctuation apart, and lets a worker remember the ids of
+    recent words. Others are refused. The file is read here and travels with the tasks, so executors need no copy.
     """
 
     def __init__(self, path: str):
@@ -39,7 +41,7 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator_ids = self._encode(_SEPARATOR)
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KnownWords()
         by_word, _ = self(Texts.from_arrow(pa.array([_PROBE])))
         if not np.array_equal(by_word, self._encode(_PROBE.encode())):
             raise ValueError(f"{path} cannot be applied word by word.")
@@ -48,16 +50,15 @@ class WordTokenizer:
         """The ids of all texts laid end to end, and the offsets at which each text's ids start."""
         words = _words_and_marks(texts)
         numbers, distinct_words = texts.cut(words.starts, words.stops).numbered()
-        spellings = distinct_words.to_arrow().to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        ids = list(map(self._known.get, spellings))
-        new = [number for number, known in enumerate(ids) if known is None]
+        known = self._known.ids_of(distinct_words)
+        is_new = known.is_null()
+        new = distinct_words.to_arrow().filter(is_new)
+        spellings, encoded = new.to_numpy(zero_copy_only=False).tolist(), []
         for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            for number, encoded in zip(some, self._encode_each([spellings[number] for number in some])):
-                ids[number] = self._known[spellings[number]] = encoded
-        packed = Texts.from_arrow(pa.array(ids, pa.large_binary()).take(numbers))
+            encoded += self._encode_each(spellings[first : first + _WORDS_PER_CALL])
+        new_ids = pa.array(encoded, pa.large_binary())
+        self._known.add(Texts.from_arrow(new), Texts.from_arrow(new_ids))
+        packed = Texts.from_arrow(pc.replace_with_mask(known, is_new, new_ids).take(numbers))
         return packed.data.view(ID_TYPE), packed.offsets[words.offsets] // ID_TYPE.itemsize
 
     def _encode_each(self, words: list[bytes]) -> list[bytes]:
@@ -76,6 +77,44 @@ class WordTokenizer:
         return np.array(encoding.ids, ID_TYPE)
 
 
+class _KnownWords:
+    """The packed ids of recent words, in a table of fixed size.
+
+    A word's hash gives its slot, which it takes from any earlier word. A slot holds the two lengths, the word and its
+    ids. A word too long for that is encoded anew in each portion.
+    """
+
+    def __init__(self) -> None:
+        self._table = Texts(np.zeros(_N_SLOTS * _SLOT_BYTES, np.uint8), np.array([0, _N_SLOTS * _SLOT_BYTES]))
+
+    def __reduce__(self) -> tuple:
+        """The table travels to the workers empty."""
+        return type(self), ()
+
+    def ids_of(self, words: Texts) -> pa.LargeBinaryArray:
+        """The packed ids of each word, or null if its slot holds another."""
+        table, slots = self._table, self._slots(words)
+        word_stops = slots + 2 + table.data[slots]
+        is_known = pc.equal(table.cut(slots + 2, word_stops).to_arrow(), words.to_arrow())
+        return pc.if_else(is_known, table.cut(word_stops, word_stops + table.data[slots + 1]).to_arrow(), None)
+
+    def add(self, words: Texts, ids: Texts) -> None:
+        """Remember those of the words that fit a slot, one per slot."""
+        (fitting,) = (2 + np.diff(words.offsets) + np.diff(ids.offsets) <= _SLOT_BYTES).nonzero()
+        slots, firsts = np.unique(self._slots(words)[fitting], return_index=True)
+        chosen, free = fitting[firsts], slots + 2
+        for place, part in enumerate((words, ids)):
+            lengths = np.diff(part.offsets)[chosen]
+            self._table.data[slots + place] = lengths
+            self._table.data[ranges(free, lengths)] = part.data[ranges(part.offsets[chosen], lengths)]
+            free = free + lengths
+
+    @staticmethod
+    def _slots(words: Texts) -> np.ndarray:
+        hashes = words.hashes(Spans(words.offsets[:-1], words.offsets[1:], np.arange(len(words) + 1)))
+        return (hashes % np.uint64(_N_SLOTS)).view(np.int64) * _SLOT_BYTES
+
+
 def _words_and_marks(texts: Texts) -> Spans:
     """The words, with a final full stop or comma after a letter as a word of its own. Far fewer of these differ."""
     starts, stops, _ = texts.words()
