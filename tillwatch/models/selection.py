@@ -79,8 +79,8 @@ def cross_validate(
 ) -> DataFrame:
     """The ROC area of each candidate on each fold, when indexes and trees are fitted on the other folds.
 
-    Folds follow the split number, so copies of a transaction never straddle them. Lower ``folds_at_once``
-    if the cluster cannot cache the training sets of all folds together.
+    Folds follow the split number, so copies of a transaction never straddle them. Up to ``folds_at_once`` folds
+    are worked on together, and their learners take turns if the cluster cannot cache the rows of them all.
     """
     spark, fold_number = train.sparkSession, split_number() % n_folds
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.transactions import is_labelled, label
+from tillwatch.memory import room_to_cache
 from tillwatch.models.candidates import CANDIDATES, Candidate
 from tillwatch.models.features import MAX_BINS, MAX_INDEXED_VALUES, Encoder, FeatureSet
 from tillwatch.models.fraud_model import FraudModel
@@ -28,6 +29,10 @@ MAX_TASKS = 100_000
 
 MAX_COPIES_PER_EXAMPLE = 1000
 
+# What the learners cache for a row, besides four bytes for each of its slots and for each tree of a forest.
+_FOREST_ROW_BYTES = 110
+_BOOSTING_ROW_BYTES = 225
+
 # Less than any real row's share of the weight, but enough to rule out a leaf of weightless fillers alone.
 _MIN_LEAF_WEIGHT_SHARE = 1e-18
 
@@ -57,6 +62,12 @@ class Census:
             return 1.0, 1.0
         return self.n_rows / (2 * self.n_fraud), self.n_rows / (2 * self.n_genuine)
 
+    def cached_bytes(self, candidate: Candidate) -> int:
+        """About how much of the executors' memory the rows take while ``candidate`` learns."""
+        n_trees = candidate.parameters.get("numTrees")
+        row_bytes = _FOREST_ROW_BYTES + 4 * n_trees if n_trees else _BOOSTING_ROW_BYTES
+        return self.n_rows * (row_bytes + 4 * len(self.features.slots))
+
 
 def take_census(train: DataFrame, feature_sets: Sequence[FeatureSet]) -> list[Census]:
     """A census for each feature set, all from one scan: the classes are counted like one more text column."""
@@ -110,11 +121,17 @@ class TrainingSet:
         return cls(census, encoder, checkpoint(examples))
 
     def fit(self, candidate: Candidate) -> FraudModel:
-        """Grow the candidate's trees on all rows."""
+        """Grow the candidate's trees on all rows, as soon as the executors have room for them.
+
+        A learner rereads its cached rows for every level of every tree. Learners that outgrow the memory together
+        would push each other's rows out to disk, so they take turns.
+        """
         weighting = {"weightCol": "weight", "minWeightFractionPerNode": _MIN_LEAF_WEIGHT_SHARE}
         learner = candidate.learner(**weighting, **candidate.parameters)
+        with room_to_cache(self.examples.sparkSession, self.census.cached_bytes(candidate)):
+            classifier = learner.fit(self.input_for(candidate))
         # A copy leaves behind the training summary, which holds the session and cannot be sent to executors.
-        return FraudModel(self.encoder, learner.fit(self.input_for(candidate)).copy())
+        return FraudModel(self.encoder, classifier.copy())
 
     def input_for(self, candidate: Candidate) -> DataFrame:
         """The examples with a ``weight``, in which every training row counts exactly once."""
@@ -163,7 +180,8 @@ def train_each(
     """Fit several candidates, and return by name what ``then`` makes of each name and model.
 
     Candidates with the same features share one training set. A learner leaves the cluster idle each time it
-    picks the splits of a level, so they learn side by side, and each model is used as soon as it is ready.
+    picks the splits of a level, so they learn side by side as far as memory allows, and each model is used as
+    soon as it is ready.
     """
     spark = train.sparkSession
     results = dict.fromkeys(candidate.name for candidate in candidates)
