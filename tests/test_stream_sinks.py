@@ -11,6 +11,7 @@ from tests.samples import frame, transaction, write_parquet
 from tests.support import assert_same_rows
 from tillwatch.operators.alerts import to_alerts
 from tillwatch.schema import RECEIVED_FIELDS, SCORE_FIELDS, ddl
+from tillwatch.session import session_settings
 from tillwatch.streaming import sinks
 from tillwatch.streaming.deliveries import even_deliveries, queue_deliveries
 from tillwatch.streaming.monitors import daily_alert_totals, delivery_monitor, running_metrics
@@ -145,3 +146,14 @@ def test_even_deliveries_follow_uneven_positions(spark):
 
     assert numbers == sorted(numbers)
     assert all(numbers.count(number) == pytest.approx(100, abs=10) for number in (1, 2, 3, 4))
+
+
+def test_a_large_delivery_from_one_task_is_processed_by_several(spark, table):
+    rows = spark.range(200_000, numPartitions=1)
+
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}), queue_deliveries(rows, F.lit(1)) as queue:
+        stored = queue.play(sinks.append_rows(queue.stream.withColumn("task", F.spark_partition_id()), str(table)))
+
+    n_rows, n_ids, n_tasks = stored.agg(F.count("*"), F.count_distinct("id"), F.count_distinct("task")).first()
+    assert n_rows == n_ids == 200_000
+    assert n_tasks == spark.sparkContext.defaultParallelism

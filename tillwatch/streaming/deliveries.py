@@ -15,19 +15,25 @@ from tillwatch.streaming.job import StreamJob, catch_up
 
 _DELIVERY = "delivery"
 
+# One task reads a whole Parquet row group, and one of the usual size holds over a million transactions.
+# This many take about 4 MB, the least that Spark cuts a file into.
+ROWS_PER_GROUP = 50_000
+
 
 class DeliveryQueue:
     """Deliveries that wait their turn outside the inbox which ``stream`` watches.
 
-    A delivery is a folder of as many files as its size needs, so it is written and processed in parallel
-    however large it is. Renaming the folder lets it into the inbox whole.
+    A delivery is a folder of as many files as its size needs. Their row groups are small, so it is processed in
+    parallel even if a table in order of arrival leaves it in one file. Renaming the folder lets it into the inbox
+    whole.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column, folder: str) -> None:
         self._spark = rows.sparkSession
         self._waiting_room, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
 
-        rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(self._waiting_room)
+        writer = rows.withColumn(_DELIVERY, delivery).write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+        writer.partitionBy(_DELIVERY).parquet(self._waiting_room)
         self._waiting = deque(partition_numbers(self._spark, self._waiting_room, _DELIVERY))
 
         make_folder(self._spark, self._inbox)
