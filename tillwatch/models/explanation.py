@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.scores import is_flagged
 from tillwatch.functions.transactions import is_fraud, is_labelled
 from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.votes import saved_nodes
 from tillwatch.session import small_table
-from tillwatch.storage import temporary_folder
 
 _RULE_FIELDS = {
     "tree_no": "int",
@@ -46,9 +46,7 @@ Tree = dict[int, Node]
 
 def forest_trees(spark: SparkSession, model: FraudModel) -> list[Tree]:
     """The trees of a forest, read from the table in which Spark saves them."""
-    with temporary_folder(spark, "trees") as folder:
-        model.classifier.save(f"{folder}/forest")
-        saved = {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/forest/data").collect()}
+    saved = saved_nodes(spark, model.classifier)
     slots = model.encoder.features.slots
 
     def descend(tree: int, saved_id: int, number: int) -> Iterator[tuple[int, Node]]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.features import Encoder
+from tillwatch.models.votes import is_shallow_forest, vote_counter
 from tillwatch.operators.reshape import computed_once
 
 
@@ -48,8 +49,16 @@ class FraudModel:
         """``score``, with the figures behind the probability: ``raw_genuine`` and ``raw_fraud``.
 
         For a forest they are the trees' summed votes for each class, and for boosting the margin and its negative.
+        This is the way to score a large table: after a second of preparation in the shared folder, a shallow forest's
+        votes are looked up for whole batches of rows.
         """
-        classified = self.classifier.transform(self.encoder.encode(transactions))
-        raw, probability = vector_to_array(F.col("rawPrediction")), vector_to_array(F.col("probability"))[1]
+        encoded = self.encoder.encode(transactions)
+        if is_shallow_forest(self.classifier):
+            count_votes, raw = vote_counter(transactions.sparkSession, self.classifier), F.col("rawPrediction")
+            classified = encoded.withColumn("rawPrediction", computed_once(count_votes(*self.encoder.features.slots)))
+            probability = raw[1] / (raw[0] + raw[1])
+        else:
+            classified = self.classifier.transform(encoded)
+            raw, probability = vector_to_array(F.col("rawPrediction")), vector_to_array(F.col("probability"))[1]
         scores = [raw[0].alias("raw_genuine"), raw[1].alias("raw_fraud"), probability.alias("probability")]
         return classified.select(*transactions.columns, *scores)
