@@ -19,7 +19,7 @@ _QUALITY_FIELDS = {**dict.fromkeys(["n_rows", "n_fraud", *CELLS], "bigint"), "ro
 
 def measure(model: FraudModel, rows: DataFrame) -> Row:
     """The model's confusion matrix and curve areas on the labelled ``rows`` that have a vector."""
-    return _quality(model.score(rows.where(is_labelled()))).select(*_QUALITY_FIELDS).first()
+    return _quality(model.raw_scores(rows.where(is_labelled()))).select(*_QUALITY_FIELDS).first()
 
 
 def quality_table(spark: SparkSession, measured: Mapping[tuple, Row], keys: Fields) -> DataFrame:
