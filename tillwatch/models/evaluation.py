@@ -22,6 +22,15 @@ def measure(model: FraudModel, rows: DataFrame) -> Row:
     return _quality(model.raw_scores(rows.where(is_labelled()))).select(*_QUALITY_FIELDS).first()
 
 
+def measure_apart(model: FraudModel, rows: DataFrame, condition: Column) -> list[Row]:
+    """``measure`` on the ``rows`` for which ``condition`` is true and on those for which it is false, in one scan."""
+    scored = model.raw_scores(rows.where(is_labelled()).withColumn("part", condition))
+    quality = curve_quality(exact_curve(scored, ["part"]), ["part"])
+    measured = dict(quality.select("part", F.struct(*_QUALITY_FIELDS)).collect())
+    of_no_rows = Row(**{name: 0 if kind == "bigint" else None for name, kind in _QUALITY_FIELDS.items()})
+    return [measured.get(part, of_no_rows) for part in (True, False)]
+
+
 def quality_table(spark: SparkSession, measured: Mapping[tuple, Row], keys: Fields) -> DataFrame:
     """Results of ``measure`` as a table. They are keyed by values of the ``keys`` columns."""
     return small_table(spark, [(*key, *quality) for key, quality in measured.items()], {**keys, **_QUALITY_FIELDS})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.scores import CELLS
 from tillwatch.functions.transactions import TRAIN_PERCENT, is_labelled, split_number
 from tillwatch.models.candidates import CANDIDATES, Candidate
-from tillwatch.models.evaluation import measure, quality_table
+from tillwatch.models.evaluation import measure, measure_apart, quality_table
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.training import TrainingSet, take_census, train_each
 from tillwatch.session import side_by_side, small_table, together
@@ -38,17 +38,17 @@ def select_on_validation(
     Only the winner is scored on the test side, so that its test area is free of the choice.
     """
     spark, number = cleaned.sparkSession, split_number()
-    fit = cleaned.where(number < FIT_PERCENT)
-    validation = cleaned.where(number.between(FIT_PERCENT, TRAIN_PERCENT - 1))
+    is_for_fit = number < FIT_PERCENT
+    train = cleaned.where(number < TRAIN_PERCENT)
     test = cleaned.where(number >= TRAIN_PERCENT)
 
     on_fit, on_validation = {}, {}
 
     def assess(name: str, model: FraudModel) -> FraudModel:
-        on_fit[name], on_validation[name] = side_by_side(spark, lambda rows: measure(model, rows), [fit, validation])
+        on_fit[name], on_validation[name] = measure_apart(model, train, is_for_fit)
         return model
 
-    models = train_each(fit, assess, candidates)
+    models = train_each(cleaned.where(is_for_fit), assess, candidates)
     areas = {name: on_validation[name].roc_auc for name in models}
     winner = min(models, key=lambda name: (areas[name] is None, -(areas[name] or 0), name))
 
