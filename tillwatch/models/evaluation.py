@@ -18,8 +18,13 @@ _QUALITY_FIELDS = {**dict.fromkeys(["n_rows", "n_fraud", *CELLS], "bigint"), "ro
 
 
 def measure(model: FraudModel, rows: DataFrame) -> Row:
-    """The model's confusion matrix and curve areas on the labelled ``rows`` that have a vector."""
-    return _quality(model.raw_scores(rows.where(is_labelled()))).select(*_QUALITY_FIELDS).first()
+    """The model's confusion matrix and curve areas on the labelled ``rows`` that have a vector.
+
+    The table that the model has just learned from is not read and encoded again: its stored examples are scored.
+    """
+    examples = model.examples_of(rows)
+    scored = model.raw_scores(rows.where(is_labelled())) if examples is None else model.score_examples(examples)
+    return _quality(scored).select(*_QUALITY_FIELDS).first()
 
 
 def measure_apart(model: FraudModel, rows: DataFrame, condition: Column) -> list[Row]:

@@ -1,6 +1,7 @@
 """A trained model: scoring with it, saving it and loading it."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -19,6 +20,8 @@ class FraudModel:
 
     encoder: Encoder
     classifier: RandomForestClassificationModel | GBTClassificationModel
+    # The stored examples that ``encoder`` has made of a table, if there are any.
+    examples_of: Callable[[DataFrame], DataFrame | None] = field(default=lambda _: None, compare=False, repr=False)
 
     @classmethod
     def load(cls, path: str) -> "FraudModel":
@@ -52,13 +55,24 @@ class FraudModel:
         This is the way to score a large table: after a second of preparation in the shared folder, a shallow forest's
         votes are looked up for whole batches of rows.
         """
-        encoded = self.encoder.encode(transactions)
+        return self._classify(self.encoder.encode(transactions), keep=transactions.columns)
+
+    def score_examples(self, examples: DataFrame) -> DataFrame:
+        """``is_fraud`` and the ``probability`` of every row that a training set's ``examples`` stand for."""
+        slots = {slot: F.col("values")[place] for place, slot in enumerate(self.encoder.features.slots)}
+        encoded = examples.withColumn("values", computed_once(vector_to_array(F.col("features")))).withColumns(slots)
+        return self._classify(encoded, keep=["label", "copies"]).select(
+            F.col("label").cast("int").alias("is_fraud"),
+            F.explode(F.array_repeat("probability", F.col("copies"))).alias("probability"),
+        )
+
+    def _classify(self, encoded: DataFrame, keep: list[str]) -> DataFrame:
         if is_shallow_forest(self.classifier):
-            count_votes, raw = vote_counter(transactions.sparkSession, self.classifier), F.col("rawPrediction")
+            count_votes, raw = vote_counter(encoded.sparkSession, self.classifier), F.col("rawPrediction")
             classified = encoded.withColumn("rawPrediction", computed_once(count_votes(*self.encoder.features.slots)))
             probability = raw[1] / (raw[0] + raw[1])
         else:
             classified = self.classifier.transform(encoded)
             raw, probability = vector_to_array(F.col("rawPrediction")), vector_to_array(F.col("probability"))[1]
         scores = [raw[0].alias("raw_genuine"), raw[1].alias("raw_fraud"), probability.alias("probability")]
-        return classified.select(*transactions.columns, *scores)
+        return classified.select(*keep, *scores)

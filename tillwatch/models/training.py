@@ -1,6 +1,7 @@
 """Training candidate models on cleaned transactions."""
 
 import math
+import weakref
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -91,6 +92,8 @@ class TrainingSet:
     encoder: Encoder
     # ``label``, ``features``, and the number of identical ``copies`` that the example stands for.
     examples: DataFrame
+    # The table that the examples were made of.
+    source: DataFrame
 
     @classmethod
     def build(cls, train: DataFrame, census: Census) -> "TrainingSet":
@@ -118,7 +121,7 @@ class TrainingSet:
             F.col("features").alias("features", metadata=_without_value_names(vectors.schema["features"].metadata)),
             "copies",
         )
-        return cls(census, encoder, checkpoint(examples))
+        return cls(census, encoder, checkpoint(examples), train)
 
     def fit(self, candidate: Candidate) -> FraudModel:
         """Grow the candidate's trees on all rows, as soon as the executors have room for them.
@@ -131,7 +134,7 @@ class TrainingSet:
         with room_to_cache(self.examples.sparkSession, self.census.cached_bytes(candidate)):
             classifier = learner.fit(self.input_for(candidate))
         # A copy leaves behind the training summary, which holds the session and cannot be sent to executors.
-        return FraudModel(self.encoder, classifier.copy())
+        return FraudModel(self.encoder, classifier.copy(), _lend_examples(self))
 
     def input_for(self, candidate: Candidate) -> DataFrame:
         """The examples with a ``weight``, in which every training row counts exactly once."""
@@ -197,6 +200,17 @@ def train_each(
     return results
 
 
+def _lend_examples(training_set: TrainingSet) -> Callable[[DataFrame], DataFrame | None]:
+    """A way to find the examples by their source while the set is in use. It does not keep their checkpoint alive."""
+    lender = weakref.ref(training_set)
+
+    def examples_of(rows: DataFrame) -> DataFrame | None:
+        in_use = lender()
+        return in_use.examples if in_use is not None and in_use.source is rows else None
+
+    return examples_of
+
+
 def _without_value_names(metadata: dict) -> dict:
     """A vector's metadata with just the number of each slot's categories. Their names would ride with every task."""
     slots = metadata["ml_attr"]["attrs"]

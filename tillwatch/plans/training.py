@@ -60,8 +60,8 @@ def raw_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three candidates, measure each on its own training rows and mark the best."""
-    rows = only_side(history_to_score(spark, data_dir), TRAIN)
-    return evaluation.comparison_report(spark, _measure_candidates(spark, data_dir, rows))
+    train = train_rows(spark, data_dir)
+    return evaluation.comparison_report(spark, _measure_candidates(train, train))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the three candidates on the labelled part of live traffic that came after their training."""
     feed = spread(load_table(spark, data_dir, FEED))
-    quality = evaluation.quality_by_model(spark, _measure_candidates(spark, data_dir, feed))
+    quality = evaluation.quality_by_model(spark, _measure_candidates(train_rows(spark, data_dir), feed))
     rates = ratios("precision", "recall", decimals=RATIO_DECIMALS)
     return quality.select("model", "n_rows", "n_fraud", *CELLS, *rates, "roc_auc")
 
@@ -154,8 +154,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored, output_path(spark, data_dir, "scores"))
 
 
-def _measure_candidates(spark: SparkSession, data_dir: str, rows: DataFrame) -> dict[str, Row]:
-    return train_each(train_rows(spark, data_dir), lambda _, model: evaluation.measure(model, rows))
+def _measure_candidates(train: DataFrame, rows: DataFrame) -> dict[str, Row]:
+    return train_each(train, lambda _, model: evaluation.measure(model, rows))
 
 
 def _train_save_and_score(spark: SparkSession, data_dir: str, candidate: Candidate, path: str | None) -> DataFrame:

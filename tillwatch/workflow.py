@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillwatch.functions.transactions import TEST, TRAIN
+from tillwatch.functions.transactions import TEST, TRAIN, is_labelled
 from tillwatch.models.candidates import BOOSTED_SMALL, FOREST_FULL
 from tillwatch.models.evaluation import comparison_report, holdout_report, measure, score_holdout, show_samples
 from tillwatch.models.fraud_model import FraudModel
@@ -89,7 +89,7 @@ def run_workflow(
     def put_to_work(name: str, model: FraudModel) -> Row:
         quality, *_ = together(
             spark,
-            lambda: measure(model, train),
+            lambda: measure(model, train.where(is_labelled())),
             lambda: model.save(f"{output}/models/{name}"),
             lambda: try_on_test_side(name, model),
         )
